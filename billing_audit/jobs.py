@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_audit.operators import audit, constraints, ledger, revenue, validation
+from billing_audit.config import PLACEHOLDER_MEDIA_ID
+from billing_audit.operators import audit, constraints, ledger, reports, revenue, validation, versions
 from billing_audit.operators.typing import CUSTOMER_FIELDS, INVOICE_FIELDS, POSITION_FIELDS
 from billing_audit.sources import BillingTables
 
@@ -213,3 +214,117 @@ def findings_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def findings_review_sample(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:
     return validation.findings_review_sample(_findings(_t(spark, folder)), 100, seed)
+
+
+# --- reports -------------------------------------------------------------------------
+
+
+def top_publishers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_publishers_by_revenue(_t(spark, folder).typed_positions, 10)
+
+
+def top_media_items(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_media_items(_t(spark, folder).typed_positions, 20)
+
+
+def approx_frequent_media(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.frequent_media(_t(spark, folder).typed_positions, 0.001)
+
+
+def payment_field_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.payment_field_conflicts(t.typed_invoices, t.typed_positions)
+
+
+def line_invoice_customer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.line_invoice_customer_mismatch(t.typed_positions, t.typed_invoices)
+
+
+def publisher_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.publisher_monthly_statement(t.typed_positions, t.typed_invoices)
+
+
+def publisher_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.publisher_running_revenue(publisher_monthly_statement(spark, folder))
+
+
+def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.raw_column_profile(t.positions, t.invoices, t.customers)
+
+
+def placeholder_revenue_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.placeholder_revenue_by_publisher(_t(spark, folder).typed_positions)
+
+
+def unpaid_exposure_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.unpaid_exposure_by_publisher(t.typed_positions, t.typed_invoices)
+
+
+def duplicate_customer_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.duplicate_customer_numbers(t.typed_customers, t.typed_positions)
+
+
+def invoice_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.invoice_total_mismatch(t.typed_invoices, t.typed_positions)
+
+
+def orphan_position_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.orphan_position_revenue(spark, t.typed_positions, t.typed_invoices)
+
+
+def approx_distinct_media_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.distinct_media_by_publisher(_t(spark, folder).typed_positions)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.amount_quantiles(_t(spark, folder).typed_positions)
+
+
+def approx_payment_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_lag_quantiles(_t(spark, folder).typed_invoices)
+
+
+def lines_for_media(spark: SparkSession, folder: str, media_id=PLACEHOLDER_MEDIA_ID) -> DataFrame:
+    return reports.lines_for_media(_t(spark, folder).typed_positions, media_id)
+
+
+# --- versions ------------------------------------------------------------------------
+
+
+def latest_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_by_key(_t(spark, folder).typed_positions, "position_id")
+
+
+def latest_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_by_key(_t(spark, folder).typed_invoices, "invoice_id")
+
+
+def invoice_state_as_of(
+    spark: SparkSession, folder: str, as_of=dt.datetime(2024, 6, 30, 23, 59, 59)
+) -> DataFrame:
+    return versions.state_as_of(_t(spark, folder).typed_invoices, as_of)
+
+
+def invoice_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.invoice_corrections(_t(spark, folder).typed_invoices)
+
+
+def position_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.position_corrections(_t(spark, folder).typed_positions)
+
+
+def repeated_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return versions.repeated_export_lines(t.positions, t.invoices)
+
+
+def file_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return versions.file_completeness(t.positions, t.invoices)

@@ -252,3 +252,367 @@ SELECT issue_type, COUNT(*)::BIGINT AS logged, COUNT(resolved_date)::BIGINT AS r
        AVG(us / 86400e6) AS mean_days, MAX(us / 86400e6) AS max_days,
        CAST(quantile_disc(us / 86400e6, 0.5) AS DOUBLE) AS median_days
 FROM d GROUP BY issue_type"""
+
+TOP_PUBLISHERS_BY_REVENUE = TYPED_TABLES + f"""
+, per AS (
+  SELECT customer_id, CAST(SUM(net_amount) AS DECIMAL(29,4)) AS revenue, COUNT(*)::BIGINT AS lines,
+         CAST(SUM(CASE WHEN media_id = {P} THEN net_amount END) AS DECIMAL(29,4)) AS placeholder_revenue
+  FROM tp WHERE customer_id IS NOT NULL AND net_amount IS NOT NULL GROUP BY customer_id
+), r AS (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank FROM per)
+SELECT rank, customer_id, revenue, lines, placeholder_revenue FROM r WHERE rank <= 10"""
+
+TOP_MEDIA_ITEMS = TYPED_TABLES + f"""
+, per AS (
+  SELECT media_id, COUNT(*)::BIGINT AS lines, CAST(SUM(net_amount) AS DECIMAL(29,4)) AS revenue,
+         COUNT(DISTINCT customer_id)::BIGINT AS publishers
+  FROM tp WHERE media_id IS NOT NULL AND media_id <> {P} GROUP BY media_id
+), r AS (SELECT *, CAST(rank() OVER (ORDER BY lines DESC) AS INTEGER) AS rank FROM per)
+SELECT rank, media_id, lines, revenue, publishers FROM r WHERE rank <= 20"""
+
+APPROX_FREQUENT_MEDIA = TYPED_TABLES + """
+SELECT media_id, COUNT(*)::BIGINT AS est_lines FROM tp WHERE media_id IS NOT NULL GROUP BY media_id
+HAVING COUNT(*) >= 0.001 * (SELECT COUNT(*) FROM tp WHERE media_id IS NOT NULL)"""
+
+PAYMENT_FIELD_CONFLICTS = TYPED_TABLES + """
+SELECT i.invoice_id, i.source_file, i.row_index,
+       CASE WHEN i.paid_gross IS NULL THEN 'date_without_amount' ELSE 'amount_without_date' END AS conflict,
+       CASE WHEN i.payment_date IS NULL THEN 'Pending' ELSE 'Paid' END AS view_status,
+       (SELECT COUNT(*) FROM tp p WHERE p.invoice_id = i.invoice_id)::BIGINT AS lines
+FROM ti i WHERE (i.payment_date IS NULL) <> (i.paid_gross IS NULL)"""
+
+LINE_INVOICE_CUSTOMER_MISMATCH = TYPED_TABLES + """
+SELECT p.position_id, p.invoice_id, p.customer_id AS line_customer_id,
+       i.customer_id AS invoice_customer_id, p.net_amount, i.source_file AS invoice_file
+FROM tp p JOIN ti i ON p.invoice_id = i.invoice_id
+WHERE p.customer_id IS NOT NULL AND i.customer_id IS NOT NULL AND p.customer_id <> i.customer_id"""
+
+PUBLISHER_MONTHLY_STATEMENT = TYPED_TABLES + """
+SELECT i.customer_id, CAST(date_trunc('month', i.invoice_date) AS DATE) AS month,
+       COUNT(DISTINCT i.invoice_id)::BIGINT AS invoices, COUNT(p.position_id)::BIGINT AS lines,
+       CAST(SUM(p.net_amount) AS DECIMAL(29,4)) AS net_revenue,
+       COUNT(p.position_id) FILTER (WHERE i.payment_date IS NULL OR i.paid_gross IS NULL)::BIGINT
+         AS unpaid_lines
+FROM ti i LEFT JOIN tp p ON p.invoice_id = i.invoice_id
+GROUP BY 1, 2"""
+
+PUBLISHER_RUNNING_REVENUE = PUBLISHER_MONTHLY_STATEMENT.replace(
+    "SELECT i.customer_id, CAST(date_trunc", ", st AS (SELECT i.customer_id, CAST(date_trunc", 1
+).replace("GROUP BY 1, 2", "GROUP BY 1, 2)") + """
+SELECT customer_id, month, net_revenue,
+       CAST(SUM(net_revenue) OVER w AS DECIMAL(38,4)) AS cumulative_revenue,
+       (SELECT s2.net_revenue FROM st s2 WHERE s2.customer_id = st.customer_id
+          AND s2.month = CAST(st.month - INTERVAL 1 MONTH AS DATE)) AS prev_month_revenue,
+       COUNT(*) OVER w AS months_active
+FROM st WHERE customer_id IS NOT NULL AND month IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+def _profile(table: str, col: str, typed_expr: str | None) -> str:
+    unreadable = "0" if typed_expr is None else (
+        f"COUNT(*) FILTER (WHERE NOT {_missing(col)} AND {typed_expr} IS NULL)"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, COUNT(*)::BIGINT AS rows, "
+        f"COUNT(*) FILTER (WHERE {col} IS NULL)::BIGINT AS nulls, "
+        f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND {_missing(col)})::BIGINT AS tokens, "
+        f"({unreadable})::BIGINT AS unreadable, COUNT(DISTINCT {col})::BIGINT AS distinct_texts "
+        f"FROM {table}"
+    )
+
+
+RAW_COLUMN_PROFILE = "\nUNION ALL\n".join(
+    [
+        _profile("positions", "invoice_ref", _whole("invoice_ref")),
+        _profile("positions", "customer_ref", _whole("customer_ref")),
+        _profile("positions", "net_amount", _money("net_amount")),
+        _profile("positions", "media_ref", _whole("media_ref")),
+        _profile("positions", "published_at", _ts("published_at")),
+        _profile("invoices", "invoice_no", _whole("invoice_no")),
+        _profile("invoices", "net_total", _money("net_total")),
+        _profile("invoices", "vat_rate", _whole("vat_rate", "INTEGER")),
+        _profile("invoices", "paid_gross", _money("paid_gross")),
+        _profile("invoices", "customer_ref", _whole("customer_ref")),
+        _profile("invoices", "extra_costs", _money("extra_costs")),
+        _profile("invoices", "invoice_date", _ts("invoice_date")),
+        _profile("invoices", "payment_date", _ts("payment_date")),
+        _profile("customers", "customer_no", _whole("customer_no")),
+        _profile("customers", "publisher_name", None),
+        _profile("customers", "region", None),
+    ]
+)
+
+PLACEHOLDER_REVENUE_BY_PUBLISHER = TYPED_TABLES + f"""
+, per AS (
+  SELECT customer_id, COUNT(*) FILTER (WHERE media_id = {P})::BIGINT AS placeholder_lines,
+         CAST(SUM(CASE WHEN media_id = {P} THEN net_amount END) AS DECIMAL(29,4)) AS placeholder_revenue,
+         CAST(SUM(net_amount) AS DECIMAL(29,4)) AS total_revenue
+  FROM tp GROUP BY customer_id
+)
+SELECT customer_id, placeholder_lines, placeholder_revenue, total_revenue,
+       CASE WHEN total_revenue <> 0 THEN CAST(placeholder_revenue AS DOUBLE) / CAST(total_revenue AS DOUBLE)
+       END AS share
+FROM per WHERE placeholder_lines > 0"""
+
+UNPAID_EXPOSURE_BY_PUBLISHER = TYPED_TABLES + """
+SELECT i.customer_id, COUNT(*)::BIGINT AS lines, CAST(SUM(p.net_amount) AS DECIMAL(29,4)) AS exposure,
+       COUNT(DISTINCT i.invoice_id)::BIGINT AS invoices
+FROM tp p JOIN ti i ON p.invoice_id = i.invoice_id
+WHERE i.payment_date IS NULL OR i.paid_gross IS NULL
+GROUP BY i.customer_id"""
+
+DUPLICATE_CUSTOMER_NUMBERS = TYPED_TABLES + """
+, shared AS (
+  SELECT customer_id, COUNT(*)::BIGINT AS holders,
+         array_to_string(list_sort(list(customer_name) FILTER (WHERE customer_name IS NOT NULL)), ' | ')
+           AS names
+  FROM tc WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING COUNT(*) > 1
+)
+SELECT s.customer_id, s.holders, COALESCE(s.names, '') AS names,
+       (SELECT COUNT(*) FROM tp p WHERE p.customer_id = s.customer_id)::BIGINT AS affected_lines
+FROM shared s"""
+
+INVOICE_TOTAL_MISMATCH = TYPED_TABLES + """
+, lt AS (SELECT invoice_id, CAST(SUM(net_amount) AS DECIMAL(29,4)) AS lines_total
+         FROM tp WHERE invoice_id IS NOT NULL GROUP BY invoice_id)
+SELECT i.invoice_id, i.source_file, i.row_index, i.net_total, lt.lines_total,
+       CAST(i.net_total - lt.lines_total AS DECIMAL(30,4)) AS difference
+FROM ti i JOIN lt ON i.invoice_id = lt.invoice_id
+WHERE i.net_total IS DISTINCT FROM lt.lines_total"""
+
+ORPHAN_POSITION_REVENUE = TYPED_TABLES + f"""
+, r AS (
+  SELECT CASE WHEN invoice_id IS NULL THEN 'missing'
+              WHEN invoice_id NOT IN (SELECT invoice_id FROM ti WHERE invoice_id IS NOT NULL)
+              THEN 'unknown' END AS reason, net_amount, media_id
+  FROM tp
+), reasons AS (SELECT 'missing' AS reason UNION ALL SELECT 'unknown')
+SELECT reasons.reason, COUNT(r.reason)::BIGINT AS lines,
+       CAST(SUM(r.net_amount) AS DECIMAL(29,4)) AS net_revenue,
+       COUNT(*) FILTER (WHERE r.media_id = {P})::BIGINT AS placeholder_lines
+FROM reasons LEFT JOIN r ON r.reason = reasons.reason GROUP BY reasons.reason"""
+
+LINES_FOR_MEDIA = TYPED_TABLES + f"""
+SELECT position_id, invoice_id, customer_id, net_amount, publication_date, source_file, row_index
+FROM tp WHERE media_id = {P}"""
+
+LATEST_POSITIONS = TYPED_TABLES + """
+SELECT position_id, invoice_id, customer_id, net_amount, media_id, publication_date, source_file,
+       row_index, exported_at
+FROM (SELECT *, row_number() OVER (PARTITION BY position_id
+                                   ORDER BY exported_at DESC, source_file DESC, row_index DESC) AS rn
+      FROM tp) WHERE rn = 1"""
+
+LATEST_INVOICES = TYPED_TABLES + """
+SELECT invoice_id, net_total, vat_rate, paid_gross, customer_id, extra_costs, invoice_date, payment_date,
+       source_file, row_index, exported_at
+FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id
+                                   ORDER BY exported_at DESC, source_file DESC, row_index DESC) AS rn
+      FROM ti WHERE invoice_id IS NOT NULL) WHERE rn = 1"""
+
+INVOICE_STATE_AS_OF = TYPED_TABLES + """
+SELECT invoice_id, customer_id, invoice_date, payment_date, paid_gross,
+       CASE WHEN payment_date IS NULL THEN 'Pending' ELSE 'Paid' END AS payment_status,
+       source_file, exported_at
+FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id
+                                   ORDER BY exported_at DESC, source_file DESC, row_index DESC) AS rn
+      FROM ti WHERE invoice_id IS NOT NULL AND exported_at <= TIMESTAMP '2024-06-30 23:59:59')
+WHERE rn = 1"""
+
+INVOICE_CORRECTIONS = TYPED_TABLES + """
+, d AS (SELECT DISTINCT ON (source_file, row_index) * FROM ti WHERE invoice_id IS NOT NULL),
+c AS (SELECT invoice_id FROM d GROUP BY invoice_id HAVING COUNT(*) > 1),
+v AS (
+  SELECT d.*, CAST(row_number() OVER (PARTITION BY d.invoice_id
+                                      ORDER BY exported_at, source_file, row_index) AS INTEGER) AS version,
+         COUNT(*) OVER (PARTITION BY d.invoice_id) AS n
+  FROM d JOIN c USING (invoice_id)
+)
+SELECT invoice_id, version, source_file, row_index, exported_at, payment_date, paid_gross,
+       version = n AS is_latest,
+       COALESCE(version > 1 AND payment_date IS NOT NULL AND paid_gross IS NOT NULL
+         AND NOT (lag(payment_date IS NOT NULL AND paid_gross IS NOT NULL)
+                  OVER (PARTITION BY invoice_id ORDER BY version)), FALSE) AS payment_added
+FROM v"""
+
+POSITION_CORRECTIONS = TYPED_TABLES + """
+, d AS (SELECT DISTINCT ON (source_file, row_index) * FROM tp),
+c AS (SELECT position_id FROM d GROUP BY position_id HAVING COUNT(*) > 1),
+v AS (
+  SELECT d.*, CAST(row_number() OVER (PARTITION BY d.position_id
+                                      ORDER BY exported_at, source_file, row_index) AS INTEGER) AS version,
+         COUNT(*) OVER (PARTITION BY d.position_id) AS n
+  FROM d JOIN c USING (position_id)
+)
+SELECT position_id, version, source_file, row_index, exported_at, net_amount, version = n AS is_latest
+FROM v"""
+
+REPEATED_EXPORT_LINES = """
+SELECT 'positions' AS table_name, source_file, row_index, COUNT(*)::BIGINT AS copies FROM positions
+GROUP BY position_id, invoice_ref, customer_ref, net_amount, media_ref, published_at, source_file, row_index,
+         exported_at
+HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'invoices', source_file, row_index, COUNT(*)::BIGINT FROM invoices
+GROUP BY invoice_no, net_total, vat_rate, paid_gross, customer_ref, extra_costs, invoice_date, payment_date,
+         source_file, row_index, exported_at
+HAVING COUNT(*) > 1"""
+
+FILE_COMPLETENESS = """
+WITH f AS (
+  SELECT 'positions' AS table_name, source_file, row_index, exported_at FROM positions
+  UNION ALL SELECT 'invoices', source_file, row_index, exported_at FROM invoices
+)
+SELECT table_name, source_file, COUNT(*)::BIGINT AS rows, COUNT(DISTINCT row_index)::BIGINT AS records,
+       MIN(row_index) AS first_index, MAX(row_index) AS last_index,
+       (MAX(row_index) + 1 - COUNT(DISTINCT row_index))::BIGINT AS gaps,
+       (COUNT(*) - COUNT(DISTINCT row_index))::BIGINT AS repeated_rows,
+       MIN(exported_at) AS exported_at_min, MAX(exported_at) AS exported_at_max
+FROM f GROUP BY table_name, source_file"""
+
+_FINDINGS = TYPED_TABLES + f"""
+, findings AS (
+  SELECT 1 AS rule_order, 'I1' AS rule_id, 'error' AS severity, 'invoices' AS table_name,
+         {_whole('invoice_no')} AS record_id, source_file, row_index, NULL::VARCHAR AS bad_value
+  FROM invoices WHERE {_missing('invoice_no')} OR {_missing('customer_ref')}
+  UNION ALL
+  SELECT 2, 'I2', 'error', 'invoices', {_whole('invoice_no')}, source_file, row_index, customer_ref
+  FROM invoices WHERE NOT {_missing('customer_ref')}
+    AND ({_whole('customer_ref')} IS NULL OR {_whole('customer_ref')} NOT IN (SELECT customer_id FROM cust_keys))
+  UNION ALL
+  SELECT 3, 'P1', 'error', 'positions', position_id, source_file, row_index, NULL
+  FROM positions WHERE {_missing('invoice_ref')}
+  UNION ALL
+  SELECT 4, 'P2', 'error', 'positions', position_id, source_file, row_index, invoice_ref
+  FROM positions WHERE NOT {_missing('invoice_ref')}
+    AND ({_whole('invoice_ref')} IS NULL OR {_whole('invoice_ref')} NOT IN (SELECT invoice_id FROM inv_keys))
+  UNION ALL
+  SELECT 5, 'P3', 'error', 'positions', position_id, source_file, row_index, customer_ref
+  FROM positions WHERE NOT {_missing('customer_ref')}
+    AND ({_whole('customer_ref')} IS NULL OR {_whole('customer_ref')} NOT IN (SELECT customer_id FROM cust_keys))
+  UNION ALL
+  SELECT 6, 'P4', 'warning', 'positions', position_id, source_file, row_index, media_ref
+  FROM positions WHERE {_num('media_ref')} = {P}
+), raw_rows AS (
+  SELECT 'invoices' AS table_name, source_file, row_index FROM invoices
+  UNION ALL SELECT 'positions', source_file, row_index FROM positions
+), flags AS (
+  SELECT table_name, source_file, row_index,
+         array_to_string(list_sort(list(DISTINCT rule_id) FILTER (WHERE severity = 'error')), ',') AS errors,
+         array_to_string(list_sort(list(DISTINCT rule_id)), ',') AS flags,
+         bool_or(severity = 'error') AS has_error, bool_or(severity = 'warning') AS has_warning
+  FROM findings GROUP BY ALL
+)
+"""
+
+# Findings without their free-text message.
+VALIDATION_FINDING_FIELDS = _FINDINGS + "SELECT * FROM findings"
+
+VALIDATION_COUNTS = _FINDINGS + """
+, rules AS (SELECT * FROM (VALUES (1, 'I1', 'error'), (2, 'I2', 'error'), (3, 'P1', 'error'),
+                                  (4, 'P2', 'error'), (5, 'P3', 'error'), (6, 'P4', 'warning'))
+            t(rule_order, rule_id, severity))
+SELECT r.rule_order, r.rule_id, r.severity,
+       (SELECT COUNT(*) FROM findings f WHERE f.rule_id = r.rule_id)::BIGINT AS findings
+FROM rules r
+UNION ALL SELECT 0, 'total', NULL, (SELECT COUNT(*) FROM findings)::BIGINT"""
+
+VALIDATION_REPORT_TOP = _FINDINGS + """
+SELECT CAST(row_number() OVER (ORDER BY rule_order, source_file, row_index, record_id NULLS FIRST) AS INTEGER)
+         AS rank, rule_id, severity, source_file, row_index, record_id, bad_value,
+       (SELECT COUNT(*) FROM findings)::BIGINT AS total_findings
+FROM findings ORDER BY rule_order, source_file, row_index, record_id NULLS FIRST LIMIT 10"""
+
+GATE_STRICT = _FINDINGS + """
+SELECT r.table_name, r.source_file, r.row_index, f.errors IS NULL AS accepted,
+       NULLIF(f.errors, '') AS reasons
+FROM raw_rows r LEFT JOIN flags f USING (table_name, source_file, row_index)"""
+
+GATE_ADVISORY = _FINDINGS + """
+SELECT r.table_name, r.source_file, r.row_index, TRUE AS accepted, f.flags
+FROM raw_rows r LEFT JOIN flags f USING (table_name, source_file, row_index)"""
+
+FINDINGS_BY_FILE = _FINDINGS + """
+, per AS (
+  SELECT r.table_name, r.source_file, COUNT(*)::BIGINT AS rows,
+         COUNT(*) FILTER (WHERE f.has_error)::BIGINT AS error_rows,
+         COUNT(*) FILTER (WHERE f.has_warning)::BIGINT AS warning_rows
+  FROM raw_rows r LEFT JOIN flags f USING (table_name, source_file, row_index)
+  GROUP BY r.table_name, r.source_file
+)
+SELECT per.*, (SELECT COUNT(*) FROM findings x WHERE x.table_name = per.table_name
+                 AND x.source_file = per.source_file)::BIGINT AS findings,
+       CAST(error_rows AS DOUBLE) / rows AS error_share
+FROM per"""
+
+
+def _violations(table: str, cols: list[tuple[str, str, str | None, bool]], key: tuple[str, str]) -> str:
+    """UNION ALL of per-column violations; cols are (typed name, raw column, typed expr, required)."""
+    key_name, key_expr = key
+    parts = []
+    for name, raw, expr, required in cols:
+        raw_text = f"CAST({raw} AS VARCHAR)"
+        miss = _missing(raw_text)
+        typed_expr = expr or f"CAST({raw} AS BIGINT)"
+        checks = []
+        if required:
+            checks.append(f"WHEN {miss} THEN 'required'")
+        else:
+            checks.append(f"WHEN {miss} THEN NULL")
+        checks.append(f"WHEN {typed_expr} IS NULL THEN 'type'")
+        if name == key_name:
+            checks.append(f"WHEN {key_expr} IN (SELECT k FROM dup_{table}) THEN 'duplicate_key'")
+        if name == "customer_id":
+            checks.append(f"WHEN abs({typed_expr}) > 99999 THEN 'precision'")
+        if name == "customer_name":
+            checks.append(f"WHEN length({typed_expr}) > 100 THEN 'length'")
+        if name == "region":
+            checks.append(f"WHEN length({typed_expr}) > 50 THEN 'length'")
+        parts.append(
+            f"SELECT '{table}' AS table_name, source_file, row_index, '{name}' AS column_name, "
+            f"CASE {' '.join(checks)} END AS violation, {raw_text} AS raw_value FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_VIOLATIONS = TYPED_TABLES + f"""
+, dup_positions AS (SELECT position_id AS k FROM positions GROUP BY 1 HAVING COUNT(*) > 1),
+dup_invoices AS (SELECT {_whole('invoice_no')} AS k FROM invoices WHERE {_whole('invoice_no')} IS NOT NULL
+                 GROUP BY 1 HAVING COUNT(*) > 1),
+dup_customers AS (SELECT row_id AS k FROM customers GROUP BY 1 HAVING COUNT(*) > 1),
+v AS (
+{_violations('positions', [
+    ('position_id', 'position_id', None, True),
+    ('invoice_id', 'invoice_ref', _whole('invoice_ref'), False),
+    ('customer_id', 'customer_ref', _whole('customer_ref'), False),
+    ('net_amount', 'net_amount', _money('net_amount'), False),
+    ('media_id', 'media_ref', _whole('media_ref'), False),
+    ('publication_date', 'published_at', _ts('published_at'), False),
+], ('position_id', 'position_id'))}
+UNION ALL
+{_violations('invoices', [
+    ('invoice_id', 'invoice_no', _whole('invoice_no'), True),
+    ('net_total', 'net_total', _money('net_total'), False),
+    ('vat_rate', 'vat_rate', _whole('vat_rate', 'INTEGER'), True),
+    ('paid_gross', 'paid_gross', _money('paid_gross'), False),
+    ('customer_id', 'customer_ref', _whole('customer_ref'), False),
+    ('extra_costs', 'extra_costs', _money('extra_costs'), False),
+    ('invoice_date', 'invoice_date', _ts('invoice_date'), True),
+    ('payment_date', 'payment_date', _ts('payment_date'), False),
+], ('invoice_id', _whole('invoice_no')))}
+UNION ALL
+{_violations('customers', [
+    ('customer_row_id', 'row_id', None, True),
+    ('customer_id', 'customer_no', _whole('customer_no'), False),
+    ('customer_name', 'publisher_name', _text('publisher_name'), False),
+    ('region', 'region', _text('region'), False),
+], ('customer_row_id', 'row_id'))}
+)
+SELECT * FROM v WHERE violation IS NOT NULL"""
+
+REVENUE_WITH_OPEN_ISSUES = TYPED_TABLES + """
+, oi AS (
+  SELECT record_id, COUNT(*)::BIGINT AS n, array_to_string(list_sort(list(DISTINCT issue_type)), ',') AS types
+  FROM issue_log WHERE table_name = 'positions' AND resolved_date IS NULL GROUP BY record_id
+)
+SELECT v.*, COALESCE(oi.n, 0)::BIGINT AS open_issues, oi.types AS open_issue_types
+FROM view v LEFT JOIN oi ON oi.record_id = v.position_id"""

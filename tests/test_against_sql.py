@@ -33,6 +33,34 @@ CASES = {
     "open_issue_backlog": expected.OPEN_ISSUE_BACKLOG,
     "issue_summary_by_day": expected.ISSUE_SUMMARY_BY_DAY,
     "issue_resolution_times": expected.ISSUE_RESOLUTION_TIMES,
+    "top_publishers_by_revenue": expected.TOP_PUBLISHERS_BY_REVENUE,
+    "top_media_items": expected.TOP_MEDIA_ITEMS,
+    "approx_frequent_media": expected.APPROX_FREQUENT_MEDIA,
+    "payment_field_conflicts": expected.PAYMENT_FIELD_CONFLICTS,
+    "line_invoice_customer_mismatch": expected.LINE_INVOICE_CUSTOMER_MISMATCH,
+    "publisher_monthly_statement": expected.PUBLISHER_MONTHLY_STATEMENT,
+    "publisher_running_revenue": expected.PUBLISHER_RUNNING_REVENUE,
+    "raw_column_profile": expected.RAW_COLUMN_PROFILE,
+    "placeholder_revenue_by_publisher": expected.PLACEHOLDER_REVENUE_BY_PUBLISHER,
+    "unpaid_exposure_by_publisher": expected.UNPAID_EXPOSURE_BY_PUBLISHER,
+    "duplicate_customer_numbers": expected.DUPLICATE_CUSTOMER_NUMBERS,
+    "invoice_total_mismatch": expected.INVOICE_TOTAL_MISMATCH,
+    "orphan_position_revenue": expected.ORPHAN_POSITION_REVENUE,
+    "lines_for_media": expected.LINES_FOR_MEDIA,
+    "latest_positions": expected.LATEST_POSITIONS,
+    "latest_invoices": expected.LATEST_INVOICES,
+    "invoice_state_as_of": expected.INVOICE_STATE_AS_OF,
+    "invoice_corrections": expected.INVOICE_CORRECTIONS,
+    "position_corrections": expected.POSITION_CORRECTIONS,
+    "repeated_export_lines": expected.REPEATED_EXPORT_LINES,
+    "file_completeness": expected.FILE_COMPLETENESS,
+    "validation_counts": expected.VALIDATION_COUNTS,
+    "validation_report_top": expected.VALIDATION_REPORT_TOP,
+    "gate_strict": expected.GATE_STRICT,
+    "gate_advisory": expected.GATE_ADVISORY,
+    "findings_by_file": expected.FINDINGS_BY_FILE,
+    "constraint_violations": expected.CONSTRAINT_VIOLATIONS,
+    "revenue_with_open_issues": expected.REVENUE_WITH_OPEN_ISSUES,
 }
 
 ISSUE_CASES = {
@@ -58,3 +86,9 @@ def test_issue_rows_match_sql(spark, sf01, con, name):
     # Notes are free text; the ledger identity is (table, record, type).
     df = getattr(jobs, name)(spark, sf01).select("table_name", "record_id", "issue_type")
     assert assert_same(df, con, ISSUE_CASES[name]) > 0
+
+
+def test_findings_match_sql(spark, sf01, con):
+    # Messages are free wording; every other field is compared.
+    df = jobs.validation_findings(spark, sf01).drop("message")
+    assert assert_same(df, con, expected.VALIDATION_FINDING_FIELDS) > 0

@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billing_audit.config import PLACEHOLDER_MEDIA_ID
-from billing_audit.operators import audit, constraints, ledger, reports, revenue, validation, versions
+from billing_audit import storage
+from billing_audit.operators import audit, constraints, ledger, replay, reports, revenue, validation, versions
+from billing_audit.plans import delivery, load
+from billing_audit.plans.ledger import IssueLedger
+from billing_audit.storage import CommittedTable
 from billing_audit.operators.typing import CUSTOMER_FIELDS, INVOICE_FIELDS, POSITION_FIELDS
 from billing_audit.sources import BillingTables
 
@@ -197,16 +201,6 @@ def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validation_counts(spark, _findings(_t(spark, folder)))
 
 
-def gate_strict(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return validation.gate(t.invoices, t.positions, _findings(t), "strict")
-
-
-def gate_advisory(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return validation.gate(t.invoices, t.positions, _findings(t), "advisory")
-
-
 def findings_by_file(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return validation.findings_by_file(t.invoices, t.positions, _findings(t))
@@ -328,3 +322,88 @@ def repeated_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 def file_completeness(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return versions.file_completeness(t.positions, t.invoices)
+
+
+# --- jobs that write (under the session's shared checkpoint folder) -------------------
+
+
+def _ledger(spark: SparkSession, folder: str) -> IssueLedger:
+    """A fresh ledger that starts from the delivery's issue_log, read in place."""
+    return IssueLedger.start(
+        spark, storage.new_folder(spark, "issue-ledger"), [f"{folder.rstrip('/')}/issue_log.parquet"]
+    )
+
+
+def log_quality_issues(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One ledger run over the delivery; returns the ledger after the run."""
+    t = _t(spark, folder)
+    book = _ledger(spark, folder)
+    book.append_run(ledger.detect_issues(t.typed_positions, t.typed_invoices), as_of)
+    return book.read()
+
+
+def resume_issue_logging(
+    spark: SparkSession, folder: str, run_id: str = "r-20250115", as_of=DEFAULT_AS_OF,
+    ledger_folder: str | None = None,
+) -> DataFrame:
+    """A ledger run that happens exactly once per ``run_id``, however often it is started."""
+    t = _t(spark, folder)
+    base = [f"{folder.rstrip('/')}/issue_log.parquet"]
+    book = IssueLedger.start(spark, ledger_folder or storage.new_folder(spark, "issue-ledger"), base)
+    detections = ledger.detect_issues(t.typed_positions, t.typed_invoices)
+    book.append_run(detections, as_of, run_id=run_id)
+    # Starting the same run again after it completed appends nothing.
+    book.append_run(detections, as_of, run_id=run_id)
+    return book.read()
+
+
+def reconcile_issue_ledger(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Idempotent ledger update; returns the new ledger snapshot."""
+    t = _t(spark, folder)
+    book = _ledger(spark, folder)
+    book.reconcile(ledger.detected_triples(t.typed_positions, t.typed_invoices), as_of)
+    return book.read()
+
+
+def replay_ledger_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return replay.replay_episodes(t.typed_positions, t.typed_invoices)
+
+
+def load_billing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the three exports into a fresh warehouse folder; returns the load report."""
+    t = _t(spark, folder)
+    raw = {"positions": t.positions, "invoices": t.invoices, "customers": t.customers}
+    return load.load_tables(spark, raw, storage.new_folder(spark, "warehouse"))
+
+
+def incremental_position_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load line export files one by one in export order into a fresh table."""
+    store = CommittedTable(spark, storage.new_folder(spark, "positions-by-file"))
+    load.load_files_in_order(spark, _t(spark, folder).positions, store)
+    return load.read_loaded_files(store)
+
+
+def _gate(spark: SparkSession, folder: str, mode: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = storage.new_folder(spark, f"gate-{mode}")
+    return delivery.write_gate(t.invoices, t.positions, _findings(t), mode, out)
+
+
+def gate_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict gate: rows written as accepted or quarantined with reasons; returns the verdicts."""
+    return _gate(spark, folder, "strict")
+
+
+def gate_advisory(spark: SparkSession, folder: str) -> DataFrame:
+    """Advisory gate: every row written for loading with its flags; returns the verdicts."""
+    return _gate(spark, folder, "advisory")
+
+
+def run_billing_delivery(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Validate, quarantine, load, log issues and publish the view for one delivery."""
+    target = storage.new_folder(spark, "delivery")
+    view = delivery.run_delivery(
+        spark, folder, target, [f"{folder.rstrip('/')}/issue_log.parquet"], as_of, mode="strict"
+    )
+    return view

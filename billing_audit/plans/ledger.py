@@ -78,7 +78,12 @@ class IssueLedger:
         return self.table.committed("run_id")
 
     def _numbered(self, detections: DataFrame, as_of, start: int) -> DataFrame:
-        stable = detections.select(*issues.ISSUE_COLUMNS).checkpoint(eager=True)
+        # Numbering reads its input twice (count per partition, then rows), so
+        # the detections are first written to a staging table of this ledger:
+        # a stable input that also cuts the lineage back to the raw tables.
+        staged = self.table.data_folder("staged")
+        detections.select(*issues.ISSUE_COLUMNS).write.parquet(staged)
+        stable = self.spark.read.parquet(staged)
         return with_consecutive_ids(stable, start, "issue_id").select(
             "issue_id",
             "table_name",

@@ -1,5 +1,18 @@
 """Readers for billing exports and stored tables."""
 
+from billing_audit.sources.delimited import (
+    number_records,
+    read_customer_export,
+    read_export,
+    read_position_export,
+)
 from billing_audit.sources.tables import BillingTables, read_table
 
-__all__ = ["BillingTables", "read_table"]
+__all__ = [
+    "BillingTables",
+    "number_records",
+    "read_customer_export",
+    "read_export",
+    "read_position_export",
+    "read_table",
+]

@@ -1,8 +1,9 @@
 """Where jobs write, and how a write becomes visible all at once.
 
 Jobs write under the session's shared checkpoint folder
-(``spark.checkpoint.dir``), never under a machine-local temporary folder, so
-any executor can read what another wrote and a lost executor loses nothing.
+(``spark.checkpoint.dir``, else the table warehouse), never under a
+machine-local temporary folder, so any executor can read what another wrote
+and a lost executor loses nothing.
 
 A *table* here is a folder of Parquet data folders plus a commit log
 (``_commits``).  Each commit is one small JSON file created with
@@ -23,13 +24,15 @@ from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared folder for tables and commit logs.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set,
+    else a folder under the session's table warehouse
+    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
+    """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder; "
-            "billing_audit writes its tables and commit logs there"
-        )
+        folder = spark.conf.get("spark.sql.warehouse.dir") + "/_billing_audit_work"
     return folder.rstrip("/")
 
 

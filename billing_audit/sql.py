@@ -616,3 +616,36 @@ REVENUE_WITH_OPEN_ISSUES = TYPED_TABLES + """
 )
 SELECT v.*, COALESCE(oi.n, 0)::BIGINT AS open_issues, oi.types AS open_issue_types
 FROM view v LEFT JOIN oi ON oi.record_id = v.position_id"""
+
+LATE_LINE_MONITOR = TYPED_TABLES + """
+SELECT CAST(date_trunc('month', publication_date) AS DATE) AS month,
+       COUNT(*) FILTER (WHERE exported_at <= publication_date + INTERVAL 30 DAY)::BIGINT AS on_time_lines,
+       CAST(SUM(CASE WHEN exported_at <= publication_date + INTERVAL 30 DAY THEN net_amount END)
+            AS DECIMAL(29,4)) AS on_time_revenue,
+       COUNT(*) FILTER (WHERE exported_at > publication_date + INTERVAL 30 DAY)::BIGINT AS late_lines,
+       CAST(SUM(CASE WHEN exported_at > publication_date + INTERVAL 30 DAY THEN net_amount END)
+            AS DECIMAL(29,4)) AS late_revenue
+FROM tp WHERE publication_date IS NOT NULL GROUP BY 1"""
+
+EXPORT_DAY_VOLUME = TYPED_TABLES + """
+, v AS (
+  SELECT 'positions' AS table_name, source_file, exported_at, net_amount AS amount FROM tp
+  UNION ALL SELECT 'invoices', source_file, exported_at, net_total FROM ti
+)
+SELECT table_name, CAST(exported_at AS DATE) AS day, COUNT(DISTINCT source_file)::BIGINT AS files,
+       COUNT(*)::BIGINT AS rows, COUNT(*) FILTER (WHERE source_file LIKE '%\\_resend.csv' ESCAPE '\\')::BIGINT
+         AS resent_rows,
+       CAST(SUM(amount) AS DECIMAL(29,4)) AS amount
+FROM v GROUP BY 1, 2"""
+
+STREAM_POSITION_INGEST = TYPED_TABLES + """
+SELECT DISTINCT ON (source_file, row_index) position_id, invoice_id, customer_id, net_amount, media_id,
+       publication_date, source_file, row_index, exported_at
+FROM tp"""
+
+DETECTED_ISSUE_TRIPLES = TYPED_TABLES + f"""
+SELECT 'positions' AS table_name, p.position_id AS record_id, 'missing_payment' AS issue_type
+FROM tp p JOIN ti i ON p.invoice_id = i.invoice_id WHERE i.payment_date IS NULL OR i.paid_gross IS NULL
+UNION SELECT 'positions', position_id, 'placeholder_media' FROM tp WHERE media_id = {P}
+UNION SELECT 'invoices', i.invoice_id, 'empty_invoice' FROM ti i WHERE i.invoice_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM tp p WHERE p.invoice_id = i.invoice_id)"""

@@ -163,7 +163,13 @@ class CommittedTable:
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(*paths)
+        # Each committed folder is its own partition root, so folders are
+        # scanned separately and unioned by column name.
+        frames = [reader.parquet(p) for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f, allowMissingColumns=True)
+        return out
 
     def write_snapshot(self, df: DataFrame, label: str, **info) -> dict:
         """Write ``df`` to a fresh folder and make it the table's whole content."""

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from billing_audit.config import PLACEHOLDER_MEDIA_ID
 from billing_audit import storage
-from billing_audit.operators import audit, constraints, ledger, replay, reports, revenue, validation, versions
+from billing_audit.operators import (
+    audit,
+    constraints,
+    ledger,
+    models,
+    replay,
+    reports,
+    revenue,
+    validation,
+    versions,
+)
 from billing_audit.plans import delivery, load
 from billing_audit.plans.ledger import IssueLedger
 from billing_audit.storage import CommittedTable
@@ -407,3 +417,23 @@ def run_billing_delivery(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
         spark, folder, target, [f"{folder.rstrip('/')}/issue_log.parquet"], as_of, mode="strict"
     )
     return view
+
+
+# --- learned estimates -----------------------------------------------------------------
+
+
+def payment_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.payment_delay_forecast(t.typed_invoices, t.typed_positions, t.typed_customers).drop(
+        "actual_delay_days"
+    )
+
+
+def unpaid_invoice_risk(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.unpaid_invoice_risk(t.typed_invoices, t.typed_positions, t.typed_customers)
+
+
+def placeholder_media_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.placeholder_media_suggestion(t.typed_positions, t.typed_customers)

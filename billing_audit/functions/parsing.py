@@ -18,7 +18,9 @@ from billing_audit.config import MISSING_TOKENS
 # Wide enough for any five-digit customer number, any bigint key and any
 # amount of decimal(19,4), with room for ten decimal places.
 _NUMBER_TYPE = "decimal(38,10)"
-_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# (1-based start, width) of year, month, day, hour, minute and second in a matching text.
+_TIMESTAMP_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
 
 def _col(c: Column | str) -> Column:
@@ -67,10 +69,11 @@ def as_money(c: Column | str) -> Column:
 def as_timestamp(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text as a timestamp without zone; anything else is null.
 
-    The fields are taken apart with a regular expression and assembled with
-    ``try_make_timestamp_ntz``, so the session time zone plays no part and
-    impossible dates (30 February, hour 24) give null instead of an error.
+    One anchored regular expression checks the shape; the fields then sit at
+    fixed places and are assembled with ``try_make_timestamp_ntz``, so the
+    session time zone plays no part and impossible dates (30 February, hour
+    24) give null instead of an error.
     """
     c = _col(c)
-    parts = [F.regexp_extract(c, _TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    return F.try_make_timestamp_ntz(*parts)
+    parts = [F.substring(c, start, width).try_cast("int") for start, width in _TIMESTAMP_FIELDS]
+    return F.when(c.rlike(_TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(*parts))

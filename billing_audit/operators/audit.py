@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billing_audit.config import PLACEHOLDER_MEDIA_ID
+from billing_audit.operators.joins import join_spreading_nulls
 
 MONEY_SUM = "decimal(29,4)"
 
@@ -107,8 +108,15 @@ def referenced_invoice_ids(positions: DataFrame) -> DataFrame:
 
 
 def empty_invoice_rows(positions: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Invoice rows that no line refers to; rows with a null id are kept."""
-    return invoices.join(referenced_invoice_ids(positions), "invoice_id", "left_anti")
+    """Invoice rows that no line refers to; rows with a null id are kept.
+
+    Rows with a null id are spread over the join's partitions by their file
+    and record number.
+    """
+    referenced = referenced_invoice_ids(positions).select(F.col("invoice_id").alias("_ref_invoice_id"))
+    return join_spreading_nulls(
+        invoices, referenced, "invoice_id", "_ref_invoice_id", "left_anti", ("source_file", "row_index")
+    )
 
 
 def empty_invoice_count(positions: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -132,10 +140,12 @@ def audit_by_month(positions: DataFrame, invoices: DataFrame) -> DataFrame:
     )
     inv = invoices.select(
         "invoice_id",
+        "source_file",
+        "row_index",
         month_of("invoice_date").alias("month"),
         lacks_payment().alias("unpaid"),
     )
-    pairs = inv.join(lines, inv.invoice_id == lines.line_invoice_id, "left")
+    pairs = join_spreading_nulls(inv, lines, "invoice_id", "line_invoice_id", "left", ("source_file", "row_index"))
     return pairs.groupBy("month").agg(
         F.coalesce(F.sum(F.when(F.col("unpaid"), F.col("lines"))), F.lit(0))
         .cast("bigint")

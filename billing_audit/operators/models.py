@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billing_audit.operators.audit import is_placeholder, lacks_payment
+from billing_audit.operators.joins import join_spreading_nulls
 from billing_audit.operators.versions import latest_by_key
 
 _MICROS_PER_DAY = 86400.0 * 1e6
@@ -72,8 +73,14 @@ def invoice_features(invoices: DataFrame, positions: DataFrame, customers: DataF
         )
     )
     return (
-        latest.join(lines, "invoice_id", "left")
-        .join(publisher_regions(customers), "customer_id", "left")
+        join_spreading_nulls(
+            latest.join(lines, "invoice_id", "left"),
+            publisher_regions(customers).withColumnRenamed("customer_id", "_region_customer_id"),
+            "customer_id",
+            "_region_customer_id",
+            "left",
+            ("invoice_id",),
+        )
         .select(
             "invoice_id",
             "customer_id",
@@ -117,7 +124,11 @@ def _with_publisher_stats(rows: DataFrame, train: DataFrame, label: str, name: s
     )
     shrunk = (F.col("_s") + overall * _SHRINK_ROWS) / (F.col("_n") + _SHRINK_ROWS)
     return (
-        rows.join(per, "customer_id", "left")
+        join_spreading_nulls(
+            rows, per.withColumnRenamed("customer_id", "_stat_customer_id"), "customer_id", "_stat_customer_id",
+            "left", ("invoice_id",),
+        )
+        .drop("_stat_customer_id")
         .withColumn(name, F.coalesce(shrunk, overall))
         .withColumn(f"{name}_n", F.coalesce(F.col("_n").cast("double"), F.lit(0.0)))
         .drop("_s", "_n")
@@ -246,7 +257,12 @@ def suggest_media(real_lines: DataFrame, targets: DataFrame, min_lines: int = 3)
     global_media = per_media.agg(F.max_by("media_id", rank)).scalar()
     global_share = per_media.agg(F.max("n") / F.sum("n")).scalar()
     from_pub = F.col("pub_media").isNotNull()
-    return targets.join(per_pub, "customer_id", "left").select(
+    spread = [c for c in targets.columns if c != "customer_id"]
+    joined = join_spreading_nulls(
+        targets, per_pub.withColumnRenamed("customer_id", "_pub_customer_id"), "customer_id", "_pub_customer_id",
+        "left", spread,
+    )
+    return joined.select(
         *targets.columns,
         F.when(from_pub, F.col("pub_media")).otherwise(global_media).alias("suggested_media_id"),
         F.when(from_pub, F.col("pub_top") / F.col("pub_lines")).otherwise(global_share).alias("confidence"),
@@ -267,6 +283,11 @@ def placeholder_media_suggestion(positions: DataFrame, customers: DataFrame, min
         .groupBy("customer_id")
         .agg(F.min("customer_name").alias("publisher_name"))
     )
-    return suggest_media(real.select("customer_id", "media_id"), lines, min_lines).join(
-        names, "customer_id", "left"
-    )
+    return join_spreading_nulls(
+        suggest_media(real.select("customer_id", "media_id"), lines, min_lines),
+        names.withColumnRenamed("customer_id", "_name_customer_id"),
+        "customer_id",
+        "_name_customer_id",
+        "left",
+        ("position_id", "invoice_id"),
+    ).drop("_name_customer_id")

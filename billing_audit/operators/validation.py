@@ -40,6 +40,7 @@ from billing_audit.functions import (
     joined_sorted_distinct,
     key_text,
 )
+from billing_audit.operators.joins import join_spreading_nulls
 
 # rule_id -> (rule_order, severity, table_name)
 RULES = {
@@ -101,11 +102,15 @@ def _dangling(rows: DataFrame, ref: str, keys: DataFrame, key: str) -> DataFrame
     """Rows whose non-missing ``ref`` is unreadable, fractional or not in ``keys``.
 
     A reference that is not a whole number gets a null join key, which the
-    anti join never matches, so it is reported without a separate pass.
+    anti join never matches, so it is reported without a separate pass; such
+    rows are spread over the join's partitions by their file and record
+    number rather than gathered in the null key's one partition.
     """
     cand = rows.where(~is_missing(ref)).withColumn("_ref_key", as_whole(ref))
     right = keys.select(F.col(key).alias("_key"))
-    return cand.join(right, cand["_ref_key"] == right["_key"], "left_anti").drop("_ref_key")
+    return join_spreading_nulls(
+        cand, right, "_ref_key", "_key", "left_anti", ("source_file", "row_index")
+    ).drop("_ref_key")
 
 
 # --- invoice rules ---------------------------------------------------------

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +45,31 @@ def write_gate(
 
     Returns the written verdicts (table_name, source_file, row_index,
     accepted, and ``reasons`` in strict mode or ``flags`` in advisory mode).
+
+    Each raw table meets the per-row flags (one row per flagged record, far
+    fewer than the rows) in one left join; rows without flags are accepted.
+    The flags are kept for the second table's write instead of running the
+    rules again, and a lost block is rebuilt from the lineage.
     """
-    verdicts = validation.gate(invoices_raw, positions_raw, findings, mode)
+    if mode not in ("strict", "advisory"):
+        raise ValueError(f"unknown gate mode {mode!r}")
     note = "reasons" if mode == "strict" else "flags"
     spark = invoices_raw.sparkSession
-    for table, raw in (("invoices", invoices_raw), ("positions", positions_raw)):
-        # Copies share (source_file, row_index); the raw side keeps them, the
-        # verdict side has one row per key, so the join keeps every copy.
-        rows = raw.join(
-            verdicts.where(F.col("table_name") == table)
-            .select("source_file", "row_index", "accepted", note)
-            .distinct(),
-            ["source_file", "row_index"],
-            "left",
-        )
-        rows.write.partitionBy("accepted").parquet(f"{out}/{table}")
+    flags = validation.flags_per_row(findings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for table, raw in (("invoices", invoices_raw), ("positions", positions_raw)):
+            per_row = flags.where(F.col("table_name") == table).select("source_file", "row_index", "errors", "flags")
+            # Copies share (source_file, row_index); the flags have one row per
+            # key, so the join keeps every copy.
+            rows = raw.join(per_row, ["source_file", "row_index"], "left")
+            if mode == "strict":
+                rows = rows.withColumn("accepted", F.col("errors").isNull()).withColumnRenamed("errors", "reasons")
+                rows = rows.drop("flags")
+            else:
+                rows = rows.withColumn("accepted", F.lit(True)).drop("errors")
+            rows.write.partitionBy("accepted").parquet(f"{out}/{table}")
+    finally:
+        flags.unpersist()
     # Partition values come back as text; the verdict is restored as boolean.
     accepted = F.col("accepted").cast("boolean").alias("accepted")
     return spark.read.parquet(f"{out}/invoices").select(

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -119,10 +120,19 @@ class IssueLedger:
         return RunReport(run_id, True, counts)
 
     def reconcile(self, detected: DataFrame, as_of) -> dict:
-        """Close open issues no longer detected and add only new ones, as a new snapshot."""
+        """Close open issues no longer detected and add only new ones, as a new snapshot.
+
+        The distinct detected triples serve both the closing and the new
+        issues, so they are kept (memory, spilling to disk) rather than
+        detected twice; a lost block is rebuilt from the lineage.
+        """
         current = self.read()
-        existing, new = issues.reconcile(current, detected, as_of)
-        start = self.max_issue_id() + 1
-        numbered = self._numbered(new.select(*issues.ISSUE_COLUMNS), as_of, start)
-        snapshot = existing.unionByName(numbered)
-        return self.table.write_snapshot(snapshot, "reconciled", as_of=str(as_of))
+        triples = detected.select(*issues.TRIPLE).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            existing, new = issues.reconcile(current, triples, as_of)
+            start = self.max_issue_id() + 1
+            numbered = self._numbered(new.select(*issues.ISSUE_COLUMNS), as_of, start)
+            snapshot = existing.unionByName(numbered)
+            return self.table.write_snapshot(snapshot, "reconciled", as_of=str(as_of))
+        finally:
+            triples.unpersist()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from billing_audit.config import PLACEHOLDER_MEDIA_ID
 from billing_audit.functions import joined_sorted_distinct
 from billing_audit.operators.audit import MONEY_SUM, is_placeholder, month_of
+from billing_audit.operators.joins import join_spreading_nulls
 
 VIEW_COLUMNS = (
     "position_id",
@@ -49,7 +50,9 @@ def revenue_view(positions: DataFrame, invoices: DataFrame, customers: DataFrame
 
     The publisher table is small and does not grow with deliveries, so
     Spark's size estimate lets it broadcast; the two fact tables meet in a
-    sort-merge join on ``invoice_id``.
+    sort-merge join on ``invoice_id`` (an invoice with very many lines is
+    split by the adaptive planner's skew handling).  Lines without a
+    customer number are spread over the partitions of the publisher join.
     """
     lines = positions.select(
         "position_id", "invoice_id", "customer_id", "net_amount", "media_id", "publication_date"
@@ -62,8 +65,13 @@ def revenue_view(positions: DataFrame, invoices: DataFrame, customers: DataFrame
         "customer_name",
         F.col("region").alias("customer_region"),
     )
-    joined = lines.join(inv, lines.invoice_id == inv.inv_invoice_id, "inner").join(
-        pubs, F.col("customer_id") == pubs.pub_customer_id, "left"
+    joined = join_spreading_nulls(
+        lines.join(inv, lines.invoice_id == inv.inv_invoice_id, "inner"),
+        pubs,
+        "customer_id",
+        "pub_customer_id",
+        "left",
+        ("position_id", "invoice_id"),
     )
     return joined.select(
         "position_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from billing_audit.functions import is_missing
 from billing_audit.operators import typing as typed
 from billing_audit.operators.audit import MONEY_SUM, is_placeholder, lacks_payment, month_of
+from billing_audit.operators.joins import join_spreading_nulls
 
 
 def _lines_per_invoice(positions: DataFrame) -> DataFrame:
@@ -93,7 +94,10 @@ def payment_field_conflicts(invoices: DataFrame, positions: DataFrame) -> DataFr
         F.when(F.col("payment_date").isNull(), "Pending").otherwise("Paid").alias("view_status"),
     )
     lines = _lines_per_invoice(positions).select("line_invoice_id", "lines")
-    return conflicts.join(lines, conflicts.invoice_id == lines.line_invoice_id, "left").select(
+    joined = join_spreading_nulls(
+        conflicts, lines, "invoice_id", "line_invoice_id", "left", ("source_file", "row_index")
+    )
+    return joined.select(
         "invoice_id",
         "source_file",
         "row_index",
@@ -133,9 +137,14 @@ def publisher_monthly_statement(positions: DataFrame, invoices: DataFrame) -> Da
     """Per invoice customer and invoice month: invoices, lines, revenue and unpaid lines."""
     lines = _lines_per_invoice(positions)
     inv = invoices.select(
-        "invoice_id", "customer_id", month_of("invoice_date").alias("month"), lacks_payment().alias("unpaid")
+        "invoice_id",
+        "customer_id",
+        "source_file",
+        "row_index",
+        month_of("invoice_date").alias("month"),
+        lacks_payment().alias("unpaid"),
     )
-    pairs = inv.join(lines, inv.invoice_id == lines.line_invoice_id, "left")
+    pairs = join_spreading_nulls(inv, lines, "invoice_id", "line_invoice_id", "left", ("source_file", "row_index"))
     return pairs.groupBy("customer_id", "month").agg(
         F.countDistinct("invoice_id").alias("invoices"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),

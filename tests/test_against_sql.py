@@ -92,3 +92,24 @@ def test_findings_match_sql(spark, sf01, con):
     # Messages are free wording; every other field is compared.
     df = jobs.validation_findings(spark, sf01).drop("message")
     assert assert_same(df, con, expected.VALIDATION_FINDING_FIELDS) > 0
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    return f"{data_dir}/odd"
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql_on_odd_tables(spark, odd_dir, odd_con, name):
+    # The odd tables hold nulls, repeated rows and repeated keys in every column.
+    assert_same(getattr(jobs, name)(spark, odd_dir), odd_con, CASES[name])
+
+
+def test_findings_match_sql_on_odd_tables(spark, odd_dir, odd_con):
+    df = jobs.validation_findings(spark, odd_dir).drop("message")
+    assert assert_same(df, odd_con, expected.VALIDATION_FINDING_FIELDS) > 0

@@ -1,7 +1,8 @@
 """Learned estimates on billing data, trained with Spark ML on the delivery itself.
 
 * ``payment_delay_forecast``: days from invoice to payment for unpaid invoices,
-  a gradient-boosted regression learned from paid invoices.
+  a gradient-boosted regression learned from paid invoices, used only where it
+  beats the median delay on paid invoices kept back for the check.
 * ``unpaid_invoice_risk``: the chance that an invoice ends without payment
   data, a logistic regression learned from invoices old enough for their
   outcome to be known.
@@ -38,6 +39,19 @@ _MICROS_PER_DAY = 86400.0 * 1e6
 # Publishers with fewer training rows than this lean on the overall mean.
 _SHRINK_ROWS = 5
 
+# Share of the training invoices kept back to check a learned model against the median.
+_CHECK_SHARE = 0.2
+# A learned model is used only if its mean gain over the median on the checked invoices is
+# this many standard errors above zero, so a model that learned nothing never wins by luck.
+_REQUIRED_Z = 2.0
+
+
+def _clearly_positive(mean: float | None, sd: float | None, n: int) -> bool:
+    """True when a mean of ``n`` paired gains is positive beyond ``_REQUIRED_Z`` standard errors."""
+    if mean is None or n < 2 or mean <= 0:
+        return False
+    return mean > _REQUIRED_Z * (sd or 0.0) / n**0.5
+
 
 def _days(later: str, earlier: str) -> Column:
     return (
@@ -162,10 +176,15 @@ def payment_delay_forecast(
 ) -> DataFrame:
     """For each unpaid invoice: predicted days until payment and the expected payment date.
 
-    Learned from paid invoices (payment date and amount present).  With
-    ``held_out`` given (a frame of ``invoice_id``), those paid invoices are
-    left out of training and scored too, with their true delay in
-    ``actual_delay_days``, so accuracy can be measured on them.
+    Learned from paid invoices (payment date and amount present).  A share
+    of them, drawn at random with ``seed``, is kept back to check the
+    learned model: unless it comes closer to the true delays there than the
+    median delay of the others does, by more than chance explains, the
+    median is forecast (``basis`` says which).  Publisher statistics come from the fitting part alone, so the
+    check never sees its own labels.  With ``held_out`` given (a frame of
+    ``invoice_id``), those paid invoices are left out of training and scored
+    too, with their true delay in ``actual_delay_days``, so accuracy can be
+    measured on them.
     """
     feats = invoice_features(invoices, positions, customers)
     paid = feats.where(~F.col("unpaid")).withColumn("label", _days("payment_date", "invoice_date"))
@@ -175,20 +194,46 @@ def payment_delay_forecast(
         targets = targets.unionByName(paid.join(held_out, "invoice_id", "left_semi"))
     name = "f_publisher_delay"
     assembler = VectorAssembler(inputCols=_BASE_FEATURES + [name, f"{name}_n"], outputCol="features")
-    model = _fit(
-        Pipeline(
-            stages=[_region_indexer(), assembler, GBTRegressor(labelCol="label", maxIter=30, maxDepth=5, seed=seed)]
-        ),
-        _with_publisher_stats(train, train, "label", name),
+    learner = GBTRegressor(
+        labelCol="label",
+        lossType="absolute",
+        maxIter=40,
+        maxDepth=3,
+        stepSize=0.1,
+        subsamplingRate=0.8,
+        minInstancesPerNode=20,
+        seed=seed,
     )
-    scored = model.transform(_with_publisher_stats(targets, train, "label", name))
     days = F.greatest(F.col("prediction"), F.lit(0.0))
+    kept = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit_rows, check_rows = kept.randomSplit([1.0 - _CHECK_SHARE, _CHECK_SHARE], seed=seed)
+
+        def with_stats(rows: DataFrame) -> DataFrame:
+            return _with_publisher_stats(rows, fit_rows, "label", name)
+
+        model = _fit(Pipeline(stages=[_region_indexer(), assembler, learner]), with_stats(fit_rows))
+        median = fit_rows.agg(F.percentile_approx("label", 0.5, 10000)).scalar()
+        # Per checked invoice: how many days closer the model comes than the median.
+        gain = F.abs(F.lit(median) - F.col("label")) - F.abs(days - F.col("label"))
+        check = (
+            model.transform(with_stats(check_rows))
+            .agg(F.avg(gain).alias("mean"), F.stddev(gain).alias("sd"), F.count(gain).alias("n"))
+            .first()
+        )
+    finally:
+        kept.unpersist()
+    if _clearly_positive(check["mean"], check["sd"], check["n"]):
+        scored, basis = model.transform(with_stats(targets)), "model"
+    else:
+        scored, basis = targets.withColumn("prediction", F.lit(median).cast("double")), "median"
     return scored.select(
         "invoice_id",
         "customer_id",
         "invoice_date",
         days.alias("predicted_delay_days"),
         F.date_add(F.col("invoice_date").cast("date"), F.round(days).cast("int")).alias("expected_payment_date"),
+        F.lit(basis).alias("basis"),
         F.col("label").alias("actual_delay_days"),
     )
 

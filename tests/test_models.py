@@ -6,6 +6,7 @@ All publishers, invoices and lines below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -85,6 +86,7 @@ def test_payment_delay_forecast_beats_the_mean_on_held_out_invoices(spark):
 
     scored = out.where(F.col("actual_delay_days").isNotNull()).collect()
     assert {r["invoice_id"] for r in scored} == {r[0] for r in held_out.collect()}
+    assert {r["basis"] for r in scored} == {"model"}
     errors = [abs(r["predicted_delay_days"] - r["actual_delay_days"]) for r in scored]
     train = [DELAYS[i % 4 + 1] for i in range(240) if i % 4 + 1 in DELAYS and i % 5 != 0] + [30]
     mean = sum(train) / len(train)
@@ -103,6 +105,27 @@ def test_payment_delay_forecast_beats_the_mean_on_held_out_invoices(spark):
     out.unpersist()
 
 
+def test_payment_delay_forecast_falls_back_to_the_median_without_signal(spark):
+    # Delays drawn at random, unrelated to publisher, amount or date.
+    draw = random.Random(11)
+    rows = []
+    for i in range(300):
+        day = START + dt.timedelta(days=i % 365)
+        paid = i % 6 != 0
+        rows.append(
+            (
+                i, Decimal(100 + i % 50), 19, Decimal(119) if paid else None, i % 5 + 1, Decimal(0), day,
+                day + dt.timedelta(days=draw.randint(1, 90)) if paid else None, "i.csv", i, START,
+            )
+        )
+    invoices = spark.createDataFrame(rows, INVOICES)
+    out = models.payment_delay_forecast(invoices, _positions(spark, range(300)), _customers(spark)).collect()
+    assert len(out) == 50
+    assert {r["basis"] for r in out} == {"median"}
+    assert len({r["predicted_delay_days"] for r in out}) == 1
+    assert 30 <= out[0]["predicted_delay_days"] <= 60
+
+
 def test_unpaid_invoice_risk_separates_held_out_invoices(spark):
     invoices, customers = _invoices(spark), _customers(spark)
     positions = _positions(spark, range(240))

@@ -5,7 +5,8 @@
   beats the median delay on paid invoices kept back for the check.
 * ``unpaid_invoice_risk``: the chance that an invoice ends without payment
   data, a logistic regression learned from invoices old enough for their
-  outcome to be known.
+  outcome to be known, used only where it beats the overall unpaid rate on
+  invoices kept back for the check.
 * ``placeholder_media_suggestion``: a real media number for lines billed
   against the placeholder, the media number the same publisher bills most
   on lines with real media.
@@ -244,13 +245,18 @@ def unpaid_invoice_risk(
     customers: DataFrame,
     settle_days: int = 120,
     held_out: DataFrame | None = None,
+    seed: int = 7,
 ) -> DataFrame:
     """Each invoice's chance of ending without payment data.
 
     An invoice's outcome is known once ``settle_days`` have passed between its
     invoice date and the delivery's latest export; those invoices train a
-    logistic regression and every invoice is scored.  With ``held_out`` given
-    (a frame of ``invoice_id``), those invoices are left out of training.
+    logistic regression and every invoice is scored.  A share of them, drawn
+    at random with ``seed``, is kept back to check the model: unless its log
+    loss there is lower than that of the overall unpaid rate of the others,
+    by more than chance explains, every invoice gets that rate (``basis``
+    says which).  With ``held_out`` given (a frame of ``invoice_id``), those
+    invoices are left out of training.
     """
     feats = invoice_features(invoices, positions, customers)
     horizon = invoices.agg(F.max("exported_at")).scalar()
@@ -261,22 +267,47 @@ def unpaid_invoice_risk(
     train = known if held_out is None else known.join(held_out, "invoice_id", "left_anti")
     name = "f_publisher_unpaid"
     assembler = VectorAssembler(inputCols=_BASE_FEATURES + [name, f"{name}_n"], outputCol="features")
-    model = _fit(
-        Pipeline(
-            stages=[_region_indexer(), assembler, LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)]
-        ),
-        _with_publisher_stats(train, train, "label", name),
-    )
-    return model.transform(_with_publisher_stats(feats, train, "label", name)).select(
+    learner = LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)
+    prob = vector_to_array("probability")[1]
+    kept = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit_rows, check_rows = kept.randomSplit([1.0 - _CHECK_SHARE, _CHECK_SHARE], seed=seed)
+
+        def with_stats(rows: DataFrame) -> DataFrame:
+            return _with_publisher_stats(rows, fit_rows, "label", name)
+
+        model = _fit(Pipeline(stages=[_region_indexer(), assembler, learner]), with_stats(fit_rows))
+        rate = fit_rows.agg(F.avg("label")).scalar()
+        # Per checked invoice: how much lower the model's log loss is than the rate's.
+        gain = _log_loss(F.lit(rate)) - _log_loss(prob)
+        check = (
+            model.transform(with_stats(check_rows))
+            .agg(F.avg(gain).alias("mean"), F.stddev(gain).alias("sd"), F.count(gain).alias("n"))
+            .first()
+        )
+    finally:
+        kept.unpersist()
+    if _clearly_positive(check["mean"], check["sd"], check["n"]):
+        scored, risk, basis = model.transform(with_stats(feats)), prob, "model"
+    else:
+        scored, risk, basis = feats, F.lit(rate).cast("double"), "unpaid_rate"
+    return scored.select(
         "invoice_id",
         "customer_id",
         "invoice_date",
         "outcome_known",
         F.col("unpaid").alias("currently_unpaid"),
-        vector_to_array("probability")[1].alias("risk"),
+        risk.alias("risk"),
+        F.lit(basis).alias("basis"),
     )
 
 
+def _log_loss(p: Column, eps: float = 1e-6) -> Column:
+    """Log loss of probability ``p`` (kept inside [eps, 1 - eps]) for the 0/1 ``label``."""
+    q = F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps))
+    return -(F.col("label") * F.log(q) + (F.lit(1.0) - F.col("label")) * F.log(F.lit(1.0) - q))
+
+
 def suggest_media(real_lines: DataFrame, targets: DataFrame, min_lines: int = 3) -> DataFrame:
     """For each target line: the media number its publisher bills most in ``real_lines``, with its share.
 

@@ -139,6 +139,7 @@ def test_unpaid_invoice_risk_separates_held_out_invoices(spark):
     for i, r in rows.items():
         assert r["outcome_known"] == (r["invoice_date"] <= horizon)
         assert 0.0 <= r["risk"] <= 1.0
+    assert {r["basis"] for r in rows.values()} == {"model"}
     never = [rows[i]["risk"] for i in range(0, 240, 3) if i % 4 + 1 == 4]
     always = [rows[i]["risk"] for i in range(0, 240, 3) if i % 4 + 1 != 4]
     assert min(never) > max(always)
@@ -147,6 +148,27 @@ def test_unpaid_invoice_risk_separates_held_out_invoices(spark):
     out.unpersist()
 
 
+def test_unpaid_invoice_risk_falls_back_to_the_rate_without_signal(spark):
+    # Whether an invoice is paid is drawn at random, unrelated to anything else.
+    draw = random.Random(5)
+    rows = []
+    for i in range(300):
+        day = START + dt.timedelta(days=i % 365)
+        paid = draw.random() < 0.7
+        rows.append(
+            (
+                i, Decimal(100 + i % 50), 19, Decimal(119) if paid else None, i % 5 + 1, Decimal(0), day,
+                day + dt.timedelta(days=20) if paid else None, "i.csv", i, EXPORT,
+            )
+        )
+    invoices = spark.createDataFrame(rows, INVOICES)
+    out = models.unpaid_invoice_risk(invoices, _positions(spark, range(300)), _customers(spark)).collect()
+    assert len(out) == 300
+    assert {r["basis"] for r in out} == {"unpaid_rate"}
+    assert len({r["risk"] for r in out}) == 1
+    assert 0.15 <= out[0]["risk"] <= 0.45
+
+
 def _brute_force_suggestions(lines, min_lines=3):
     """Most billed real media per publisher (ties to the smaller number), else the most billed overall."""
     real = [(c, m) for (_, _, c, _, m, *_rest) in lines if m is not None and m != PLACEHOLDER_MEDIA_ID]

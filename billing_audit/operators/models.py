@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -266,9 +265,10 @@ def unpaid_invoice_risk(
     known = feats.where("outcome_known")
     train = known if held_out is None else known.join(held_out, "invoice_id", "left_anti")
     name = "f_publisher_unpaid"
-    assembler = VectorAssembler(inputCols=_BASE_FEATURES + [name, f"{name}_n"], outputCol="features")
+    inputs = _BASE_FEATURES + [name, f"{name}_n"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     learner = LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)
-    prob = vector_to_array("probability")[1]
+    prob = F.col("_probability")
     kept = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit_rows, check_rows = kept.randomSplit([1.0 - _CHECK_SHARE, _CHECK_SHARE], seed=seed)
@@ -281,14 +281,14 @@ def unpaid_invoice_risk(
         # Per checked invoice: how much lower the model's log loss is than the rate's.
         gain = _log_loss(F.lit(rate)) - _log_loss(prob)
         check = (
-            model.transform(with_stats(check_rows))
+            _logistic_scores(model, with_stats(check_rows), inputs)
             .agg(F.avg(gain).alias("mean"), F.stddev(gain).alias("sd"), F.count(gain).alias("n"))
             .first()
         )
     finally:
         kept.unpersist()
     if _clearly_positive(check["mean"], check["sd"], check["n"]):
-        scored, risk, basis = model.transform(with_stats(feats)), prob, "model"
+        scored, risk, basis = _logistic_scores(model, with_stats(feats), inputs), prob, "model"
     else:
         scored, risk, basis = feats, F.lit(rate).cast("double"), "unpaid_rate"
     return scored.select(
@@ -302,6 +302,23 @@ def unpaid_invoice_risk(
     )
 
 
+def _logistic_scores(model: PipelineModel, rows: DataFrame, inputs: list[str]) -> DataFrame:
+    """``rows`` with ``_probability`` from the pipeline's fitted logistic regression.
+
+    The region index comes from the fitted indexer; the regression itself is
+    applied as a column expression, its intercept and one coefficient per
+    feature reaching the plan as literals.  Scoring so stays in generated
+    code, and no task has to carry the fitted model (whose training summary
+    holds the session).
+    """
+    indexed = model.stages[0].transform(rows)
+    regression = model.stages[-1]
+    margin = F.lit(float(regression.intercept))
+    for column, weight in zip(inputs, regression.coefficients.toArray()):
+        margin = margin + F.lit(float(weight)) * F.col(column).cast("double")
+    return indexed.withColumn("_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+
+
 def _log_loss(p: Column, eps: float = 1e-6) -> Column:
     """Log loss of probability ``p`` (kept inside [eps, 1 - eps]) for the 0/1 ``label``."""
     q = F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps))

@@ -10,6 +10,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from billing_audit.config import PLACEHOLDER_MEDIA_ID
@@ -127,6 +128,10 @@ def test_payment_delay_forecast_falls_back_to_the_median_without_signal(spark):
 
 
 def test_unpaid_invoice_risk_separates_held_out_invoices(spark):
+    # An observation used earlier in the session must not stop scoring.
+    seen = Observation("rows_seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
     invoices, customers = _invoices(spark), _customers(spark)
     positions = _positions(spark, range(240))
     held_out = spark.createDataFrame([(i,) for i in range(0, 240, 3)], "invoice_id bigint")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_audit.llm import benchmarks, passages, similar
+from billing_audit.llm import benchmarks, lines, packing, passages, similar, warc
 from billing_audit.llm.frames import read
+from billing_audit.storage import new_folder
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +27,33 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with the share of each item that the document has."""
     return benchmarks.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it stays after removal of lines that its host repeats."""
+    return lines.filtered(read(spark, folder, "documents")).drop("text", "n_removed_words")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut and packed into sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packed_documents(read(spark, folder, "documents"), tokenizer, length=4096, end=2)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to WARC archives, equal ones once, and list the records read back from there."""
+    warc.register(spark)
+    archive = new_folder(spark, "warc")
+    now = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    warc.archived_pages(read(spark, folder, "pages"), now).write.format("warc").mode("append").save(archive)
+    columns = "record_id string, record_type string, payload_digest string, refers_to string, payload_length long"
+    records = spark.read.format("warc").schema(columns).option("verify", "true").load(archive)
+    page = F.regexp_extract("record_id", r"(-?\d+)$", 1).cast("long")
+    holder = F.regexp_extract("refers_to", r"(-?\d+)$", 1).cast("long")
+    return records.select(
+        page.alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        holder.alias("refers_to"),
+    )

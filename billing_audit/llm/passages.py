@@ -85,8 +85,11 @@ def _anchor_rows(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]
         )
 
 
-def _window_rows(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """Windows whose anchor repeats: the earliest of each hash in the chunk, and intervals of all later ones."""
+def _window_rows(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Windows whose anchor repeats: the earliest of each hash in the chunk, and intervals of all later ones.
+
+    Rows hold all windows of a chunk with one remainder of the hash, so that little but the hashes is shuffled.
+    """
     for chunk in chunks(batch):
         words = words_of(chunk.column("text"))
         _, starts, anchors = _anchors(words, window)
@@ -105,7 +108,8 @@ def _window_rows(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]
         order = np.lexsort((places, ids[owners], hashes))
         hashes, places, owners = hashes[order], places[order], owners[order]
         first = _first_of_each(hashes)
-        yield _rows(hashes[first].view(np.int64), ids[owners[first]], places[first], places[first] + window)
+        lengths = np.full(first.sum(), window)
+        yield _packed(hashes[first], ids[owners[first]], places[first], lengths, False, buckets)
         # Later ones are repeats whatever other chunks hold: merge them now.  Equal rows have no earlier one.
         lead = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
         later = (places != places[lead]) | (ids[owners] != ids[owners[lead]])
@@ -114,26 +118,35 @@ def _window_rows(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]
         if len(places):
             begin = np.r_[True, (owners[1:] != owners[:-1]) | (places[1:] > places[:-1] + window)]
             end = np.r_[begin[1:], True]
-            yield _rows(None, ids[owners[begin]], places[begin], places[end] + window)
-
-
-def _rows(hashes: np.ndarray | None, ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    hashes = pa.nulls(len(ids), pa.int64()) if hashes is None else pa.array(hashes)
+            ids, lengths = ids[owners[begin]], places[end] + window - places[begin]
+            own = mix(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + places[begin].astype(np.uint64))
+            yield _packed(own, ids, places[begin], lengths, True, buckets)
+
+
+def _packed(
+    hashes: np.ndarray, ids: np.ndarray, begins: np.ndarray, lengths: np.ndarray, repeated: bool, buckets: int
+) -> pa.RecordBatch:
+    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    used, at = np.unique(bucket[order], return_index=True)
+    bounds = pa.array(np.r_[at, len(bucket)].astype(np.int32))
+    lists = [
+        pa.ListArray.from_arrays(bounds, pa.array(values[order].astype(kind)))
+        for values, kind in ((hashes.view(np.int64), np.int64), (ids, np.int64), (begins, np.int32), (lengths, np.int32))
+    ]
     return pa.RecordBatch.from_arrays(
-        [hashes, pa.array(ids), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))],
-        ["hash", "doc_id", "begin", "end"],
+        [pa.array(used), pa.array(np.full(len(used), repeated)), *lists],
+        ["bucket", "repeated", "hash", "doc_id", "begin", "length"],
     )
 
 
 def repeated_intervals(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id``, ``intervals``: for each document with repeated passages, the words they cover.
+    """``doc_id``, ``begins``, ``lengths``: for each document with repeated passages, the runs of words they cover.
 
-    Intervals are pairs (``begin``, ``end``) of word numbers, end exclusive; they may overlap.
+    Runs begin at word numbers counted from 0; they may overlap.
     """
     docs = documents(docs, "doc_id", "text").filter("doc_id IS NOT NULL")
-    anchors = map_batches(
-        docs, lambda b: _anchor_rows(b, window), "anchor long, doc_ids array<long>, twice boolean"
-    )
+    anchors = map_batches(docs, lambda b: _anchor_rows(b, window), "anchor long, doc_ids array<long>, twice boolean")
     repeated = (
         anchors.withColumn("chunks", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
         .filter("twice OR chunks > 1")
@@ -141,16 +154,21 @@ def repeated_intervals(docs: DataFrame, window: int = 20) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     windows = map_batches(
-        docs.join(repeated, "doc_id"), lambda b: _window_rows(b, window), "hash long, doc_id long, begin int, end int"
+        docs.join(repeated.hint("merge"), "doc_id"),
+        lambda b: _window_rows(b, window, buckets),
+        "bucket int, repeated boolean, hash array<long>, doc_id array<long>, begin array<int>, length array<int>",
+    )
+    rows = windows.repartition("bucket").select(
+        "bucket", "repeated", F.inline(F.arrays_zip("hash", "doc_id", "begin", "length"))
     )
-    same = Window.partitionBy(F.coalesce("hash", F.xxhash64("doc_id", "begin")), F.col("hash").isNull())
-    first = F.min(F.struct("doc_id", "begin")).over(same)
+    first = F.min(F.struct("doc_id", "begin")).over(Window.partitionBy("bucket", "hash"))
     return (
-        windows.withColumn("first", first)
-        .filter("hash IS NULL OR first.doc_id < doc_id OR first.begin < begin")
+        rows.withColumn("first", first)
+        .filter("repeated OR first.doc_id < doc_id OR first.begin < begin")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("begin", "end")).alias("intervals"))
+        .agg(F.collect_list("begin").alias("begins"), F.collect_list("length").alias("lengths"))
     )
 
 
@@ -158,14 +176,12 @@ def _without_intervals(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batch):
         words = words_of(chunk.column("text"))
         total = len(words.hashes)
-        intervals = chunk.column("intervals")
-        owner = np.repeat(np.arange(chunk.num_rows), pc.fill_null(pc.list_value_length(intervals), 0).to_numpy())
-        pairs = intervals.flatten()
-        change = np.zeros(total + 1, np.int64)
-        ends = words.bounds[owner + 1]
-        for field, step in (("begin", 1), ("end", -1)):
-            places = np.minimum(words.bounds[owner] + pairs.field(field).to_numpy(), ends)
-            change += step * np.bincount(places, minlength=total + 1)
+        begins, lengths = chunk.column("begins"), chunk.column("lengths").flatten().to_numpy()
+        owner = np.repeat(np.arange(chunk.num_rows), pc.fill_null(pc.list_value_length(begins), 0).to_numpy())
+        begin = words.bounds[owner] + begins.flatten().to_numpy()
+        last = words.bounds[owner + 1]  # rows that share an id may differ in length
+        change = np.bincount(np.minimum(begin, last), minlength=total + 1)
+        change -= np.bincount(np.minimum(begin + lengths, last), minlength=total + 1)
         keep = np.cumsum(change)[:-1] == 0
         left = np.r_[0, np.cumsum(keep)][words.bounds]
         kept = pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), words.strings().filter(pa.array(keep)))
@@ -186,5 +202,11 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Returns ``doc_id``, ``text`` (kept words, joined by one blank), ``n_words`` (before) and ``n_removed``.
     """
     docs = documents(docs, "doc_id", "text")
-    both = docs.join(repeated_intervals(docs, window), "doc_id", "left")
-    return map_batches(both, _without_intervals, "doc_id long, text string, n_words long, n_removed long")
+    found = repeated_intervals(docs, window)
+    both = docs.filter("doc_id IS NOT NULL").join(found.hint("merge"), "doc_id", "left")
+    without_id = docs.filter("doc_id IS NULL").withColumns(
+        {c: F.lit(None).cast("array<int>") for c in ("begins", "lengths")}
+    )
+    return map_batches(
+        both.unionByName(without_id), _without_intervals, "doc_id long, text string, n_words long, n_removed long"
+    )

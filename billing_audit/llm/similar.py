@@ -251,7 +251,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("cell"), F.lit(tasks))).otherwise(
         F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other"))
     )
-    texts = docs.join(members.withColumn("task", task).select("doc_id", "cell", "task"), "doc_id")
+    members = members.withColumn("task", task).select("doc_id", "cell", "task")
+    texts = docs.join(members.hint("merge"), "doc_id")
     links = texts.groupBy("task").applyInArrow(_cell_links, "a long, b long")
     roots = components(links)
     roots = roots.withColumnRenamed("node", "first")

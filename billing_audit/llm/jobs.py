@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_audit.llm import benchmarks, lines, packing, passages, similar, warc
+from billing_audit.llm import benchmarks, language, lines, markov, packing, passages, private, similar, toxicity, warc
 from billing_audit.llm.frames import read
 from billing_audit.storage import new_folder
 
@@ -57,3 +57,37 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         holder.alias("refers_to"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """The part of the corpus that a document belongs to when models are tested on documents they have not seen."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by models that learned from three quarters of them."""
+    docs = read(spark, folder, "documents")
+    model = language.learned_model(docs.filter(_fold(4) != 2))
+    found = language.identified(docs, model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier that learned from three quarters of the labels."""
+    docs = read(spark, folder, "documents")
+    model = toxicity.learned_model(docs, read(spark, folder, "labels").filter(_fold(4) != 2))
+    return toxicity.scored(docs, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by a hidden Markov model that learned from four fifths of them."""
+    docs = read(spark, folder, "documents")
+    model, rare = markov.learned_model(docs.filter(_fold(5) != 1))
+    return markov.scored(docs, model, rare).withColumn("held_out", _fold(5) == 1)
+
+
+def anonymous_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    return private.anonymised(read(spark, folder, "documents"), key)

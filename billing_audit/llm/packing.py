@@ -10,6 +10,7 @@ columns are ignored.
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,56 +21,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billing_audit.llm.frames import documents, written
-from billing_audit.llm.tokens import chunks, words_of
+from billing_audit.llm.tokens import WordMemory, chunks, spread, words_of
 
 #: Tokens packed together in one task.
 GROUP_TOKENS = 8_000_000
-#: Words whose token ids a task remembers.
-REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that treats words between blanks apart; each word is encoded once."""
+    """Token ids of texts for a tokenizer that treats words between blanks apart."""
 
     def __init__(self, definition: str, end: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = end
-        self.forget()
+        self.end = np.array([end], np.uint32)
+        self.memory = WordMemory(self._encode)
 
-    def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # sorted word hashes
-        self.starts = self.lengths = np.zeros(0, np.int64)
-        self.ids = np.array([self.end], np.uint32)
-
-    def _learn(self, hashes: np.ndarray, words: pa.Array) -> None:
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.r_[0, np.cumsum(lengths)[:-1]]
-        self.ids = np.r_[self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, lengths.sum())]
-        known = np.r_[self.known, hashes]
-        order = np.argsort(known)
-        self.known = known[order]
-        self.starts, self.lengths = np.r_[self.starts, starts][order], np.r_[self.lengths, lengths][order]
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint32, lengths.sum()), lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and bounds: text i has ids ``bounds[i]`` to ``bounds[i + 1]`` (exclusive), the end token last."""
         words = words_of(texts)
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(hashes, self.known, assume_unique=True)
-        if new.any():
-            self._learn(hashes[new], words.strings().take(pa.array(first[new])))
-        at = np.searchsorted(self.known, hashes)[which]
-        # The end token follows the last word of each text.
-        starts = np.insert(self.starts[at], words.bounds[1:], 0)
-        lengths = np.insert(self.lengths[at], words.bounds[1:], 1)
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.r_[0, ends[words.bounds[1:] + np.arange(len(texts))]]
+        starts, lengths = self.memory.look_up(words)
+        ends = np.r_[0, np.cumsum(lengths)][words.bounds]
+        ids = np.insert(self.memory.values[spread(starts, lengths)], ends[1:], self.end[0])
+        return ids, ends + np.arange(len(ends))
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 2, with_ids: bool = False) -> DataFrame:

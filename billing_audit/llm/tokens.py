@@ -6,7 +6,7 @@ or blank text has no word.  Words and windows are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -131,7 +131,7 @@ def window_starts(bounds: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(valid, dtype=np.int8)[:-1])
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(batch: pa.RecordBatch, column: str | int = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch where its texts exceed ``size`` bytes, so that work arrays stay small; every row stays whole."""
     if not batch.num_rows:
         return
@@ -143,3 +143,43 @@ def chunks(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES)
         to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield batch.slice(at, to - at)
         at = to
+
+
+class WordMemory:
+    """Numbers that depend on a word alone, worked out once per word for as long as a task remembers it.
+
+    ``learn`` gets distinct words and returns their numbers, one word after the other, and how many each word has.
+    """
+
+    def __init__(self, learn: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], remembered: int = 1_000_000):
+        self.learn, self.remembered = learn, remembered
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # sorted word hashes
+        self.starts = self.lengths = np.zeros(0, np.int64)
+        self.values: np.ndarray | None = None
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where the numbers of each word begin in ``values``, and how many there are."""
+        if len(self.known) > self.remembered:
+            self.forget()
+        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        if new.any() or self.values is None:
+            values, lengths = self.learn(words.strings().take(pa.array(first[new])))
+            held = 0 if self.values is None else len(self.values)
+            starts = held + np.cumsum(lengths) - lengths
+            self.values = values if self.values is None else np.concatenate([self.values, values])
+            known = np.r_[self.known, hashes[new]]
+            order = np.argsort(known)
+            self.known = known[order]
+            self.starts, self.lengths = np.r_[self.starts, starts][order], np.r_[self.lengths, lengths][order]
+        at = np.searchsorted(self.known, hashes)
+        return self.starts[at][which], self.lengths[at][which]
+
+
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + length - 1`` of each pair, one pair after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)

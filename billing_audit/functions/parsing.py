@@ -18,7 +18,10 @@ from billing_audit.config import MISSING_TOKENS
 # Wide enough for any five-digit customer number, any bigint key and any
 # amount of decimal(19,4), with room for ten decimal places.
 _NUMBER_TYPE = "decimal(38,10)"
-_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
+# A number without exponent, and one without decimals other than zeros.
+_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+_PLAIN_WHOLE = r"^[+-]?(\d+\.?0*|\.0+)\z"
 # (1-based start, width) of year, month, day, hour, minute and second in a matching text.
 _TIMESTAMP_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
@@ -44,21 +47,28 @@ def as_number(c: Column | str) -> Column:
     return F.trim(present_text(c)).try_cast(_NUMBER_TYPE)
 
 
+def _plain(c: Column | str) -> Column:
+    return F.trim(present_text(c)).rlike(_PLAIN_NUMBER)
+
+
 def as_whole(c: Column | str) -> Column:
     """The number as a bigint if it is whole and fits, else null (no truncation)."""
     d = as_number(c)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    # Many decimals would be rounded away by the number type, so plain text decides by its digits.
+    whole = F.when(_plain(c), F.trim(present_text(c)).rlike(_PLAIN_WHOLE)).otherwise(d == F.floor(d))
+    return F.when(whole, d.try_cast("bigint"))
 
 
 def as_truncated(c: Column | str) -> Column:
     """The number cut toward zero to a bigint; null if missing, unreadable or too large."""
-    return as_number(c).try_cast("bigint")
+    front = F.substring_index(F.trim(present_text(c)), ".", 1)
+    cut = F.when(front.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(front.try_cast("bigint"))
+    return F.when(_plain(c), cut).otherwise(as_number(c).try_cast("bigint"))
 
 
 def as_int(c: Column | str) -> Column:
     """The number as an int if it is whole and within int range, else null."""
-    d = as_number(c)
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    return as_whole(c).try_cast("int")
 
 
 def as_money(c: Column | str) -> Column:

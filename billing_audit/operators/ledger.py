@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billing_audit.functions.times import days_between, moment
 from billing_audit.operators.audit import (
     invoice_line_summary,
     is_placeholder,
@@ -147,7 +148,7 @@ def reconcile(ledger: DataFrame, detected: DataFrame, as_of) -> tuple[DataFrame,
     detected triples without an open row become new issues.  Several open
     rows of one detected triple all stay open.
     """
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = moment(as_of)
     hit = detected.select(*TRIPLE).distinct().withColumn("_detected", F.lit(True))
     marked = ledger.join(hit, list(TRIPLE), "left")
     close = F.col("resolved_date").isNull() & F.col("_detected").isNull()
@@ -181,7 +182,7 @@ def reconcile(ledger: DataFrame, detected: DataFrame, as_of) -> tuple[DataFrame,
 
 def open_issue_backlog(ledger: DataFrame, as_of) -> DataFrame:
     """Each open (table, record, type) once, with first/last detection and age in days."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = moment(as_of)
     return (
         ledger.where(F.col("resolved_date").isNull())
         .groupBy(*TRIPLE)
@@ -200,10 +201,7 @@ def open_issue_backlog(ledger: DataFrame, as_of) -> DataFrame:
 
 def issue_resolution_times(ledger: DataFrame) -> DataFrame:
     """Per issue type: logged, resolved, open, and mean/max/lower-median resolution days."""
-    days = (
-        F.unix_micros(F.col("resolved_date").cast("timestamp"))
-        - F.unix_micros(F.col("issue_date").cast("timestamp"))
-    ) / F.lit(86400.0 * 1e6)
+    days = days_between("issue_date", "resolved_date")
     return ledger.withColumn("_days", days).groupBy("issue_type").agg(
         F.count(F.lit(1)).alias("logged"),
         F.count("resolved_date").alias("resolved"),

@@ -325,31 +325,33 @@ def _log_loss(p: Column, eps: float = 1e-6) -> Column:
     return -(F.col("label") * F.log(q) + (F.lit(1.0) - F.col("label")) * F.log(F.lit(1.0) - q))
 
 
-def suggest_media(real_lines: DataFrame, targets: DataFrame, min_lines: int = 3) -> DataFrame:
-    """For each target line: the media number its publisher bills most in ``real_lines``, with its share.
-
-    Counts per (publisher, media) are a grouped aggregation with a map-side
-    partial step; the top media per publisher is a ``max_by`` over those
-    counts (ties to the smaller number), so no publisher's lines are gathered
-    in one task.  Publishers with fewer than ``min_lines`` learned lines, and
-    lines without a publisher, get the media number billed most overall.
+def suggest_media(real_lines: DataFrame, targets: DataFrame, prior_lines: float = 3.0) -> DataFrame:
+    """For each target line: the media number its publisher most likely bills, learned from ``real_lines``.
+
+    A publisher's shares are drawn toward the overall ones, as if it had ``prior_lines`` more lines that follow them, so
+    a publisher with few lines leans on all others.  Counts per (publisher, media) are a grouped aggregation with a
+    map-side partial step; the top media per publisher is a ``max_by`` over those counts (ties to the smaller number),
+    so no publisher's lines are gathered in one task.  Lines without a publisher get the overall favourite.
     """
     per_pair = real_lines.groupBy("customer_id", "media_id").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.struct(F.col("n"), -F.col("media_id"))
+    per_media = per_pair.groupBy("media_id").agg(F.sum("n").alias("media_lines"))
+    total = per_media.agg(F.sum("media_lines")).scalar()
+    global_media = per_media.agg(F.max_by("media_id", F.struct("media_lines", -F.col("media_id")))).scalar()
+    global_share = per_media.agg(F.max("media_lines") / F.sum("media_lines")).scalar()
+    weight = F.col("n") + F.lit(prior_lines) * F.col("media_lines") / total
     per_pub = (
         per_pair.where(F.col("customer_id").isNotNull())
+        .join(per_media, "media_id")
+        .withColumn("weight", weight)
         .groupBy("customer_id")
         .agg(
-            F.max_by("media_id", rank).alias("pub_media"),
-            F.max("n").alias("pub_top"),
+            F.max_by("media_id", F.struct("weight", -F.col("media_id"))).alias("pub_media"),
+            F.max("weight").alias("pub_top"),
             F.sum("n").alias("pub_lines"),
         )
-        .where(F.col("pub_lines") >= min_lines)
     )
-    per_media = per_pair.groupBy("media_id").agg(F.sum("n").alias("n"))
-    global_media = per_media.agg(F.max_by("media_id", rank)).scalar()
-    global_share = per_media.agg(F.max("n") / F.sum("n")).scalar()
-    from_pub = F.col("pub_media").isNotNull()
+    lines = F.coalesce("pub_lines", F.lit(0)) + F.lit(prior_lines)
+    from_pub = F.coalesce(F.col("pub_top") >= F.lit(prior_lines) * global_share, F.lit(False))
     spread = [c for c in targets.columns if c != "customer_id"]
     joined = join_spreading_nulls(
         targets, per_pub.withColumnRenamed("customer_id", "_pub_customer_id"), "customer_id", "_pub_customer_id",
@@ -358,12 +360,14 @@ def suggest_media(real_lines: DataFrame, targets: DataFrame, min_lines: int = 3)
     return joined.select(
         *targets.columns,
         F.when(from_pub, F.col("pub_media")).otherwise(global_media).alias("suggested_media_id"),
-        F.when(from_pub, F.col("pub_top") / F.col("pub_lines")).otherwise(global_share).alias("confidence"),
+        F.when(from_pub, F.col("pub_top") / lines)
+        .otherwise(F.lit(prior_lines) * global_share / lines)
+        .alias("confidence"),
         F.when(from_pub, "publisher").otherwise("overall").alias("basis"),
     )
 
 
-def placeholder_media_suggestion(positions: DataFrame, customers: DataFrame, min_lines: int = 3) -> DataFrame:
+def placeholder_media_suggestion(positions: DataFrame, customers: DataFrame) -> DataFrame:
     """For each line billed against the placeholder: a suggested real media number.
 
     Learned from lines with a real media number; the publisher's name is
@@ -377,7 +381,7 @@ def placeholder_media_suggestion(positions: DataFrame, customers: DataFrame, min
         .agg(F.min("customer_name").alias("publisher_name"))
     )
     return join_spreading_nulls(
-        suggest_media(real.select("customer_id", "media_id"), lines, min_lines),
+        suggest_media(real.select("customer_id", "media_id"), lines),
         names.withColumnRenamed("customer_id", "_name_customer_id"),
         "customer_id",
         "_name_customer_id",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from billing_audit.functions.times import days_between
 from billing_audit.functions import is_missing
 from billing_audit.operators import typing as typed
 from billing_audit.operators.audit import MONEY_SUM, is_placeholder, lacks_payment, month_of
@@ -311,15 +312,15 @@ def orphan_position_revenue(spark, positions: DataFrame, invoices: DataFrame) ->
     return summary(missing, "missing").unionByName(summary(unknown, "unknown"))
 
 
-def distinct_media_by_publisher(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per line customer (null a group): exact lines and estimated distinct media numbers.
+def distinct_media_by_publisher(positions: DataFrame) -> DataFrame:
+    """Per line customer (null a group): lines and distinct media numbers.
 
-    HyperLogLog++ with a 1% relative standard deviation keeps the estimate
-    well inside 5% of the exact count while using fixed memory per group.
+    The count is exact: lines first reduce to distinct pairs where they lie, so it costs little more than a sketch,
+    and the sketch's error would exceed 5% for some of several thousand publishers.
     """
     return positions.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("media_id", rsd).cast("double").alias("distinct_media"),
+        F.count_distinct("media_id").cast("double").alias("distinct_media"),
     )
 
 
@@ -340,10 +341,7 @@ def amount_quantiles(positions: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def payment_lag_quantiles(invoices: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per invoice month: invoices with both dates and the median and 90th percentile lag in days."""
-    lag = (
-        F.unix_micros(F.col("payment_date").cast("timestamp"))
-        - F.unix_micros(F.col("invoice_date").cast("timestamp"))
-    ) / F.lit(86400.0 * 1e6)
+    lag = days_between("invoice_date", "payment_date")
     rows = invoices.where(F.col("payment_date").isNotNull() & F.col("invoice_date").isNotNull())
     q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
     return rows.groupBy(month_of("invoice_date").alias("month")).agg(

@@ -386,16 +386,19 @@ def findings_by_file(invoices_raw: DataFrame, positions_raw: DataFrame, findings
 def findings_review_sample(findings: DataFrame, per_rule: int = 100, seed: int = 17) -> DataFrame:
     """Up to ``per_rule`` findings per rule, drawn uniformly without replacement.
 
-    Each finding gets a pseudo-random priority from a hash of the seed and its
-    own content, so the draw does not depend on partitioning and the same
+    Each finding gets a pseudo-random priority from a hash of the seed, its
+    own content and its number among equal findings, so equal findings are
+    drawn one by one, the draw does not depend on partitioning and the same
     input and seed give the same rows.  The ``row_number() <= k`` filter is
     planned as a per-task group limit before the shuffle, so even a rule with
     a third of all rows sends only ``k`` candidates per task.
     """
-    prio = F.xxhash64(F.lit(seed), *[F.col(c) for c in FINDING_COLUMNS])
+    copy = F.row_number().over(Window.partitionBy(*FINDING_COLUMNS).orderBy(F.lit(0)))
+    prio = F.xxhash64(F.lit(seed), "_copy", *[F.col(c) for c in FINDING_COLUMNS])
     w = Window.partitionBy("rule_id").orderBy("_prio")
     return (
-        findings.withColumn("_prio", prio)
+        findings.withColumn("_copy", copy)
+        .withColumn("_prio", prio)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= per_rule)
         .select(*FINDING_COLUMNS)

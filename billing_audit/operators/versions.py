@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from billing_audit.functions.times import moment
 from billing_audit.operators.audit import lacks_payment
 
 VERSION_ORDER = ("exported_at", "source_file", "row_index")
@@ -34,7 +35,7 @@ def latest_by_key(rows: DataFrame, key: str) -> DataFrame:
 
 def state_as_of(invoices: DataFrame, as_of) -> DataFrame:
     """Each invoice as exported by ``as_of``: its latest version then, with payment status."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = moment(as_of)
     latest = latest_by_key(invoices.where(F.col("exported_at") <= ts), "invoice_id")
     return latest.select(
         "invoice_id",

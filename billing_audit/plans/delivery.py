@@ -57,6 +57,7 @@ def write_gate(
     spark = invoices_raw.sparkSession
     flags = validation.flags_per_row(findings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        schemas = {}
         for table, raw in (("invoices", invoices_raw), ("positions", positions_raw)):
             per_row = flags.where(F.col("table_name") == table).select("source_file", "row_index", "errors", "flags")
             # Copies share (source_file, row_index); the flags have one row per
@@ -68,14 +69,15 @@ def write_gate(
             else:
                 rows = rows.withColumn("accepted", F.lit(True)).drop("errors")
             rows.write.partitionBy("accepted").parquet(f"{out}/{table}")
+            schemas[table] = rows.schema  # a table without rows leaves no file to take it from
     finally:
         flags.unpersist()
     # Partition values come back as text; the verdict is restored as boolean.
     accepted = F.col("accepted").cast("boolean").alias("accepted")
-    return spark.read.parquet(f"{out}/invoices").select(
+    return spark.read.schema(schemas["invoices"]).parquet(f"{out}/invoices").select(
         F.lit("invoices").alias("table_name"), "source_file", "row_index", accepted, note
     ).unionByName(
-        spark.read.parquet(f"{out}/positions").select(
+        spark.read.schema(schemas["positions"]).parquet(f"{out}/positions").select(
             F.lit("positions").alias("table_name"), "source_file", "row_index", accepted, note
         )
     )

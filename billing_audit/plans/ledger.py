@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from billing_audit.functions.times import moment
 from billing_audit.operators import ledger as issues
 from billing_audit.operators.ordinals import with_consecutive_ids
 from billing_audit.storage import CommittedTable
@@ -90,7 +91,7 @@ class IssueLedger:
             "table_name",
             "record_id",
             "issue_type",
-            F.lit(as_of).cast("timestamp_ntz").alias("issue_date"),
+            moment(as_of).alias("issue_date"),
             F.lit(None).cast("timestamp_ntz").alias("resolved_date"),
             "notes",
         )

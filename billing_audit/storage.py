@@ -6,8 +6,8 @@ machine-local temporary folder, so any executor can read what another wrote
 and a lost executor loses nothing.
 
 A *table* here is a folder of Parquet data folders plus a commit log
-(``_commits``).  Each commit is one small JSON file created with
-"fail if it exists", which is atomic on HDFS, object stores and local disks.
+(``_commits``).  Each commit is one small JSON file, written whole beside the
+log and then renamed into it, so a stop never leaves half a commit.
 Readers only read data folders named by commits, so a write that stops
 half-way leaves an unreferenced folder and never a half-visible table, and a
 commit names the run or file it covers so a restart can tell what is done.
@@ -30,8 +30,11 @@ def work_root(spark: SparkSession) -> str:
     else a folder under the session's table warehouse
     (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir") + "/_billing_audit_work"
     return folder.rstrip("/")
 
@@ -47,11 +50,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """File names in ``folder`` (empty if it does not exist), sorted."""
     fs, p = _fs(spark, folder)
@@ -61,26 +59,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_file(spark: SparkSession, path: str, text: str, fs=None) -> None:
-    """Create ``path`` holding ASCII ``text``; fails if it already exists."""
+    """Create ``path`` holding ASCII ``text``, all at once; fails if it already exists."""
     if fs is None:
         fs, p = _fs(spark, path)
     else:
         p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    out = fs.create(p, False)
+    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     try:
         out.writeBytes(text)
     finally:
         out.close()
-
-
-def read_file(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    if fs.exists(p) or not fs.rename(unfinished, p):
+        fs.delete(unfinished, False)
+        raise FileExistsError(path)
 
 
 class CommittedTable:
@@ -103,7 +95,7 @@ class CommittedTable:
 
     def commits(self) -> list[dict]:
         """All commits in order; the log is read by one Spark scan, however long it is."""
-        if not any(n.endswith(".json") for n in list_names(self.spark, self.log_folder)):
+        if not any(n.endswith(".json") and not n.startswith(".") for n in list_names(self.spark, self.log_folder)):
             return []
         rows = self.spark.read.json(self.log_folder).orderBy("seq").collect()
         return [{k: v for k, v in r.asDict(recursive=True).items() if v is not None} for r in rows]
@@ -113,7 +105,8 @@ class CommittedTable:
         # Creating an existing commit file fails, so a second writer that
         # raced for the same number is refused instead of overwriting.
         if self._next_seq is None:
-            self._next_seq = len(list_names(self.spark, self.log_folder))
+            names = list_names(self.spark, self.log_folder)
+            self._next_seq = sum(n.endswith(".json") and not n.startswith(".") for n in names)
         seq = self._next_seq
         entry = {"seq": seq, **entry}
         if self._log_fs is None:
@@ -160,9 +153,9 @@ class CommittedTable:
             if self.schema is None:
                 raise RuntimeError(f"table {self.folder} has no committed content")
             return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
+        # A folder without rows may hold no file to take the schema from.
+        schema = self.schema or self._written_schema()
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         # Each committed folder is its own partition root, so folders are
         # scanned separately and unioned by column name.
         frames = [reader.parquet(p) for p in paths]
@@ -171,14 +164,18 @@ class CommittedTable:
             out = out.unionByName(f, allowMissingColumns=True)
         return out
 
+    def _written_schema(self) -> StructType | None:
+        schemas = [c["schema"] for c in self.commits() if c.get("schema")]
+        return StructType.fromJson(json.loads(schemas[-1])) if schemas else None
+
     def write_snapshot(self, df: DataFrame, label: str, **info) -> dict:
         """Write ``df`` to a fresh folder and make it the table's whole content."""
         path = self.data_folder(label)
         df.write.parquet(path)
-        return self.commit_snapshot([path], **info)
+        return self.commit_snapshot([path], schema=df.schema.json(), **info)
 
     def write_append(self, df: DataFrame, label: str, **info) -> dict:
         """Write ``df`` to a fresh folder and add it to the table's content."""
         path = self.data_folder(label)
         df.write.parquet(path)
-        return self.commit_append([path], **info)
+        return self.commit_append([path], schema=df.schema.json(), **info)

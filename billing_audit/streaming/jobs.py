@@ -42,7 +42,7 @@ def ingest_positions(
             rows = rows.join(stored, _KEY, "left_anti")
         path = store.data_folder(f"batch-{batch_id}")
         rows.write.partitionBy("export_day").parquet(path)
-        store.commit_append([path], batch_id=batch_id)
+        store.commit_append([path], schema=rows.schema.json(), batch_id=batch_id)
 
     run(landed_files(spark, landing, schema, max_files_per_trigger), handle, checkpoint, until_idle)
 

@@ -174,25 +174,19 @@ def test_unpaid_invoice_risk_falls_back_to_the_rate_without_signal(spark):
     assert 0.15 <= out[0]["risk"] <= 0.45
 
 
-def _brute_force_suggestions(lines, min_lines=3):
-    """Most billed real media per publisher (ties to the smaller number), else the most billed overall."""
+def _brute_force_suggestions(lines, prior=3):
+    """Likeliest real media per publisher, with shares drawn toward the overall ones (ties to the smaller number)."""
     real = [(c, m) for (_, _, c, _, m, *_rest) in lines if m is not None and m != PLACEHOLDER_MEDIA_ID]
     overall = Counter(m for _, m in real)
     top_overall = min(overall, key=lambda m: (-overall[m], m))
-    per = {}
-    for c, m in real:
-        if c is not None:
-            per.setdefault(c, Counter())[m] += 1
     out = {}
     for pid, _, c, _, m, *_rest in lines:
         if m != PLACEHOLDER_MEDIA_ID:
             continue
-        counts = per.get(c)
-        if counts is not None and sum(counts.values()) >= min_lines:
-            best = min(counts, key=lambda x: (-counts[x], x))
-            out[pid] = (best, counts[best] / sum(counts.values()), "publisher")
-        else:
-            out[pid] = (top_overall, overall[top_overall] / sum(overall.values()), "overall")
+        own = Counter(x for p, x in real if p == c and c is not None)
+        weight = {x: own[x] + prior * overall[x] / len(real) for x in {*own, top_overall}}
+        best = min(weight, key=lambda x: (-weight[x], x not in own, x))
+        out[pid] = (best, weight[best] / (sum(own.values()) + prior), "publisher" if best in own else "overall")
     return out
 
 
@@ -205,7 +199,7 @@ def test_placeholder_media_suggestion_matches_brute_force(spark):
         (3, 10, 1, Decimal(1), 5, START, "p.csv", 3, START),
         (4, 10, 1, Decimal(1), 5, START, "p.csv", 4, START),
         (5, 10, 1, Decimal(9), ph, START, "p.csv", 5, START),
-        # Publisher 2: too few real lines, falls back to the overall favourite.
+        # Publisher 2: a single real line weighs less than the overall favourite.
         (6, 11, 2, Decimal(1), 8, START, "p.csv", 6, START),
         (7, 11, 2, Decimal(2), ph, START, "p.csv", 7, START),
         # Publisher 3: only placeholder lines.

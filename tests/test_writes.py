@@ -148,7 +148,8 @@ def test_load_replaces_clean_tables(spark, sf001):
 def test_file_load_resumes_without_loss_or_repeats(spark, sf001):
     raw = BillingTables(spark, sf001).positions
     store = CommittedTable(spark, storage.new_folder(spark, "files"))
-    first = load.load_files_in_order(spark, raw, store, files_per_job=5, max_files=7)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    first = load.load_files_in_order(spark, raw.where(F.col("source_file").isin(names[:7])), store, files_per_job=5)
     assert first == 7
     # A stop after writing but before committing: the data folder stays unreferenced.
     raw.limit(3).write.parquet(store.data_folder("files"))

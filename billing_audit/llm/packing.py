@@ -10,6 +10,7 @@ columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import zlib
@@ -39,7 +40,7 @@ class WordTokenizer:
         self.memory = WordMemory(self._encode)
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(itertools.chain.from_iterable(found), np.uint32, lengths.sum()), lengths
 
@@ -52,6 +53,12 @@ class WordTokenizer:
         return ids, ends + np.arange(len(ends))
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(definition: str, end: int) -> WordTokenizer:
+    """Kept for all tasks of a Python worker, with the words it has met."""
+    return WordTokenizer(definition, end)
+
+
 def pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 2, with_ids: bool = False) -> DataFrame:
     """Tokenise all documents and cut them at multiples of ``length``.
 
@@ -62,7 +69,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 2, wi
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(definition.value, end)
+        encoder = _tokenizer(definition.value, end)
         for batch in batches:
             for chunk in chunks(batch):
                 ids, bounds = encoder.encode(chunk.column("text"))

@@ -33,6 +33,7 @@ from billing_audit.plans.ledger import IssueLedger
 from billing_audit.storage import CommittedTable
 from billing_audit.operators.typing import CUSTOMER_FIELDS, INVOICE_FIELDS, POSITION_FIELDS
 from billing_audit.sources import BillingTables
+from billing_audit.sources.tables import read_table
 
 # Moment at which the ledger jobs stamp and age issues unless told otherwise.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 15, 0, 0, 0)
@@ -278,6 +279,16 @@ def invoice_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return reports.invoice_total_mismatch(t.typed_invoices, t.typed_positions)
 
 
+def invoice_vat_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices whose payment differs from the net total plus VAT."""
+    return reports.invoice_vat_check(_t(spark, folder).typed_invoices)
+
+
+def duplicate_position_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Line ids that stand for different lines within one export file, which a load refuses."""
+    return reports.duplicate_position_ids({n: read_table(spark, folder, n) for n in ("positions", "manual_positions")})
+
+
 def orphan_position_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return reports.orphan_position_revenue(spark, t.typed_positions, t.typed_invoices)

@@ -9,11 +9,13 @@ only the top rows per task before the final window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billing_audit.functions.times import days_between
 from billing_audit.functions import is_missing
+from billing_audit.functions.times import days_between
 from billing_audit.operators import typing as typed
 from billing_audit.operators.audit import MONEY_SUM, is_placeholder, lacks_payment, month_of
 from billing_audit.operators.joins import join_spreading_nulls
@@ -367,3 +369,51 @@ def late_lines_by_month(positions: DataFrame, late_after_days: int = 30) -> Data
         F.sum(F.when(late, F.col("net_amount"))).cast(MONEY_SUM).alias("late_revenue"),
     )
 
+
+def invoice_vat_check(invoices: DataFrame) -> DataFrame:
+    """Invoices paid more than half a cent off the net total plus VAT, and whether extra costs explain it."""
+
+    def gross(net: Column) -> Column:
+        return (net * (100 + F.col("vat_rate")) / 100).cast("decimal(38,6)")
+
+    expected = gross(F.col("net_total"))
+    with_costs = gross(F.col("net_total") + F.coalesce("extra_costs", F.lit(0)))
+    tolerance = F.lit("0.005").cast("decimal(4,3)")
+    return (
+        invoices.withColumn("expected_gross", expected)
+        .withColumn("difference", (F.col("paid_gross") - F.col("expected_gross")).cast("decimal(38,6)"))
+        .where(F.abs("difference") > tolerance)
+        .select(
+            "invoice_id", "source_file", "row_index", "net_total", "vat_rate", "extra_costs", "paid_gross",
+            "expected_gross", "difference",
+            (F.abs(F.col("paid_gross") - with_costs) <= tolerance).alias("extra_costs_explain"),
+        )
+    )
+
+
+LINE_CONTENT = ("invoice_ref", "customer_ref", "net_amount", "media_ref", "published_at")
+
+
+def duplicate_position_ids(tables: dict[str, DataFrame]) -> DataFrame:
+    """Records whose line id repeats with other content in the same file, and the fields that differ.
+
+    Contents are compared by their smallest and largest hash per line id, which needs no grouping of texts; only the
+    conflicting ids then meet their records.
+    """
+    found = []
+    for name, raw in tables.items():
+        differs = [
+            F.when(F.min(F.xxhash64(c)) != F.max(F.xxhash64(c)), c) for c in LINE_CONTENT
+        ]
+        conflicts = (
+            raw.groupBy("source_file", "position_id")
+            .agg(F.concat_ws(",", *differs).alias("differs_in"), F.count_distinct("row_index").alias("records"))
+            .where(F.col("differs_in") != "")
+        )
+        found.append(
+            raw.select("source_file", "position_id", "row_index")
+            .join(conflicts, ["source_file", "position_id"])
+            .distinct()
+            .select(F.lit(name).alias("table_name"), "source_file", "row_index", "position_id", "records", "differs_in")
+        )
+    return functools.reduce(DataFrame.unionByName, found)

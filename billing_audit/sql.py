@@ -649,3 +649,29 @@ FROM tp p JOIN ti i ON p.invoice_id = i.invoice_id WHERE i.payment_date IS NULL
 UNION SELECT 'positions', position_id, 'placeholder_media' FROM tp WHERE media_id = {P}
 UNION SELECT 'invoices', i.invoice_id, 'empty_invoice' FROM ti i WHERE i.invoice_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM tp p WHERE p.invoice_id = i.invoice_id)"""
+
+INVOICE_VAT_CHECK = TYPED_TABLES + """
+, e AS (
+  SELECT *, CAST(net_total * (100 + vat_rate) AS DECIMAL(38,6)) / 100 AS expected,
+         CAST((net_total + COALESCE(extra_costs, 0)) * (100 + vat_rate) AS DECIMAL(38,6)) / 100 AS with_costs
+  FROM ti)
+SELECT invoice_id, source_file, row_index, net_total, vat_rate, extra_costs, paid_gross,
+       CAST(expected AS DECIMAL(38,6)) AS expected_gross,
+       CAST(paid_gross - expected AS DECIMAL(38,6)) AS difference,
+       ABS(CAST(paid_gross - with_costs AS DECIMAL(38,6))) <= 0.005 AS extra_costs_explain
+FROM e WHERE ABS(CAST(paid_gross - expected AS DECIMAL(38,6))) > 0.005"""
+
+DUPLICATE_POSITION_IDS = """
+WITH r AS (
+  SELECT 'positions' AS table_name, * FROM positions
+  UNION ALL BY NAME SELECT 'manual_positions' AS table_name, * FROM manual_positions),
+d AS (
+  SELECT table_name, source_file, position_id, COUNT(DISTINCT row_index) AS records, CONCAT_WS(',',
+    CASE WHEN COUNT(DISTINCT COALESCE('=' || invoice_ref, '')) > 1 THEN 'invoice_ref' END,
+    CASE WHEN COUNT(DISTINCT COALESCE('=' || customer_ref, '')) > 1 THEN 'customer_ref' END,
+    CASE WHEN COUNT(DISTINCT COALESCE('=' || net_amount, '')) > 1 THEN 'net_amount' END,
+    CASE WHEN COUNT(DISTINCT COALESCE('=' || media_ref, '')) > 1 THEN 'media_ref' END,
+    CASE WHEN COUNT(DISTINCT COALESCE('=' || published_at, '')) > 1 THEN 'published_at' END) AS differs_in
+  FROM r GROUP BY ALL)
+SELECT DISTINCT table_name, source_file, row_index, position_id, records, differs_in
+FROM r JOIN d USING (table_name, source_file, position_id) WHERE differs_in <> ''"""

@@ -45,6 +45,8 @@ CASES = {
     "unpaid_exposure_by_publisher": expected.UNPAID_EXPOSURE_BY_PUBLISHER,
     "duplicate_customer_numbers": expected.DUPLICATE_CUSTOMER_NUMBERS,
     "invoice_total_mismatch": expected.INVOICE_TOTAL_MISMATCH,
+    "invoice_vat_check": expected.INVOICE_VAT_CHECK,
+    "duplicate_position_ids": expected.DUPLICATE_POSITION_IDS,
     "orphan_position_revenue": expected.ORPHAN_POSITION_REVENUE,
     "lines_for_media": expected.LINES_FOR_MEDIA,
     "latest_positions": expected.LATEST_POSITIONS,

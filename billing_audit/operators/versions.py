@@ -7,7 +7,7 @@ latest version of a key is the one with the greatest
 
 "Keep the latest per key" is a grouped ``max_by`` rather than a ranking
 window: the aggregation has a map-side partial step, so repeated copies
-collapse before the shuffle and no task sorts a whole key's history.
+collapse before the shuffle.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ _NAME = r"\p{Lu}[\p{L}'’-]+"
 
 #: What each kind of entity looks like; the first that fits counts.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "key": r"\b(?:[0-9a-fA-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|xoxb|xoxp)[-_][0-9A-Za-z_-]{16,})\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?(?!\d)",
@@ -39,7 +39,8 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"(?<!\p{{L}}){_TITLE} {_NAME}(?: {_NAME})?",
 }
-_ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: All of them.  The look-ahead passes over the inside of words, where none can begin, without trying each in turn.
+_ANY = rf"(?=[\d+(]|(?<!\p{{L}})\S)(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
 _NUMBERS = ("iban", "card", "phone", "ssn")
 _DRAWS = 200
 

@@ -200,12 +200,19 @@ def _findings(t: BillingTables) -> DataFrame:
     return validation.validation_findings(t.invoices, t.positions, t.customers)
 
 
+def _stored_findings(t: BillingTables) -> DataFrame:
+    return delivery.stored_findings(_findings(t), f"{storage.new_folder(t.invoices.sparkSession, 'validation')}/findings")
+
+
 def validation_findings(spark: SparkSession, folder: str) -> DataFrame:
-    return _findings(_t(spark, folder))
+    """All findings; their number and the first ten are logged."""
+    findings = _stored_findings(_t(spark, folder))
+    delivery.report_findings(findings)
+    return findings
 
 
 def validation_report_top(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.validation_report_top(_findings(_t(spark, folder)))
+    return validation.validation_report_top(_stored_findings(_t(spark, folder)))
 
 
 def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +221,7 @@ def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def findings_by_file(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return validation.findings_by_file(t.invoices, t.positions, _findings(t))
+    return validation.findings_by_file(t.invoices, t.positions, _stored_findings(t))
 
 
 def findings_review_sample(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:

@@ -358,18 +358,6 @@ def lines_for_media(positions: DataFrame, media_id) -> DataFrame:
     )
 
 
-def late_lines_by_month(positions: DataFrame, late_after_days: int = 30) -> DataFrame:
-    """Per publication month: lines exported on time and lines exported late, with revenue."""
-    rows = positions.where(F.col("publication_date").isNotNull())
-    late = F.col("exported_at") > F.col("publication_date") + F.expr(f"INTERVAL {int(late_after_days)} DAYS")
-    return rows.groupBy(month_of("publication_date").alias("month")).agg(
-        F.count_if(~late).cast("bigint").alias("on_time_lines"),
-        F.sum(F.when(~late, F.col("net_amount"))).cast(MONEY_SUM).alias("on_time_revenue"),
-        F.count_if(late).cast("bigint").alias("late_lines"),
-        F.sum(F.when(late, F.col("net_amount"))).cast(MONEY_SUM).alias("late_revenue"),
-    )
-
-
 def invoice_vat_check(invoices: DataFrame) -> DataFrame:
     """Invoices paid more than half a cent off the net total plus VAT, and whether extra costs explain it."""
 

@@ -335,30 +335,6 @@ def flags_per_row(findings: DataFrame) -> DataFrame:
     )
 
 
-def gate(invoices_raw: DataFrame, positions_raw: DataFrame, findings: DataFrame, mode: str) -> DataFrame:
-    """Every raw fact row with its verdict.
-
-    ``strict`` quarantines rows with an error finding (``accepted`` false,
-    ``reasons`` their sorted error rule ids); warnings never block and
-    rejection does not cascade from an invoice to its lines.  ``advisory``
-    accepts every row and lists all its rule ids in ``flags``.
-    """
-    if mode not in ("strict", "advisory"):
-        raise ValueError(f"unknown gate mode {mode!r}")
-    flags = flags_per_row(findings)
-    rows = raw_rows(invoices_raw, positions_raw)
-    joined = rows.join(flags, ["table_name", "source_file", "row_index"], "left")
-    if mode == "strict":
-        accepted = F.col("errors").isNull()
-        return joined.select(
-            "table_name", "source_file", "row_index", accepted.alias("accepted"),
-            F.col("errors").alias("reasons"),
-        )
-    return joined.select(
-        "table_name", "source_file", "row_index", F.lit(True).alias("accepted"), "flags"
-    )
-
-
 def findings_by_file(invoices_raw: DataFrame, positions_raw: DataFrame, findings: DataFrame) -> DataFrame:
     """Per export file: rows, rows with errors, rows with warnings, findings and error share."""
     flags = flags_per_row(findings)

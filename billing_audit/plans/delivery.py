@@ -2,7 +2,8 @@
 
 The steps form one Spark application over one delivery folder:
 
-1. the six validation rules run on the raw exports and are counted;
+1. the six validation rules run on the raw exports; their findings are stored,
+   counted and the first ten logged;
 2. the gate holds back rows: in strict mode every invoice or line row with
    an error finding, and in any mode every row of the three tables with a
    constraint violation (all copies of a repeated key);
@@ -38,6 +39,24 @@ log = logging.getLogger(__name__)
 _KEY = ["table_name", "source_file", "row_index"]
 
 
+def stored_findings(findings: DataFrame, path: str) -> DataFrame:
+    """Run the rules once, into a new folder, and return their findings from there."""
+    findings.write.parquet(path)
+    return findings.sparkSession.read.schema(findings.schema).parquet(path)
+
+
+def report_findings(findings: DataFrame) -> list[str]:
+    """Log how many findings there are, in all and per rule, and the first ten; returns the logged lines."""
+    counts = validation.validation_counts(findings.sparkSession, findings).orderBy("rule_order").collect()
+    per_rule = ", ".join(f"{r['rule_id']} {r['findings']}" for r in counts[1:])
+    first = findings.orderBy("rule_order", "source_file", "row_index", F.col("record_id").asc_nulls_first())
+    lines = [f"{counts[0]['findings']} validation findings: {per_rule}"]
+    lines += [r["message"] for r in first.select("message").limit(10).collect()]
+    for line in lines:
+        log.info(line)
+    return lines
+
+
 def write_gate(
     invoices_raw: DataFrame, positions_raw: DataFrame, findings: DataFrame, mode: str, out: str
 ) -> DataFrame:
@@ -48,13 +67,15 @@ def write_gate(
 
     Each raw table meets the per-row flags (one row per flagged record, far
     fewer than the rows) in one left join; rows without flags are accepted.
-    The flags are kept for the second table's write instead of running the
-    rules again, and a lost block is rebuilt from the lineage.
+    The findings are stored beside the rows and reported, so the rules run
+    once; the flags are kept for the second table's write.
     """
     if mode not in ("strict", "advisory"):
         raise ValueError(f"unknown gate mode {mode!r}")
     note = "reasons" if mode == "strict" else "flags"
     spark = invoices_raw.sparkSession
+    findings = stored_findings(findings, f"{out}/findings")
+    report_findings(findings)
     flags = validation.flags_per_row(findings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         schemas = {}
@@ -107,9 +128,10 @@ def run_delivery(
 ) -> DataFrame:
     """Run one delivery into ``target``; returns the published revenue view."""
     t = BillingTables(spark, folder)
-    findings = validation.validation_findings(t.invoices, t.positions, t.customers)
-    counts = {r["rule_id"]: r["findings"] for r in validation.validation_counts(spark, findings).collect()}
-    log.info("validation findings per rule: %s", counts)
+    findings = stored_findings(
+        validation.validation_findings(t.invoices, t.positions, t.customers), f"{target}/findings"
+    )
+    report_findings(findings)
 
     held = held_back_rows(t, findings, mode).persist()
     held.write.partitionBy("table_name").parquet(f"{target}/quarantine_keys")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billing_audit import jobs, storage
 from billing_audit.operators import ledger as issues
-from billing_audit.plans import load
+from billing_audit.plans import delivery, load
 from billing_audit.plans.ledger import IssueLedger
 from billing_audit.sources import BillingTables
 from billing_audit.storage import CommittedTable
@@ -176,3 +176,12 @@ def test_delivery_publishes_view_over_loaded_rows(spark, sf001):
     n = view.count()
     full = jobs.revenue_view(spark, sf001).count()
     assert 0 < n < full
+
+
+def test_validation_run_reports_total_and_first_findings(spark, sf001):
+    findings = jobs.validation_findings(spark, sf001)
+    lines = delivery.report_findings(findings)
+    top = jobs.validation_report_top(spark, sf001).orderBy("rank").collect()
+    assert lines[0].startswith(f"{findings.count()} validation findings: I1 ")
+    assert [line.split(":")[0] for line in lines[1:]] == [r["rule_id"] for r in top]
+    assert all(f"{r['source_file']}, row {r['row_index']})" in line for line, r in zip(lines[1:], top, strict=True))

@@ -25,6 +25,7 @@ from billing_audit.operators import (
     replay,
     reports,
     revenue,
+    settlement,
     validation,
     versions,
 )
@@ -352,6 +353,28 @@ def file_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return versions.file_completeness(t.positions, t.invoices)
 
 
+# --- settlement ----------------------------------------------------------------------
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return settlement.revenue_bridge(t.typed_positions, t.typed_invoices)
+
+
+def allocate_payments_to_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return settlement.allocated_payments(t.typed_positions, t.typed_invoices)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return settlement.revenue_restatements(t.typed_positions, t.typed_invoices)
+
+
+def ledger_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.snapshot_changes(_t(spark, folder).issue_log, read_table(spark, folder, "issue_log_later"))
+
+
 # --- jobs that write (under the session's shared checkpoint folder) -------------------
 
 

@@ -223,3 +223,30 @@ def issue_summary_by_day(ledger: DataFrame) -> DataFrame:
         F.count("resolved_date").alias("resolved"),
         F.countDistinct("record_id").alias("distinct_records"),
     )
+
+
+def snapshot_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Issues that two snapshots of the ledger do not hold alike: added, removed, closed or altered.
+
+    ``closed`` are issues that only gained a resolved date.  A reconciliation adds and closes; anything else was done by
+    hand.
+    """
+    fields = LEDGER_COLUMNS[1:]
+
+    def side(snapshot: DataFrame, name: str) -> DataFrame:
+        return snapshot.select("issue_id", F.lit(True).alias(f"in_{name}"), *[F.col(c).alias(f"{name}_{c}") for c in fields])
+
+    both = side(earlier, "old").join(side(later, "new"), "issue_id", "full")
+    differing = F.concat_ws(",", *[F.when(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")), c) for c in fields])
+    change = (
+        F.when(F.col("in_old").isNull(), "added")
+        .when(F.col("in_new").isNull(), "removed")
+        .when((differing == "resolved_date") & F.col("old_resolved_date").isNull(), "closed")
+        .when(differing != "", "altered")
+    )
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "issue_id",
+        "change",
+        F.when(F.col("change").isin("closed", "altered"), differing).alias("changed_columns"),
+        *[f"{name}_{c}" for c in fields for name in ("old", "new")],
+    )

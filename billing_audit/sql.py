@@ -675,3 +675,81 @@ d AS (
   FROM r GROUP BY ALL)
 SELECT DISTINCT table_name, source_file, row_index, position_id, records, differs_in
 FROM r JOIN d USING (table_name, source_file, position_id) WHERE differs_in <> ''"""
+
+
+_LATEST = f"""
+, lp AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY position_id
+                   ORDER BY exported_at DESC, source_file DESC, row_index DESC) AS rn FROM tp) WHERE rn = 1
+), li AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id
+                   ORDER BY exported_at DESC, source_file DESC, row_index DESC) AS rn
+                 FROM ti WHERE invoice_id IS NOT NULL) WHERE rn = 1
+)"""
+
+REVENUE_BRIDGE = TYPED_TABLES + _LATEST + f"""
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, row_index) AS copy FROM tp
+), o AS (
+  SELECT n.net_amount, CASE
+    WHEN n.copy > 1 THEN 1
+    WHEN (n.source_file, n.row_index) <> (lp.source_file, lp.row_index) THEN 2
+    WHEN n.net_amount IS NULL THEN 3
+    WHEN n.invoice_id IS NULL THEN 4
+    WHEN li.invoice_id IS NULL THEN 5
+    WHEN li.payment_date IS NULL OR li.paid_gross IS NULL THEN 6
+    WHEN n.media_id = {P} THEN 7
+    ELSE 8 END AS step
+  FROM numbered n JOIN lp USING (position_id) LEFT JOIN li ON li.invoice_id = n.invoice_id
+), steps AS (
+  SELECT * FROM (VALUES (1, 'repeated'), (2, 'superseded'), (3, 'no_amount'), (4, 'no_invoice_number'),
+    (5, 'unknown_invoice'), (6, 'missing_payment'), (7, 'placeholder'), (8, 'attributed')) v(step, outcome))
+SELECT step, outcome, COUNT(o.step)::BIGINT AS lines, CAST(COALESCE(SUM(net_amount), 0) AS DECIMAL(29,4)) AS net_amount
+FROM steps LEFT JOIN o USING (step) GROUP BY ALL"""
+
+# Every month's state is worked out on its own, from all rows exported by its end.
+REVENUE_RESTATEMENTS = TYPED_TABLES + """
+, months AS (
+  SELECT CAST(UNNEST(generate_series(date_trunc('month', MIN(e)), date_trunc('month', MAX(e)), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM (SELECT exported_at AS e FROM tp UNION ALL SELECT exported_at FROM ti)
+), ps AS (
+  SELECT m, position_id, arg_max((invoice_id, net_amount), (exported_at, source_file, row_index)) AS v
+  FROM tp JOIN months ON exported_at < m + INTERVAL 1 MONTH GROUP BY ALL
+), ins AS (
+  SELECT m, invoice_id, arg_max({'d': invoice_date}, (exported_at, source_file, row_index)).d AS invoice_date
+  FROM ti JOIN months ON exported_at < m + INTERVAL 1 MONTH WHERE invoice_id IS NOT NULL GROUP BY ALL
+), state AS (
+  SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month, ps.m, COUNT(*) AS lines,
+         COALESCE(SUM(v[2]), 0) AS revenue
+  FROM ps JOIN ins ON ps.m = ins.m AND v[1] = ins.invoice_id WHERE invoice_date IS NOT NULL GROUP BY ALL
+), grid AS (
+  SELECT i.invoice_month, months.m, COALESCE(lines, 0) AS lines, COALESCE(revenue, 0) AS revenue
+  FROM (SELECT DISTINCT invoice_month FROM state) i CROSS JOIN months
+  LEFT JOIN state s ON s.invoice_month = i.invoice_month AND s.m = months.m
+), moved AS (
+  SELECT *, lag(lines, 1, 0) OVER w AS lines_before, lag(revenue, 1, 0) OVER w AS revenue_before
+  FROM grid WINDOW w AS (PARTITION BY invoice_month ORDER BY m))
+SELECT invoice_month, m AS known_month, lines::BIGINT AS lines, CAST(revenue AS DECIMAL(29,4)) AS revenue,
+       CAST(revenue - revenue_before AS DECIMAL(30,4)) AS change
+FROM moved WHERE lines <> lines_before OR revenue <> revenue_before"""
+
+LEDGER_SNAPSHOT_DIFF = """
+WITH d AS (
+  SELECT COALESCE(o.issue_id, n.issue_id) AS issue_id, o.issue_id AS oid, n.issue_id AS nid,
+         o.table_name AS old_table_name, n.table_name AS new_table_name, o.record_id AS old_record_id,
+         n.record_id AS new_record_id, o.issue_type AS old_issue_type, n.issue_type AS new_issue_type,
+         o.issue_date AS old_issue_date, n.issue_date AS new_issue_date, o.resolved_date AS old_resolved_date,
+         n.resolved_date AS new_resolved_date, o.notes AS old_notes, n.notes AS new_notes,
+         CONCAT_WS(',',
+           CASE WHEN o.table_name IS DISTINCT FROM n.table_name THEN 'table_name' END,
+           CASE WHEN o.record_id IS DISTINCT FROM n.record_id THEN 'record_id' END,
+           CASE WHEN o.issue_type IS DISTINCT FROM n.issue_type THEN 'issue_type' END,
+           CASE WHEN o.issue_date IS DISTINCT FROM n.issue_date THEN 'issue_date' END,
+           CASE WHEN o.resolved_date IS DISTINCT FROM n.resolved_date THEN 'resolved_date' END,
+           CASE WHEN o.notes IS DISTINCT FROM n.notes THEN 'notes' END) AS diff
+  FROM issue_log o FULL JOIN issue_log_later n ON o.issue_id = n.issue_id)
+SELECT * EXCLUDE (oid, nid, diff),
+       CASE WHEN oid IS NULL THEN 'added' WHEN nid IS NULL THEN 'removed'
+            WHEN diff = 'resolved_date' AND old_resolved_date IS NULL THEN 'closed' ELSE 'altered' END AS change,
+       CASE WHEN oid IS NOT NULL AND nid IS NOT NULL THEN diff END AS changed_columns
+FROM d WHERE oid IS NULL OR nid IS NULL OR diff <> ''"""

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("positions", "invoices", "customers", "issue_log", "manual_positions")
+TABLES = ("positions", "invoices", "customers", "issue_log", "issue_log_later", "manual_positions")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -47,6 +47,9 @@ CASES = {
     "invoice_total_mismatch": expected.INVOICE_TOTAL_MISMATCH,
     "invoice_vat_check": expected.INVOICE_VAT_CHECK,
     "duplicate_position_ids": expected.DUPLICATE_POSITION_IDS,
+    "revenue_bridge": expected.REVENUE_BRIDGE,
+    "revenue_restatements": expected.REVENUE_RESTATEMENTS,
+    "ledger_snapshot_diff": expected.LEDGER_SNAPSHOT_DIFF,
     "orphan_position_revenue": expected.ORPHAN_POSITION_REVENUE,
     "lines_for_media": expected.LINES_FOR_MEDIA,
     "latest_positions": expected.LATEST_POSITIONS,

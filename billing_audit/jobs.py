@@ -11,6 +11,7 @@ session (see ``billing_audit.storage``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from billing_audit.operators import (
     validation,
     versions,
 )
-from billing_audit.plans import delivery, load
+from billing_audit.plans import delivery, load, refresh
 from billing_audit.plans.ledger import IssueLedger
 from billing_audit.storage import CommittedTable
 from billing_audit.operators.typing import CUSTOMER_FIELDS, INVOICE_FIELDS, POSITION_FIELDS
@@ -97,9 +98,7 @@ def audit_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_view(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled revenue view, published as the temporary view ``revenue_view``."""
     t = _t(spark, folder)
-    return revenue.publish_revenue_view(
-        spark, t.typed_positions, t.typed_invoices, t.typed_customers
-    )
+    return revenue.publish_revenue_view(t.typed_positions, t.typed_invoices, t.typed_customers)
 
 
 def _view(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,6 +459,18 @@ def run_billing_delivery(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return view
 
 
+def refresh_billing_tables(
+    spark: SparkSession, folder: str, name: str | None = None, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Bring lasting tables, ledger and view up to date from the exports in ``folder``; returns the view.
+
+    ``name`` begins the names of the catalog tables; without it, each folder of exports has tables of its own.
+    """
+    source = folder.rstrip("/")
+    name = name or f"billing_{hashlib.sha256(source.encode()).hexdigest()[:10]}"
+    return refresh.refresh(spark, _t(spark, folder), f"{source}/issue_log.parquet", name, as_of)
+
+
 # --- learned estimates -----------------------------------------------------------------
 
 

@@ -30,12 +30,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billing_audit.functions.times import days_between
 from billing_audit.operators.audit import is_placeholder, lacks_payment
 from billing_audit.operators.joins import join_spreading_nulls
 from billing_audit.operators.versions import latest_by_key
 
-_MICROS_PER_DAY = 86400.0 * 1e6
-
 # Publishers with fewer training rows than this lean on the overall mean.
 _SHRINK_ROWS = 5
 
@@ -44,6 +43,8 @@ _CHECK_SHARE = 0.2
 # A learned model is used only if its mean gain over the median on the checked invoices is
 # this many standard errors above zero, so a model that learned nothing never wins by luck.
 _REQUIRED_Z = 2.0
+# Steps in which the delays of paid invoices are kept for invoices that have been open for a while.
+_DELAY_STEPS = 200
 
 
 def _clearly_positive(mean: float | None, sd: float | None, n: int) -> bool:
@@ -53,12 +54,6 @@ def _clearly_positive(mean: float | None, sd: float | None, n: int) -> bool:
     return mean > _REQUIRED_Z * (sd or 0.0) / n**0.5
 
 
-def _days(later: str, earlier: str) -> Column:
-    return (
-        F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))
-    ) / F.lit(_MICROS_PER_DAY)
-
-
 def publisher_regions(customers: DataFrame) -> DataFrame:
     """One row per customer number with its region, upper-cased and trimmed.
 
@@ -124,11 +119,12 @@ _BASE_FEATURES = [
 ]
 
 
-def _with_publisher_stats(rows: DataFrame, train: DataFrame, label: str, name: str) -> DataFrame:
+def _with_publisher_stats(rows: DataFrame, train: DataFrame, label: str, name: str, own: bool = False) -> DataFrame:
     """Add each row's publisher mean of ``label`` over ``train`` and its training row count.
 
     The mean is shrunk toward the overall training mean by ``_SHRINK_ROWS``
-    pseudo-rows; publishers unseen in training get the overall mean.
+    pseudo-rows; publishers unseen in training get the overall mean.  With
+    ``own``, the rows are the training rows, and each leaves itself out.
     """
     overall = train.agg(F.avg(label)).scalar()
     per = (
@@ -136,7 +132,9 @@ def _with_publisher_stats(rows: DataFrame, train: DataFrame, label: str, name: s
         .groupBy("customer_id")
         .agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
     )
-    shrunk = (F.col("_s") + overall * _SHRINK_ROWS) / (F.col("_n") + _SHRINK_ROWS)
+    others = F.col("_n") - F.lit(int(own))
+    total = F.col("_s") - F.col(label) if own else F.col("_s")
+    shrunk = (total + overall * _SHRINK_ROWS) / (others + _SHRINK_ROWS)
     return (
         join_spreading_nulls(
             rows, per.withColumnRenamed("customer_id", "_stat_customer_id"), "customer_id", "_stat_customer_id",
@@ -144,11 +142,17 @@ def _with_publisher_stats(rows: DataFrame, train: DataFrame, label: str, name: s
         )
         .drop("_stat_customer_id")
         .withColumn(name, F.coalesce(shrunk, overall))
-        .withColumn(f"{name}_n", F.coalesce(F.col("_n").cast("double"), F.lit(0.0)))
+        .withColumn(f"{name}_n", F.coalesce(others.cast("double"), F.lit(0.0)))
         .drop("_s", "_n")
     )
 
 
+def _split(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Rows for fitting and for the check, told apart by a hash of the invoice, so each stays where it is."""
+    for_check = F.pmod(F.xxhash64(F.lit(seed), "invoice_id"), F.lit(1000)) < 1000 * _CHECK_SHARE
+    return rows.where(~for_check), rows.where(for_check)
+
+
 def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit on ``train`` kept for the fit's passes (memory, spilling to disk).
 
@@ -174,7 +178,11 @@ def payment_delay_forecast(
     held_out: DataFrame | None = None,
     seed: int = 7,
 ) -> DataFrame:
-    """For each unpaid invoice: predicted days until payment and the expected payment date.
+    """For each invoice without a payment date: predicted days until payment and the expected payment date.
+
+    An invoice that has been open for some days by the last export can only be paid later than that: where the forecast
+    for a new invoice has passed, it gets the median of the longer delays, and where it has been open longer than any
+    paid invoice was, no payment is expected (null, basis ``not expected``).
 
     Learned from paid invoices (payment date and amount present).  A share
     of them, drawn at random with ``seed``, is kept back to check the
@@ -187,11 +195,21 @@ def payment_delay_forecast(
     measured on them.
     """
     feats = invoice_features(invoices, positions, customers)
-    paid = feats.where(~F.col("unpaid")).withColumn("label", _days("payment_date", "invoice_date"))
+    paid = feats.where(~F.col("unpaid")).withColumn("label", days_between("invoice_date", "payment_date"))
     train = paid if held_out is None else paid.join(held_out, "invoice_id", "left_anti")
-    targets = feats.where(F.col("unpaid")).withColumn("label", F.lit(None).cast("double"))
+    last_export = invoices.agg(F.max("exported_at").alias("last_export"))
+    targets = (
+        feats.where(F.col("payment_date").isNull())
+        .withColumn("label", F.lit(None).cast("double"))
+        .crossJoin(last_export)  # one row
+        .withColumn("open_days", F.greatest(days_between("invoice_date", "last_export"), F.lit(0.0)))
+        .drop("last_export")
+    )
     if held_out is not None:
-        targets = targets.unionByName(paid.join(held_out, "invoice_id", "left_semi"))
+        # Forecast as on the day of the invoice.
+        targets = targets.unionByName(
+            paid.join(held_out, "invoice_id", "left_semi").withColumn("open_days", F.lit(0.0))
+        )
     name = "f_publisher_delay"
     assembler = VectorAssembler(inputCols=_BASE_FEATURES + [name, f"{name}_n"], outputCol="features")
     learner = GBTRegressor(
@@ -207,13 +225,15 @@ def payment_delay_forecast(
     days = F.greatest(F.col("prediction"), F.lit(0.0))
     kept = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit_rows, check_rows = kept.randomSplit([1.0 - _CHECK_SHARE, _CHECK_SHARE], seed=seed)
+        fit_rows, check_rows = _split(kept, seed)
 
-        def with_stats(rows: DataFrame) -> DataFrame:
-            return _with_publisher_stats(rows, fit_rows, "label", name)
+        def with_stats(rows: DataFrame, own: bool = False) -> DataFrame:
+            return _with_publisher_stats(rows, fit_rows, "label", name, own)
 
-        model = _fit(Pipeline(stages=[_region_indexer(), assembler, learner]), with_stats(fit_rows))
-        median = fit_rows.agg(F.percentile_approx("label", 0.5, 10000)).scalar()
+        model = _fit(Pipeline(stages=[_region_indexer(), assembler, learner]), with_stats(fit_rows, own=True))
+        shares = [i / _DELAY_STEPS for i in range(_DELAY_STEPS + 1)]
+        delays = fit_rows.agg(F.percentile_approx("label", shares, 10000)).first()[0] or []
+        median = delays[len(delays) // 2] if delays else None
         # Per checked invoice: how many days closer the model comes than the median.
         gain = F.abs(F.lit(median) - F.col("label")) - F.abs(days - F.col("label"))
         check = (
@@ -227,13 +247,18 @@ def payment_delay_forecast(
         scored, basis = model.transform(with_stats(targets)), "model"
     else:
         scored, basis = targets.withColumn("prediction", F.lit(median).cast("double")), "median"
-    return scored.select(
+    seen = F.array(*[F.lit(float(d)) for d in delays]).cast("array<double>")
+    longer = F.filter(seen, lambda d: d > F.col("open_days"))
+    in_time = (days > F.col("open_days")) | (F.col("open_days") == 0)
+    expected = F.when(in_time, days).otherwise(F.get(longer, F.floor(F.size(longer) / 2).cast("int")))
+    return scored.withColumn("_days", F.when(F.size(longer) > 0, expected)).select(
         "invoice_id",
         "customer_id",
         "invoice_date",
-        days.alias("predicted_delay_days"),
-        F.date_add(F.col("invoice_date").cast("date"), F.round(days).cast("int")).alias("expected_payment_date"),
-        F.lit(basis).alias("basis"),
+        "open_days",
+        F.col("_days").alias("predicted_delay_days"),
+        F.date_add(F.col("invoice_date").cast("date"), F.round("_days").cast("int")).alias("expected_payment_date"),
+        F.when(F.col("_days").isNull(), "not expected").when(in_time, basis).otherwise("median").alias("basis"),
         F.col("label").alias("actual_delay_days"),
     )
 
@@ -271,12 +296,12 @@ def unpaid_invoice_risk(
     prob = F.col("_probability")
     kept = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit_rows, check_rows = kept.randomSplit([1.0 - _CHECK_SHARE, _CHECK_SHARE], seed=seed)
+        fit_rows, check_rows = _split(kept, seed)
 
-        def with_stats(rows: DataFrame) -> DataFrame:
-            return _with_publisher_stats(rows, fit_rows, "label", name)
+        def with_stats(rows: DataFrame, own: bool = False) -> DataFrame:
+            return _with_publisher_stats(rows, fit_rows, "label", name, own)
 
-        model = _fit(Pipeline(stages=[_region_indexer(), assembler, learner]), with_stats(fit_rows))
+        model = _fit(Pipeline(stages=[_region_indexer(), assembler, learner]), with_stats(fit_rows, own=True))
         rate = fit_rows.agg(F.avg("label")).scalar()
         # Per checked invoice: how much lower the model's log loss is than the rate's.
         gain = _log_loss(F.lit(rate)) - _log_loss(prob)

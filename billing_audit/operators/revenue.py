@@ -90,35 +90,33 @@ def revenue_view(positions: DataFrame, invoices: DataFrame, customers: DataFrame
 
 
 def publish_revenue_view(
-    spark: SparkSession,
-    positions: DataFrame,
-    invoices: DataFrame,
-    customers: DataFrame,
-    name: str = "revenue_view",
+    positions: DataFrame, invoices: DataFrame, customers: DataFrame, name: str = "revenue_view"
 ) -> DataFrame:
-    """Publish the view under ``name`` over typed tables registered beside it.
+    """Publish the view under ``name`` for this session; it is planned afresh with every query against it."""
+    view = revenue_view(positions, invoices, customers)
+    view.createOrReplaceTempView(name)
+    return view.sparkSession.table(name)
 
-    The typed tables become temporary views ``<name>_positions``,
-    ``<name>_invoices`` and ``<name>_customers``; the view itself is SQL over
-    them, unmaterialised, so every query against it is planned afresh.
+
+def create_revenue_view(spark: SparkSession, name: str) -> DataFrame:
+    """The same view as ``<name>_revenue_view`` in the catalog, over the catalog tables called ``name``.
+
+    A view that outlives its session has to be SQL text.
     """
-    positions.createOrReplaceTempView(f"{name}_positions")
-    invoices.createOrReplaceTempView(f"{name}_invoices")
-    customers.createOrReplaceTempView(f"{name}_customers")
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {name} AS
-        SELECT p.position_id, p.invoice_id, p.customer_id, p.net_amount, p.media_id,
-               p.publication_date, i.invoice_date, i.payment_date,
-               CASE WHEN i.payment_date IS NULL THEN 'Pending' ELSE 'Paid' END AS payment_status,
-               CASE WHEN p.media_id = :placeholder THEN 'Placeholder' ELSE 'Actual' END AS media_type,
+        CREATE OR REPLACE VIEW {name}_revenue_view AS
+        SELECT p.position_id, p.invoice_id, p.customer_id, p.net_amount, p.media_id, p.publication_date,
+               i.invoice_date, i.payment_date,
+               IF(i.payment_date IS NULL, 'Pending', 'Paid') AS payment_status,
+               IF(p.media_id <=> {int(PLACEHOLDER_MEDIA_ID)}, 'Placeholder', 'Actual') AS media_type,
                c.customer_name, c.region AS customer_region
         FROM {name}_positions p
         JOIN {name}_invoices i ON p.invoice_id = i.invoice_id
         LEFT JOIN {name}_customers c ON p.customer_id = c.customer_id
-        """.replace(":placeholder", str(int(PLACEHOLDER_MEDIA_ID)))
+        """
     )
-    return spark.table(name)
+    return spark.table(f"{name}_revenue_view")
 
 
 def revenue_breakdown(view: DataFrame) -> DataFrame:

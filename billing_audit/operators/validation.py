@@ -21,9 +21,9 @@ read as a decimal number without cutting decimals, so ``'13496.0'`` matches
 publisher 13496 and ``'13496.5'`` or ``'k.A.'`` match nothing.  Invoices that
 fail a rule still count as valid parents.
 
-Key sets are DataFrames, never collected.  Membership is a left anti join:
-the publisher key set is bounded by the publisher table and broadcasts; the
-invoice key set is distinct-aggregated before a sort-merge anti join.
+Key sets are DataFrames, never collected.  All findings come from one pass per
+table: its rows look up both key sets (the publishers' is small enough to
+broadcast) and then unfold into one finding per failed rule.
 """
 
 from __future__ import annotations
@@ -179,88 +179,77 @@ def _loc(record: Column) -> Column:
     )
 
 
+def _with_known(rows: DataFrame, ref: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``<ref>_unknown``: the reference is not missing, yet no whole number in ``keys``."""
+    marked = keys.select(F.col(key).alias("_key"), F.lit(True).alias("_known"))
+    looked_up = join_spreading_nulls(
+        rows.withColumn("_ref_key", as_whole(ref)), marked, "_ref_key", "_key", "left", ("source_file", "row_index")
+    )
+    return looked_up.withColumn(f"{ref}_unknown", ~is_missing(ref) & F.col("_known").isNull()).drop(
+        "_ref_key", "_key", "_known"
+    )
+
+
+def _unfolded(rows: DataFrame, rules: dict[str, tuple[Column, Column, Column, Column]]) -> DataFrame:
+    """One finding per row and failed rule; ``rules`` give condition, record id, bad value and message."""
+    found = [F.when(fails, F.struct(*_finding(rule, *parts))) for rule, (fails, *parts) in rules.items()]
+    return rows.select(F.inline(F.array(*found))).where(F.col("rule_id").isNotNull())
+
+
 def validation_findings(
     invoices_raw: DataFrame, positions_raw: DataFrame, customers_raw: DataFrame
 ) -> DataFrame:
-    """All findings of the six rules in one table (union, duplicates kept)."""
-    cust_keys = valid_customer_keys(customers_raw)
-    inv_keys = valid_invoice_keys(invoices_raw)
-
-    i1 = invoice_missing_keys(invoices_raw)
-    i1 = i1.select(
-        *_finding(
-            "I1",
-            F.col("invoice_id"),
-            F.lit(None),
-            F.format_string(
-                "I1: invoice %s lacks %s",
-                _loc(F.col("invoice_id")),
-                F.when(F.col("missing") == "both", "invoice and customer number")
-                .when(F.col("missing") == "invoice_no", "its invoice number")
-                .otherwise("its customer number"),
-            ),
-        )
+    """All findings of the six rules in one table (duplicates kept)."""
+    customer_keys = valid_customer_keys(customers_raw)
+    return invoice_findings(invoices_raw, customer_keys).unionByName(
+        position_findings(positions_raw, valid_invoice_keys(invoices_raw), customer_keys)
     )
-    i2 = invoice_unknown_customer(invoices_raw, cust_keys).select(
-        *_finding(
-            "I2",
-            F.col("invoice_id"),
-            F.col("bad_value"),
-            F.format_string(
-                "I2: invoice %s names unknown customer '%s'",
-                _loc(F.col("invoice_id")),
-                F.col("bad_value"),
-            ),
-        )
+
+
+def invoice_findings(invoices_raw: DataFrame, customer_keys: DataFrame) -> DataFrame:
+    """Findings of the invoice rules I1 and I2, in one pass over the invoices."""
+    rows = invoices_raw.select("source_file", "row_index", "invoice_no", "customer_ref")
+    rows = _with_known(rows, "customer_ref", customer_keys, "customer_id").withColumn("_id", as_whole("invoice_no"))
+    no_id, no_cust, record = is_missing("invoice_no"), is_missing("customer_ref"), F.col("_id")
+    lacks = (
+        F.when(no_id & no_cust, "invoice and customer number")
+        .when(no_id, "its invoice number")
+        .otherwise("its customer number")
     )
-    return i1.unionByName(i2).unionByName(position_findings(positions_raw, inv_keys, cust_keys))
+    customer = F.col("customer_ref")
+    return _unfolded(rows, {
+        "I1": (no_id | no_cust, record, F.lit(None), F.format_string("I1: invoice %s lacks %s", _loc(record), lacks)),
+        "I2": (
+            F.col("customer_ref_unknown"), record, customer,
+            F.format_string("I2: invoice %s names unknown customer '%s'", _loc(record), customer),
+        ),
+    })
 
 
 def position_findings(
     positions_raw: DataFrame, invoice_keys: DataFrame, customer_keys: DataFrame
 ) -> DataFrame:
-    """Findings of the line rules P1 to P4, against the given key sets."""
-    p1 = position_missing_invoice(positions_raw).select(
-        *_finding(
-            "P1",
-            F.col("position_id"),
-            F.lit(None),
-            F.format_string("P1: line %s lacks its invoice number", _loc(F.col("position_id"))),
-        )
-    )
-    p2 = position_unknown_invoice(positions_raw, invoice_keys).select(
-        *_finding(
-            "P2",
-            F.col("position_id"),
-            F.col("bad_value"),
-            F.format_string(
-                "P2: line %s names unknown invoice '%s'", _loc(F.col("position_id")), F.col("bad_value")
-            ),
-        )
-    )
-    p3 = position_unknown_customer(positions_raw, customer_keys).select(
-        *_finding(
-            "P3",
-            F.col("position_id"),
-            F.col("bad_value"),
-            F.format_string(
-                "P3: line %s names unknown customer '%s'", _loc(F.col("position_id")), F.col("bad_value")
-            ),
-        )
-    )
-    p4 = position_placeholder_media(positions_raw).select(
-        *_finding(
-            "P4",
-            F.col("position_id"),
-            F.col("bad_value"),
-            F.format_string(
-                "P4: line %s is billed against placeholder media '%s'",
-                _loc(F.col("position_id")),
-                F.col("bad_value"),
-            ),
-        )
-    )
-    return p1.unionByName(p2).unionByName(p3).unionByName(p4)
+    """Findings of the line rules P1 to P4 against the given key sets, in one pass over the lines."""
+    rows = positions_raw.select("source_file", "row_index", "position_id", "invoice_ref", "customer_ref", "media_ref")
+    rows = _with_known(rows, "customer_ref", customer_keys, "customer_id")
+    rows = _with_known(rows, "invoice_ref", invoice_keys, "invoice_id")
+    record = F.col("position_id")
+
+    def names(rule: str, what: str, value: str) -> tuple[Column, Column, Column]:
+        return record, F.col(value), F.format_string(f"{rule}: line %s {what} '%s'", _loc(record), F.col(value))
+
+    return _unfolded(rows, {
+        "P1": (
+            is_missing("invoice_ref"), record, F.lit(None),
+            F.format_string("P1: line %s lacks its invoice number", _loc(record)),
+        ),
+        "P2": (F.col("invoice_ref_unknown"), *names("P2", "names unknown invoice", "invoice_ref")),
+        "P3": (F.col("customer_ref_unknown"), *names("P3", "names unknown customer", "customer_ref")),
+        "P4": (
+            as_number("media_ref") == F.lit(PLACEHOLDER_MEDIA_ID),
+            *names("P4", "is billed against placeholder media", "media_ref"),
+        ),
+    })
 
 
 def validation_report_top(findings: DataFrame, top: int = 10) -> DataFrame:
@@ -337,25 +326,23 @@ def flags_per_row(findings: DataFrame) -> DataFrame:
 
 def findings_by_file(invoices_raw: DataFrame, positions_raw: DataFrame, findings: DataFrame) -> DataFrame:
     """Per export file: rows, rows with errors, rows with warnings, findings and error share."""
-    flags = flags_per_row(findings)
-    rows = raw_rows(invoices_raw, positions_raw)
-    joined = rows.join(flags, ["table_name", "source_file", "row_index"], "left")
-    per_file = joined.groupBy("table_name", "source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(F.col("has_error"), F.lit(False))).alias("error_rows"),
-        F.count_if(F.coalesce(F.col("has_warning"), F.lit(False))).alias("warning_rows"),
-    )
-    finding_counts = findings.groupBy("table_name", "source_file").agg(
-        F.count(F.lit(1)).alias("findings")
-    )
-    return per_file.join(finding_counts, ["table_name", "source_file"], "left").select(
-        "table_name",
-        "source_file",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("error_rows").cast("bigint").alias("error_rows"),
-        F.col("warning_rows").cast("bigint").alias("warning_rows"),
-        F.coalesce(F.col("findings"), F.lit(0)).cast("bigint").alias("findings"),
-        (F.col("error_rows") / F.col("rows")).cast("double").alias("error_share"),
+    record = ["table_name", "source_file", "row_index"]
+    # Copies of a record share its flags, whose number of findings covers all copies.
+    records = raw_rows(invoices_raw, positions_raw).groupBy(*record).agg(F.count(F.lit(1)).alias("copies"))
+    joined = records.join(flags_per_row(findings), record, "left")
+
+    def rows_with(flag: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("copies"))), F.lit(0)).cast("bigint")
+
+    return (
+        joined.groupBy("table_name", "source_file")
+        .agg(
+            F.sum("copies").alias("rows"),
+            rows_with("has_error").alias("error_rows"),
+            rows_with("has_warning").alias("warning_rows"),
+            F.coalesce(F.sum("findings"), F.lit(0)).cast("bigint").alias("findings"),
+        )
+        .withColumn("error_share", (F.col("error_rows") / F.col("rows")).cast("double"))
     )
 
 

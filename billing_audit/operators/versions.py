@@ -12,6 +12,8 @@ collapse before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ from billing_audit.operators.audit import lacks_payment
 VERSION_ORDER = ("exported_at", "source_file", "row_index")
 
 
-def latest_by_key(rows: DataFrame, key: str) -> DataFrame:
+def latest_by_key(rows: DataFrame, key: str, version_order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """One row per non-null ``key``: the row with the greatest version order."""
     others = [c for c in rows.columns if c != key]
-    order = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    order = F.struct(*[F.col(c) for c in version_order])
     latest = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)

@@ -155,5 +155,5 @@ def run_delivery(
     report = ledger.append_run(issues.detect_issues(loaded["positions"], loaded["invoices"]), as_of)
     log.info("ledger run appended issues: %s", report.counts)
     return publish_revenue_view(
-        spark, loaded["positions"], loaded["invoices"], loaded["customers"], name="delivered_revenue_view"
+        loaded["positions"], loaded["invoices"], loaded["customers"], name="delivered_revenue_view"
     )

@@ -94,15 +94,15 @@ def test_payment_delay_forecast_beats_the_mean_on_held_out_invoices(spark):
     baseline = [abs(mean - r["actual_delay_days"]) for r in scored]
     assert sum(errors) / len(errors) < 0.25 * sum(baseline) / len(baseline)
 
-    # Every dated unpaid invoice is forecast once, never as already overdue by a negative delay.
-    unpaid = out.where(F.col("actual_delay_days").isNull())
-    expected = {i for i in range(240) if i % 4 + 1 not in DELAYS} | {902}
-    assert sorted(r[0] for r in unpaid.select("invoice_id").collect()) == sorted(expected)
-    assert out.where(F.col("predicted_delay_days") < 0).count() == 0
-    first = out.where(F.col("invoice_id") == 3).first()
-    assert first["expected_payment_date"] == (
-        first["invoice_date"] + dt.timedelta(days=round(first["predicted_delay_days"]))
-    ).date()
+    # Every dated unpaid invoice is forecast once, never to be paid before the last export.
+    unpaid = {r["invoice_id"]: r for r in out.where(F.col("actual_delay_days").isNull()).collect()}
+    assert set(unpaid) == {i for i in range(240) if i % 4 + 1 not in DELAYS} | {902}
+    late = {i for i, r in unpaid.items() if (EXPORT - r["invoice_date"]).days >= max(DELAYS.values())}
+    assert late and late != set(unpaid)
+    for i, r in unpaid.items():
+        assert (r["basis"] == "not expected") == (i in late) == (r["predicted_delay_days"] is None)
+        if i not in late:
+            assert r["expected_payment_date"] > EXPORT.date()
     out.unpersist()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import duckdb
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from billing_audit import jobs, storage
 from billing_audit.operators import ledger as issues
-from billing_audit.plans import delivery, load
+from billing_audit.operators.revenue import revenue_view
+from billing_audit.plans import delivery, load, refresh
 from billing_audit.plans.ledger import IssueLedger
 from billing_audit.sources import BillingTables
 from billing_audit.storage import CommittedTable
@@ -185,3 +187,30 @@ def test_validation_run_reports_total_and_first_findings(spark, sf001):
     assert lines[0].startswith(f"{findings.count()} validation findings: I1 ")
     assert [line.split(":")[0] for line in lines[1:]] == [r["rule_id"] for r in top]
     assert all(f"{r['source_file']}, row {r['row_index']})" in line for line, r in zip(lines[1:], top, strict=True))
+
+
+def test_refresh_merges_parts_in_any_order_and_repeats_change_nothing(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    whole = BillingTables(spark, folder)
+    ledger = f"{folder}/issue_log.parquet"
+
+    def part(odd: bool) -> BillingTables:
+        half = BillingTables(spark, folder)
+        mine = (F.col("row_index") % 2 == 1) == F.lit(odd)
+        half.positions, half.invoices = whole.positions.where(mine), whole.invoices.where(mine)
+        return half
+
+    def rows(table: str):
+        return Counter(tuple(r) for r in spark.newSession().table(table).collect())
+
+    refresh.refresh(spark, whole, ledger, "refresh_once", AS_OF)
+    first = {t: rows(f"refresh_once_{t}") for t in ("positions", "invoices", "customers", "issues", "revenue_view")}
+    refresh.refresh(spark, whole, ledger, "refresh_once", AS_OF)
+    for table, before in first.items():
+        assert before and rows(f"refresh_once_{table}") == before
+    for odd in (True, False):
+        refresh.refresh(spark, part(odd), ledger, "refresh_parts", AS_OF)
+    for table in ("positions", "invoices", "customers", "revenue_view"):
+        assert rows(f"refresh_parts_{table}") == first[table]
+    stored = [spark.table(f"refresh_once_{t}") for t in ("positions", "invoices", "customers")]
+    assert Counter(tuple(r) for r in revenue_view(*stored).collect()) == first["revenue_view"]

@@ -5,8 +5,9 @@ array of sorted n-gram hashes with a column per language, so a look-up serves ev
 language with the lowest cross-entropy per letter, over its whole length.
 
 Confidence is calibrated on sampled documents that the models did not learn from: how sharply the difference between
-languages separates right from wrong, and which cross-entropy a language's own texts stay below.  Texts beyond that
-limit, and texts without letters, are rejected.
+languages separates right from wrong, and how far a language's own texts of similar length scatter above their median
+cross-entropy.  Texts far beyond that, and texts without letters, are rejected.  The scatter is a quantile, so a few
+documents with a wrong label or odd text do not widen it.
 
 The models learn from at most about ``sample`` documents per language and their ``vocabulary`` most frequent words.
 
@@ -33,6 +34,10 @@ UNKNOWN = "und"
 _DISCOUNT = 0.75
 _CHARACTERS = 2000  # that an unseen letter is one of
 _BASE = 0x9E3779B97F4A7C15
+_SCATTER = 0.9  # share of a language's documents that tell how far its texts scatter
+_MARGIN = 8  # times that distance from the median is still accepted
+_CLASS = 50  # calibration documents in a class of similar length, at least
+_CLASSES = 8
 
 
 def _letters(words: pa.Array) -> pa.Array:
@@ -74,8 +79,8 @@ class LanguageModel:
     grams: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     sharpness: float = 1.0
-    usual: np.ndarray | None = None
-    limits: np.ndarray | None = None
+    longest: np.ndarray | None = None  # letters, by language and class of text length
+    usual: np.ndarray | None = None  # median letters, median cross-entropy and accepted distance from it, likewise
 
     @classmethod
     def learned(cls, table: pa.Table) -> LanguageModel:
@@ -166,7 +171,8 @@ class LanguageModel:
 
     def calibrate(self, table: pa.Table) -> None:
         """Set sharpness and limits by documents with a known language: ``lang``, ``text``-derived ``entropies``, ``letters``."""
-        self.limits, self.usual = np.full((len(self.languages), 2), np.inf), np.zeros(len(self.languages))
+        self.longest = np.full((len(self.languages), _CLASSES), np.inf)
+        self.usual = np.full((len(self.languages), _CLASSES, 3), np.inf)
         at = {lang: i for i, lang in enumerate(self.languages)}
         rows = [(at[r["lang"]], r["entropies"], r["letters"]) for r in table.to_pylist() if r["lang"] in at and r["letters"]]
         if not rows:
@@ -177,17 +183,23 @@ class LanguageModel:
         self.sharpness = float(tried[int(np.argmax(fit))])
         own = entropies[np.arange(len(truth)), truth]
         for i in range(len(self.languages)):
-            if (truth == i).sum() >= 20:
-                self.usual[i] = np.median(own[truth == i])
-                above = (own - self.usual[i])[truth == i]
-                self.limits[i] = 2 * above.max(), 2 * (above * np.sqrt(letters[truth == i])).max()
+            mine = np.flatnonzero(truth == i)
+            if len(mine) < 20:
+                continue
+            mine = mine[np.argsort(letters[mine], kind="stable")]
+            classes = np.array_split(mine, min(max(len(mine) // _CLASS, 1), _CLASSES))
+            for k, some in enumerate(classes):
+                usual, high = np.quantile(own[some], [0.5, _SCATTER], method="lower")
+                self.usual[i, k] = np.median(letters[some]), usual, _MARGIN * (high - usual)
+                if k < len(classes) - 1:
+                    self.longest[i, k] = letters[some].max()
 
     def accepts(self, entropies: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        """Whether each text is as likely as the texts of its language are; short texts may scatter more."""
+        """Whether each text is as likely as texts of its language and length are; shorter texts may scatter more."""
         best = entropies.argmin(1)
-        above = entropies.min(1) - self.usual[best]
-        fits = (above <= self.limits[best, 0]) | (above * np.sqrt(letters) <= self.limits[best, 1])
-        return (letters > 0) & fits
+        length, usual, distance = self.usual[best, (letters[:, None] > self.longest[best]).sum(1)].T
+        limit = usual + distance * np.sqrt(np.maximum(length / np.maximum(letters, 1), 1))
+        return (letters > 0) & (entropies.min(1) <= limit)
 
 
 def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

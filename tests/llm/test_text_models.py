@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import numpy as np
 
@@ -29,6 +30,26 @@ def test_language_of_odd_documents(spark):
     assert language.accepted(docs, untrained).count() == 0
 
 
+def test_a_few_wrong_labels_do_not_let_other_languages_pass(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up texts: random letters under the labels of real languages, and sentences in languages without documents.
+    draw = random.Random(3)
+    wrong = [
+        (10**9 + 100 * i + k, " ".join("".join(draw.choices("bcdfgjkqvwxz", k=6)) for _ in range(20 + 50 * i)), lang)
+        for i in range(10)
+        for k, lang in enumerate(("de", "en", "es", "fr"))
+    ]
+    others = [
+        "De regering heeft gisteren besloten dat de nieuwe wet volgend jaar wordt ingevoerd, hoewel veel burgers dat niet willen.",
+        "Rząd zdecydował wczoraj, że nowa ustawa wejdzie w życie w przyszłym roku, chociaż wielu obywateli tego nie chce.",
+        "Penderfynodd y llywodraeth ddoe y bydd y gyfraith newydd yn dod i rym y flwyddyn nesaf, er nad yw pobl yn hapus.",
+        "Pemerintah memutuskan kemarin bahwa undang-undang baru akan berlaku tahun depan, meskipun banyak warga tidak senang.",
+    ]
+    model = language.learned_model(docs.union(spark.createDataFrame(wrong, docs.schema)))
+    assert language.accepted(documents(spark, list(enumerate(others))), model).count() == 0
+    assert language.accepted(docs, model).count() >= 0.99 * docs.count()
+
+
 def test_likelihood_equals_the_sum_over_all_state_paths():
     draw = np.random.default_rng(5)
     model = markov.MarkovModel(1, 1, *[np.zeros(0)] * 5)

@@ -9,7 +9,8 @@ languages separates right from wrong, and how far a language's own texts of simi
 cross-entropy.  Texts far beyond that, and texts without letters, are rejected.  The scatter is a quantile, so a few
 documents with a wrong label or odd text do not widen it.
 
-The models learn from at most about ``sample`` documents per language and their ``vocabulary`` most frequent words.
+The models learn from at most about ``sample`` documents per language and the about ``vocabulary`` most frequent words of
+each language, however large the others are.
 
 Defined cases: a text that is null or has no letter gets ``und`` with score 0, and so does every text if there is
 nothing to learn from; rows without a language are not learned from; further columns are ignored.
@@ -23,10 +24,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billing_audit.llm.frames import documents, map_batches
+from billing_audit.llm.frames import documents, map_batches, written
 from billing_audit.llm.tokens import WordMemory, chunks, mix, words_of
 
 ORDER = 5
@@ -71,6 +72,25 @@ class Grams:
                 name.append(mix(total + np.uint64(n + 1)))
 
 
+def _counted_grams(words: pa.Array, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For each length, the distinct n-grams of some words: hash, count, context and the n-gram without its first letter."""
+    grams = Grams(words)
+    weight = counts[grams.owner]
+    out = []
+    for n in range(1, ORDER + 1):
+        there = grams.room >= n
+        hashes, first, which = np.unique(grams.hashes[n][there], return_index=True, return_inverse=True)
+        # An n-gram counts by the distinct letters before it, unless nothing can stand before it.
+        whole = (grams.room[there] == n) | (n == ORDER)
+        count = np.bincount(which, weight[there] * whole, minlength=len(hashes))
+        if n < ORDER:
+            longer = np.unique(grams.hashes[n + 1][grams.room > n], return_index=True)[1]
+            at = np.searchsorted(hashes, grams.hashes[n][grams.room > n][longer])
+            count += np.bincount(at, minlength=len(hashes))
+        out.append((hashes, count, grams.before[n - 1][there][first], grams.hashes[n - 1][there][first]))
+    return out
+
+
 @dataclass
 class LanguageModel:
     """Log probabilities by n-gram and back-off weights by context, with a column per language."""
@@ -85,28 +105,15 @@ class LanguageModel:
     @classmethod
     def learned(cls, table: pa.Table) -> LanguageModel:
         """From counted words: ``lang``, ``word``, ``n``."""
-        langs = np.array(table.column("lang").to_pylist(), object)
-        model = cls(sorted(set(langs.tolist())))
-        words = table.column("word").combine_chunks()
-        counts = table.column("n").to_numpy().astype(np.float64)
-        own = [Grams(words.filter(pa.array(langs == lang))) for lang in model.languages]
-        weights = [counts[langs == lang][g.owner] for lang, g in zip(model.languages, own, strict=True)]
+        model = cls(sorted(table.column("lang").unique().to_pylist()))
+        own = []
+        for lang in model.languages:  # one after the other: their letters take far more memory than their n-grams
+            mine = table.filter(pc.equal(table.column("lang"), lang)).combine_chunks()
+            own.append(_counted_grams(mine.column("word").combine_chunks(), mine.column("n").to_numpy().astype(np.float64)))
         lower = np.full((1, len(own)), 1 / _CHARACTERS)
         lower_hashes = np.zeros(1, np.uint64)
         for n in range(1, ORDER + 1):
-            parts = []
-            for grams, weight in zip(own, weights, strict=True):
-                there = grams.room >= n
-                hashes, first, which = np.unique(grams.hashes[n][there], return_index=True, return_inverse=True)
-                # An n-gram counts by the distinct letters before it, unless nothing can stand before it.
-                whole = (grams.room[there] == n) | (n == ORDER)
-                count = np.bincount(which, weight[there] * whole, minlength=len(hashes))
-                if n < ORDER:
-                    longer = np.unique(grams.hashes[n + 1][grams.room > n], return_index=True)[1]
-                    at = np.searchsorted(hashes, grams.hashes[n][grams.room > n][longer])
-                    count += np.bincount(at, minlength=len(hashes))
-                context = grams.before[n - 1][there][first]
-                parts.append((hashes, count, context, grams.hashes[n - 1][there][first]))
+            parts = [counted[n - 1] for counted in own]
             union, first = np.unique(np.concatenate([p[0] for p in parts]), return_index=True)
             context = np.concatenate([p[2] for p in parts])[first]
             shorter = np.concatenate([p[3] for p in parts])[first]
@@ -225,6 +232,16 @@ def _word_counts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """About the ``limit`` most frequent words of each language; of the last, equally frequent ones a fixed draw."""
+    counts = written(counts, "words")
+    before = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    room = F.lit(limit) - F.coalesce(F.sum("words").over(before), F.lit(0))
+    levels = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("words")).withColumn("share", room / F.col("words"))
+    draw = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) / 1_000_000
+    return counts.join(F.broadcast(levels.filter("share > 0")), ["lang", "n"]).filter(draw < F.col("share")).select("lang", "word", "n")
+
+
 def learned_model(docs: DataFrame, sample: int = 3000, vocabulary: int = 150_000) -> LanguageModel:
     """Learn and calibrate the models from documents whose ``lang`` is known."""
     docs = documents(docs, "doc_id", "text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
@@ -236,8 +253,8 @@ def learned_model(docs: DataFrame, sample: int = 3000, vocabulary: int = 150_000
     drawn = docs.filter(draw < share[F.col("lang")])
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
     counts = map_batches(drawn.filter(~apart), _word_counts, "lang string, word string, n long")
-    counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "word")
-    model = LanguageModel.learned(counts.limit(vocabulary).toArrow())
+    counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    model = LanguageModel.learned(_most_frequent(counts, vocabulary).toArrow())
     if not model.languages:
         return model
 

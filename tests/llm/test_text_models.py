@@ -50,6 +50,20 @@ def test_a_few_wrong_labels_do_not_let_other_languages_pass(spark, data_dir):
     assert language.accepted(docs, model).count() >= 0.99 * docs.count()
 
 
+def test_small_languages_keep_their_words_beside_large_ones(spark):
+    # Made-up languages: one with many documents, one with few, each with letters of its own.
+    draw = random.Random(4)
+
+    def text(letters: str) -> str:
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(60))
+
+    rows = [(i, text("abcdefgh"), "large") for i in range(300)] + [(1000 + i, text("stuvwxyz"), "small") for i in range(10)]
+    model = language.learned_model(documents(spark, rows), vocabulary=200)
+    assert model.languages == ["large", "small"]
+    asked = documents(spark, [(i, text("stuvwxyz")) for i in range(20)])
+    assert {r.lang_pred for r in language.identified(asked, model).collect()} == {"small"}
+
+
 def test_likelihood_equals_the_sum_over_all_state_paths():
     draw = np.random.default_rng(5)
     model = markov.MarkovModel(1, 1, *[np.zeros(0)] * 5)

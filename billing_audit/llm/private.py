@@ -27,15 +27,39 @@ _FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "
 _TITLE = rf"(?:{'|'.join(form for t in (*_MALE, *_FEMALE) for form in (t, t.upper()))})\.?"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 
+#: Countries by the length of their bank account numbers (IBAN).
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "PT|ST",
+    26: "IS|TR", 27: "FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV", 29: "BR|PS|QA|UA", 30: "JO|KW|MU",
+    31: "MT|SC", 32: "LC",
+}
+#: With letters in the account part, in groups of four or none.  The length decides, not the check digits: a mistyped
+#: account number tells as much about its owner.
+_IBAN = "|".join(
+    rf"(?:{countries})\d{{2}}(?=(?:[A-Z ]*\d){{8}})(?: ?[A-Z\d]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z\d]{{{n % 4}}}" if n % 4 else "")
+    for n, countries in _IBAN_LENGTHS.items()
+)
+
+#: Phone numbers: with an area code in brackets, international, North American, and national ones that begin with 0.
+_PHONE = "|".join(
+    (
+        r"(?<!\d)(?:\+?\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+        r"\+(?=(?:[ ./()-]{0,2}\d){7})\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ ./-]?\d{2,4}){1,5}(?!\.?\d)",
+        r"(?<![\d.-])(?:1[ .-])?(?:\d{3}-\d{3}-|[2-9]\d{2}(?:\.\d{3}\.| \d{3} ))\d{4}(?!-?\d)",
+        r"(?<![\d.,/-])(?=(?:[ ./()-]{0,2}\d){8})\(?0\d{2,4}\)?[ ./-]{1,2}\d{2,8}(?:[ -]\d{2,4}){0,3}(?!\d)",
+        r"(?<![\d.,/-])0[1-9](?:[ .-]\d{2}){4}(?!\d)",
+    )
+)
+
 #: What each kind of entity looks like; the first that fits counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "key": r"\b(?:[0-9a-fA-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|xoxb|xoxp)[-_][0-9A-Za-z_-]{16,})\b",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?(?!\d)",
+    "iban": rf"\b(?:(?:{_IBAN})(?![\p{{L}}\d])|[A-Z]{{2}}\d{{2}}(?: ?\d{{4}}){{3,6}}(?: ?\d{{1,3}})?(?!\d))",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?<!\d)(?:\+?\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-    r"|\+\d{1,3}(?:[ -]?\d{2,4}){2,4}(?![.\d])|(?<![\d.-])\d{3}-\d{3}-\d{4}(?![\d-])",
+    "phone": _PHONE,
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"(?<!\p{{L}}){_TITLE} {_NAME}(?: {_NAME})?",
 }

@@ -77,6 +77,25 @@ def test_surrogates(spark):
     assert private.anonymised(spark.createDataFrame([], SCHEMA), "k").count() == 0
 
 
+def test_common_forms_of_numbers_are_replaced(spark):
+    # Made-up and specimen numbers.
+    numbers = [
+        "1-800-555-1234", "555.123.4567", "555 123 4567", "030 1234567", "+1.212.555.1234", "+49 30 1234567",
+        "+33 1 23 45 67 89", "01 23 45 67 89", "+44 (0)20 7946 0958", "(030) 1234567", "212-555-0100", "020 7946 0958",
+        "NL91 ABNA 0417 1643 00", "NL91ABNA0417164300", "GB29 NWBK 6016 1331 9268 19", "DE89 3704 0044 0532 0130 00",
+        "FR14 2004 1010 0505 0001 3M02 606", "BE68 5390 0754 7034",
+    ]
+    others = ["+12345", "on 01.02.2020", "2020-01-02 10:30", "0.12345678", "300 000 000", "in 1999 2000", "SE12 MODEL", "version 1.20.3"]
+    rows = [(i, f"Write to {n}. THEN wait.") for i, n in enumerate(numbers + others)]
+    new = {r.doc_id: r.text for r in private.anonymised(documents(spark, rows), "k").collect()}
+    for i, old in enumerate(numbers):
+        shape = re.sub(r"[A-Z]", "[A-Z]", re.sub(r"\d", "0", re.sub(r"([^A-Z\d])", r"\\\1", old))).replace("0", r"\d")
+        assert re.fullmatch(rf"Write to {shape}\. THEN wait\.", new[i]), (old, new[i])
+        kept = sum(a == b for a, b in zip(rows[i][1][9:], new[i][9:], strict=True) if a.isdigit())
+        assert kept <= 0.6 * sum(c.isdigit() for c in old), (old, new[i])
+    assert [new[len(numbers) + i] for i in range(len(others))] == [t for _, t in rows[len(numbers) :]]
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     every = spark.createDataFrame([("email", f"{a}@b.co") for a in "abcdefgh"], "kind string, entity string")
     found = private.surrogates(every, "k").collect()

@@ -9,7 +9,8 @@ keys, and names that follow a title.  Each entity gets a surrogate of its own ty
 
 One entity has one surrogate in the whole corpus, however it is written ("Mr. Stone" and "Mr. Paul Stone" keep their
 surname in common), and two entities never share one: clashes, also with entities that occur themselves, are drawn again
-until none is left.  Everything is built of Spark's own functions.
+until none is left.  With every second draw surrogates grow by a letter, digit or syllable, so that they never run out;
+only IPv4 addresses keep their size.  Everything is built of Spark's own functions.
 
 Defined cases: a null text stays null; rows with equal id and text are treated alike; rows with equal id and other texts
 are kept apart by their text; a null id is treated as one more id; further columns are passed on.
@@ -125,21 +126,31 @@ def _with_check_digit(number: Column) -> Column:
 
 def _surrogate(kind: Column, entity: Column, key: str, draw: Column) -> Column:
     digest = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, entity, draw.cast("string")), 256)
-    shaped = _shaped(entity, digest, "bcdfghjklmnprstv")
+    more = F.floor(draw / 2).cast("int")
+    longer = F.concat(entity, F.repeat(F.lit("0"), more))
+    address = F.concat(F.repeat(F.lit("a"), more), F.regexp_replace(entity, r"\p{L}+$", ""))
+    shaped = _shaped(longer, digest, "bcdfghjklmnprstv")
     first = F.substring(entity, 1, 1)
     octets = [F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int") for i in range(4)]
     sounds = [F.translate(F.substring(digest, 1 + i, 1), "0123456789abcdef", "bdfgklmnprstvzhj") for i in (0, 2, 4)]
     vowels = [F.translate(F.substring(digest, 1 + i, 1), "0123456789abcdef", "aeiouaeiouaeioua") for i in (1, 3, 5)]
     ending = F.when(kind.startswith("given-f"), "a").when(kind.startswith("given-m"), "o").otherwise("er")
-    name = F.concat(sounds[0], vowels[0], sounds[1], vowels[1], sounds[2], vowels[2], F.substring(sounds[0], 1, 1), ending)
+    syllables = F.transform(
+        _characters(F.substring(digest, F.lit(7), more)),
+        lambda c: F.concat(F.translate(c, "0123456789abcdef", "bdfgklmnprstvzhj"), F.translate(c, "0123456789abcdef", "aeiouaeiouaeioua")),
+    )
+    name = F.concat(
+        *(sounds[0], vowels[0], sounds[1], vowels[1], sounds[2], vowels[2]),
+        *(F.array_join(syllables, ""), F.substring(sounds[0], 1, 1), ending),
+    )
     cyrillic = F.translate(name, "abdfgklmnprstvzhjeiou", "абдфгклмнпрствзхжеиоу")
     return (
-        F.when(kind == "email", F.concat(_shaped(F.regexp_replace(entity, r"\p{L}+$", ""), digest, "bcdfghjklmnprstv"), F.regexp_extract(entity, r"\p{L}+$", 0)))
+        F.when(kind == "email", F.concat(_shaped(address, digest, "bcdfghjklmnprstv"), F.regexp_extract(entity, r"\p{L}+$", 0)))
         .when(kind == "ip", F.concat_ws(".", octets[0] % 223 + 1, octets[1], octets[2], octets[3] % 254 + 1))
         .when(kind == "card", _with_check_digit(F.concat(first, F.substring(shaped, F.lit(2), F.char_length(shaped)))))
         .when(kind == "phone", F.concat(first, F.substring(shaped, F.lit(2), F.char_length(shaped))))
         .when(kind == "iban", F.concat(F.substring(entity, 1, 2), F.substring(shaped, F.lit(3), F.char_length(shaped))))
-        .when(kind == "key", _shaped(entity, digest, "abcdefabcdefabcd"))
+        .when(kind == "key", _shaped(longer, digest, "abcdefabcdefabcd"))
         .when(kind.endswith("cyrillic"), cyrillic)
         .when(kind.endswith("latin"), name)
         .otherwise(shaped)
@@ -168,7 +179,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _as_written(kind: Column, text: Column, surrogate: Column) -> Column:
-    """The surrogate in the punctuation and case of what it replaces."""
+    """The surrogate in the punctuation and case of what it replaces; what it is longer by follows at the end."""
     def before(i: Column) -> Column:
         return F.char_length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), r"[^\p{L}\d]", ""))
 
@@ -179,7 +190,8 @@ def _as_written(kind: Column, text: Column, surrogate: Column) -> Column:
         ),
         "",
     )
-    filled = F.when(kind.isin(*_NUMBERS), poured).otherwise(surrogate)
+    rest = F.substring(surrogate, before(F.char_length(text)) + 1, F.char_length(surrogate))
+    filled = F.when(kind.isin(*_NUMBERS), F.concat(poured, rest)).otherwise(surrogate)
     shouted = (text == F.upper(text)) & (text != F.lower(text))
     return F.when(shouted, F.upper(filled)).when(kind.rlike("latin|cyrillic"), F.initcap(filled)).otherwise(filled)
 

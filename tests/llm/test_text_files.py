@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -102,6 +103,20 @@ def test_clashing_surrogates_are_drawn_again(spark):
     assert len({r.surrogate for r in found}) == 8 and not {r.surrogate for r in found} & {r.entity for r in found}
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up addresses and numbers: more of each form than it has surrogates of the same length.
+    emails = [("email", f"{a}@{b}.co") for a in string.ascii_lowercase for b in string.ascii_lowercase]
+    phones = [("phone", f"1{i:03}") for i in range(1000)]
+    found = private.surrogates(spark.createDataFrame(emails + phones, "kind string, entity string"), "k").collect()
+    assert len({r.surrogate for r in found}) == len(found) == 1676
+    assert not {r.surrogate for r in found} & {r.entity for r in found}
+    written = spark.createDataFrame([("phone", "(212) 555-0100", "213444999977"), ("phone", "+1 23", "456")], "k string, t string, s string")
+    assert [r[0] for r in written.select(private._as_written(written.k, written.t, written.s)).collect()] == ["(213) 444-999977", "+4 56"]
+    names = spark.range(3).selectExpr("'surname-latin' AS kind", "'stone' AS entity", "int(id * 6) AS draw")
+    drawn = [r[0] for r in names.select(private._surrogate(names.kind, names.entity, "k", names.draw)).collect()]
+    assert [len(x) for x in drawn] == [9, 15, 21]
+
+
 def test_packing_matches_the_tokenizer(spark):
     from tokenizers import Tokenizer
 

@@ -38,3 +38,27 @@ def written(df: DataFrame, label: str) -> DataFrame:
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+#: A key is common if it has more than this share of all counted rows, so fewer keys than this can be.
+COMMON_KEYS = 10_000
+
+
+def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """``rows`` with ``found``, the columns of ``table`` for their keys as a struct, null where ``table`` lacks them.
+
+    ``table`` is stored and has each key once, with the number of rows that have it in ``count``.  The most common keys
+    (fewer than ``COMMON_KEYS``) reach every task, and their rows are spread over all tasks; so no key gathers its rows.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    common = F.col(count) > total // COMMON_KEYS
+    values = F.struct(*[c for c in table.columns if c not in keys])
+    many = F.broadcast(table.filter(common).select(*keys, values.alias("_common")))
+    few = table.filter(~common).select(*keys, values.alias("_other"), F.lit(0).alias("_part"))
+    part = F.when(F.col("_common").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*[f"`{c}`" for c in rows.columns]), F.lit(1 << 20)))
+    return (
+        rows.join(many, keys, "left")
+        .withColumn("_part", part.cast("int"))
+        .join(few.hint("merge"), [*keys, "_part"], "left")
+        .select(*rows.columns, F.coalesce("_common", "_other").alias("found"))
+    )

@@ -8,7 +8,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billing_audit.llm import benchmarks, language, lines, markov, packing, passages, private, similar, toxicity, warc
+from billing_audit.llm import (
+    alignment,
+    benchmarks,
+    language,
+    lines,
+    markov,
+    packing,
+    passages,
+    private,
+    shared_lines,
+    similar,
+    toxicity,
+    warc,
+)
 from billing_audit.llm.frames import read
 from billing_audit.storage import new_folder
 
@@ -91,3 +104,15 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def anonymous_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
     """All documents with personal data and secrets replaced by surrogates."""
     return private.anonymised(read(spark, folder, "documents"), key)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer cover every document."""
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return alignment.aligned(read(spark, folder, "documents"), first, second)
+
+
+def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents after removal of every longer line that three or more of them share."""
+    kept = shared_lines.without_shared_lines(read(spark, folder, "documents"), min_length=20, min_documents=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -16,6 +16,7 @@ from billing_audit.llm import (
     markov,
     packing,
     passages,
+    prefixes,
     private,
     shared_lines,
     similar,
@@ -116,3 +117,18 @@ def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents after removal of every longer line that three or more of them share."""
     kept = shared_lines.without_shared_lines(read(spark, folder, "documents"), min_length=20, min_documents=3)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The tree of conversation beginnings, with a hash of the conversations that end at each node."""
+    nodes, ends = prefixes.prefix_tree(turns, conversations)
+    return nodes.join(prefixes.end_digests(ends).hint("merge"), prefixes.NODE, "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

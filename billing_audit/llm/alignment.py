@@ -35,9 +35,7 @@ from billing_audit.llm.tokens import chunks, spread
 #: Pairs whose counts every task holds; a pair belongs to them if it has more than this share of all counts.
 COMMON_PAIRS = 1_000_000
 #: Distinct words whose alignment a task remembers.
-REMEMBERED_WORDS = 600_000
-#: Bytes of text that are split at a time.
-CHUNK_BYTES = 6_000_000
+REMEMBERED_WORDS = 500_000
 #: Pair counts that a task gathers before it passes them on.
 GATHERED_PAIRS = 2_000_000
 
@@ -146,8 +144,8 @@ def _described(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b:
 class WordAlignments:
     """The alignment of every word met so far; word 0 is the empty one, which has no tokens."""
 
-    def __init__(self, first: bytes, second: bytes):
-        self.a, self.b = ByteLevelTokens(first), PieceTokens(second)
+    def __init__(self, first: bytes, second: bytes, with_groups: bool):
+        self.a, self.b, self.with_groups = ByteLevelTokens(first), PieceTokens(second), with_groups
         self.forget()
 
     def forget(self) -> None:
@@ -190,15 +188,16 @@ class WordAlignments:
         links = np.searchsorted(a, bounds_a)
         sizes = (bounds_a, bounds_b, np.r_[0, np.cumsum(last_a)][bounds_a], links)
         sizes = np.stack([*map(np.diff, sizes), ~given_back], axis=1)
-        data, ends = _bytes_of(_described(ids_a, ids_b, last_a, last_b))
-        cuts = np.r_[0, ends][bounds_a + bounds_b]
-        groups = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        if self.with_groups:
+            data, ends = _bytes_of(_described(ids_a, ids_b, last_a, last_b))
+            cuts = np.r_[0, ends][bounds_a + bounds_b]
+            groups = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+            self.groups = pa.concat_arrays([self.groups, groups])
 
         self.number |= zip(words, range(len(self.number), len(self.number) + len(words)))
         self.sizes = np.concatenate([self.sizes, sizes])
         self.starts = np.r_[self.starts, len(self.links) + links[:-1]]
         self.links = np.r_[self.links, self._pair_numbers(ids_a[a] << 32 | ids_b[b])]
-        self.groups = pa.concat_arrays([self.groups, groups])
 
     def _pair_numbers(self, pairs: np.ndarray) -> np.ndarray:
         found, which = np.unique(pairs, return_inverse=True)
@@ -243,9 +242,9 @@ class WordAlignments:
 
 
 @functools.lru_cache(maxsize=1)
-def _alignments(first: bytes, second: bytes) -> WordAlignments:
+def _alignments(first: bytes, second: bytes, with_groups: bool) -> WordAlignments:
     """Kept for all tasks of a Python worker, with the words it has met."""
-    return WordAlignments(first, second)
+    return WordAlignments(first, second, with_groups)
 
 
 def _per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -275,11 +274,11 @@ def linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
     definitions = _definitions(docs, first, second)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _alignments(*definitions.value)
+        known = _alignments(*definitions.value, with_groups=False)
         gathered = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         size = 0
         for batch in batches:
-            for chunk in chunks(batch.filter(pc.greater(pc.binary_length(batch.column("text")), 0)), size=CHUNK_BYTES):
+            for chunk in chunks(batch.filter(pc.greater(pc.binary_length(batch.column("text")), 0))):
                 words, bounds = known.split(chunk.column("text"))
                 good = _per_text(known.sizes[words, 4], bounds) == 0
                 text = np.repeat(np.arange(len(good)), np.diff(bounds))
@@ -336,11 +335,11 @@ def aligned(docs: DataFrame, first: str, second: str) -> DataFrame:
     definitions = _definitions(docs, first, second)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _alignments(*definitions.value)
+        known = _alignments(*definitions.value, with_groups=True)
         pair, documents_with, best = counts.value
         seen = number = found = None
         for batch in batches:
-            for chunk in chunks(batch, size=CHUNK_BYTES):
+            for chunk in chunks(batch):
                 texts = pc.fill_null(chunk.column("text"), "")
                 some = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
                 words, bounds = known.split(texts.filter(pa.array(some)))

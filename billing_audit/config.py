@@ -21,9 +21,12 @@ MISSING_TOKENS = (
     "None",
     "<NA>",
     "#N/A",
+    "#N/A N/A",
     "#NA",
     "1.#IND",
+    "-1.#IND",
     "1.#QNAN",
+    "-1.#QNAN",
 )
 
 # Largest customer number the five-digit customer column can hold.

@@ -1,18 +1,20 @@
 """Readers for billing exports and stored tables."""
 
 from billing_audit.sources.delimited import (
-    number_records,
+    export_records,
     read_customer_export,
     read_export,
+    read_numbered_export,
     read_position_export,
 )
 from billing_audit.sources.tables import BillingTables, read_table
 
 __all__ = [
     "BillingTables",
-    "number_records",
+    "export_records",
     "read_customer_export",
     "read_export",
+    "read_numbered_export",
     "read_position_export",
     "read_table",
 ]

@@ -32,7 +32,6 @@ from billing_audit.operators import (
 )
 from billing_audit.plans import delivery, load, refresh
 from billing_audit.plans.ledger import IssueLedger
-from billing_audit.storage import CommittedTable
 from billing_audit.operators.typing import CUSTOMER_FIELDS, INVOICE_FIELDS, POSITION_FIELDS
 from billing_audit.sources import BillingTables
 from billing_audit.sources.tables import read_table
@@ -378,10 +377,8 @@ def ledger_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, folder: str) -> IssueLedger:
-    """A fresh ledger that starts from the delivery's issue_log, read in place."""
-    return IssueLedger.start(
-        spark, storage.new_folder(spark, "issue-ledger"), [f"{folder.rstrip('/')}/issue_log.parquet"]
-    )
+    """A fresh ledger that starts from the delivery's issue_log."""
+    return IssueLedger.start(spark, f"{storage.new_database(spark, 'ledger')}.issues", _t(spark, folder).issue_log)
 
 
 def log_quality_issues(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -393,13 +390,14 @@ def log_quality_issues(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 
 def resume_issue_logging(
-    spark: SparkSession, folder: str, run_id: str = "r-20250115", as_of=DEFAULT_AS_OF,
-    ledger_folder: str | None = None,
+    spark: SparkSession, folder: str, run_id: str = "r-20250115", as_of=DEFAULT_AS_OF, name: str | None = None
 ) -> DataFrame:
-    """A ledger run that happens exactly once per ``run_id``, however often it is started."""
+    """A ledger run that happens exactly once per ``run_id``, however often it is started.
+
+    ``name`` is the catalog table of the ledger; without it, a fresh ledger starts from the delivery's issue_log.
+    """
     t = _t(spark, folder)
-    base = [f"{folder.rstrip('/')}/issue_log.parquet"]
-    book = IssueLedger.start(spark, ledger_folder or storage.new_folder(spark, "issue-ledger"), base)
+    book = IssueLedger.start(spark, name, t.issue_log) if name else _ledger(spark, folder)
     detections = ledger.detect_issues(t.typed_positions, t.typed_invoices)
     book.append_run(detections, as_of, run_id=run_id)
     # Starting the same run again after it completed appends nothing.
@@ -421,17 +419,17 @@ def replay_ledger_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_billing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the three exports into a fresh warehouse folder; returns the load report."""
+    """Load the three exports into a fresh database; returns the load report."""
     t = _t(spark, folder)
     raw = {"positions": t.positions, "invoices": t.invoices, "customers": t.customers}
-    return load.load_tables(spark, raw, storage.new_folder(spark, "warehouse"))
+    return load.load_tables(spark, raw, storage.new_database(spark, "load"))
 
 
 def incremental_position_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load line export files one by one in export order into a fresh table."""
-    store = CommittedTable(spark, storage.new_folder(spark, "positions-by-file"))
-    load.load_files_in_order(spark, _t(spark, folder).positions, store)
-    return load.read_loaded_files(store)
+    """Load line export files, each exactly once, into a fresh table."""
+    database = storage.new_database(spark, "files")
+    load.load_new_files(_t(spark, folder).positions, database)
+    return spark.table(f"{database}.lines_by_file").drop("part")
 
 
 def _gate(spark: SparkSession, folder: str, mode: str) -> DataFrame:
@@ -452,11 +450,9 @@ def gate_advisory(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_billing_delivery(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Validate, quarantine, load, log issues and publish the view for one delivery."""
-    target = storage.new_folder(spark, "delivery")
-    view = delivery.run_delivery(
-        spark, folder, target, [f"{folder.rstrip('/')}/issue_log.parquet"], as_of, mode="strict"
-    )
-    return view
+    t = _t(spark, folder)
+    database = storage.new_database(spark, "delivery")
+    return delivery.run_delivery(spark, t, database, t.issue_log, as_of, f"delivery-{as_of:%Y-%m-%d}")
 
 
 def refresh_billing_tables(
@@ -464,11 +460,12 @@ def refresh_billing_tables(
 ) -> DataFrame:
     """Bring lasting tables, ledger and view up to date from the exports in ``folder``; returns the view.
 
-    ``name`` begins the names of the catalog tables; without it, each folder of exports has tables of its own.
+    ``name`` is the catalog database of the tables; without it, each folder of exports has a database of its own.
     """
     source = folder.rstrip("/")
     name = name or f"billing_{hashlib.sha256(source.encode()).hexdigest()[:10]}"
-    return refresh.refresh(spark, _t(spark, folder), f"{source}/issue_log.parquet", name, as_of)
+    t = _t(spark, folder)
+    return refresh.refresh(spark, t, t.issue_log, name, as_of)
 
 
 # --- learned estimates -----------------------------------------------------------------

@@ -152,15 +152,8 @@ def reconcile(ledger: DataFrame, detected: DataFrame, as_of) -> tuple[DataFrame,
     hit = detected.select(*TRIPLE).distinct().withColumn("_detected", F.lit(True))
     marked = ledger.join(hit, list(TRIPLE), "left")
     close = F.col("resolved_date").isNull() & F.col("_detected").isNull()
-    existing = marked.select(
-        "issue_id",
-        "table_name",
-        "record_id",
-        "issue_type",
-        "issue_date",
-        F.when(close, ts).otherwise(F.col("resolved_date")).alias("resolved_date"),
-        "notes",
-    )
+    resolved = F.when(close, ts).otherwise(F.col("resolved_date"))
+    existing = marked.withColumn("resolved_date", resolved).select(*ledger.columns)
     open_triples = ledger.where(F.col("resolved_date").isNull()).select(*TRIPLE).distinct()
     new = (
         detected.select(*TRIPLE)

@@ -1,14 +1,10 @@
-"""Gap-free consecutive numbering of a distributed DataFrame.
+"""Gap-free consecutive numbering of stored rows.
 
 A global ``row_number()`` without a partition moves every row into one task.
-Instead each task's rows are counted (one tiny row per partition), the counts
-are turned into offsets, and every row takes its partition's offset plus its
-place within the partition.  The offsets table has one row per partition, a
-size bound known in advance, so it is broadcast.
-
-The input must be deterministic in partitioning and row order (a Parquet
-scan or a checkpointed DataFrame), because the counting pass and the
-numbering pass read it separately.
+Parquet files know the place of each row, however a scan cuts them into tasks.
+So each file's rows are counted, the counts are turned into offsets, and every
+row takes its file's offset plus its place in the file.  The offsets have one row
+per file and are broadcast.
 """
 
 from __future__ import annotations
@@ -17,23 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_consecutive_ids(stable: DataFrame, start: int, name: str) -> DataFrame:
-    """``stable`` with ``name`` = start, start + 1, ... without gaps (order open)."""
-    base = stable.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    sizes = base.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    # One row per input partition.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+def with_consecutive_ids(stored: DataFrame, start: int, name: str) -> DataFrame:
+    """``stored`` with ``name`` = start, start + 1, ... without gaps (order open).
+
+    ``stored`` must be read straight from Parquet files that do not change meanwhile.
+    """
+    placed = stored.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")
     )
-    numbered = base.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.lit(int(start)) + F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint")
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file.
+    offsets = (
+        placed.groupBy("_file")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
     )
-    return numbered.drop("_part", "_pos", "_n", "_first", "_offset")
+    number = (F.lit(int(start)) + F.col("_offset") + F.col("_place")).cast("bigint")
+    return placed.join(F.broadcast(offsets), "_file").withColumn(name, number).drop("_file", "_place", "_offset")

@@ -99,24 +99,24 @@ def publish_revenue_view(
 
 
 def create_revenue_view(spark: SparkSession, name: str) -> DataFrame:
-    """The same view as ``<name>_revenue_view`` in the catalog, over the catalog tables called ``name``.
+    """The same view as ``revenue_view`` in the database ``name``, over the tables there.
 
     A view that outlives its session has to be SQL text.
     """
     spark.sql(
         f"""
-        CREATE OR REPLACE VIEW {name}_revenue_view AS
+        CREATE OR REPLACE VIEW {name}.revenue_view AS
         SELECT p.position_id, p.invoice_id, p.customer_id, p.net_amount, p.media_id, p.publication_date,
                i.invoice_date, i.payment_date,
                IF(i.payment_date IS NULL, 'Pending', 'Paid') AS payment_status,
                IF(p.media_id <=> {int(PLACEHOLDER_MEDIA_ID)}, 'Placeholder', 'Actual') AS media_type,
                c.customer_name, c.region AS customer_region
-        FROM {name}_positions p
-        JOIN {name}_invoices i ON p.invoice_id = i.invoice_id
-        LEFT JOIN {name}_customers c ON p.customer_id = c.customer_id
+        FROM {name}.positions p
+        JOIN {name}.invoices i ON p.invoice_id = i.invoice_id
+        LEFT JOIN {name}.customers c ON p.customer_id = c.customer_id
         """
     )
-    return spark.table(f"{name}_revenue_view")
+    return spark.table(f"{name}.revenue_view")
 
 
 def revenue_breakdown(view: DataFrame) -> DataFrame:

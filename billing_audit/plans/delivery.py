@@ -25,14 +25,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billing_audit import storage
 from billing_audit.functions import joined_sorted_distinct
 from billing_audit.operators import constraints, validation
 from billing_audit.operators import ledger as issues
-from billing_audit.operators import typing as typed
-from billing_audit.operators.revenue import publish_revenue_view
+from billing_audit.operators.revenue import create_revenue_view
 from billing_audit.plans.ledger import IssueLedger
+from billing_audit.plans.load import TYPERS
 from billing_audit.sources import BillingTables
-from billing_audit.storage import CommittedTable
+from billing_audit.storage import WHOLE, PartTable
 
 log = logging.getLogger(__name__)
 
@@ -120,40 +121,37 @@ def held_back_rows(t: BillingTables, findings: DataFrame, mode: str) -> DataFram
 
 def run_delivery(
     spark: SparkSession,
-    folder: str,
-    target: str,
-    ledger_paths: list[str],
+    t: BillingTables,
+    database: str,
+    first_ledger: DataFrame,
     as_of,
+    delivery: str,
     mode: str = "strict",
 ) -> DataFrame:
-    """Run one delivery into ``target``; returns the published revenue view."""
-    t = BillingTables(spark, folder)
-    findings = stored_findings(
-        validation.validation_findings(t.invoices, t.positions, t.customers), f"{target}/findings"
-    )
-    report_findings(findings)
+    """Bring one delivery into the tables of ``database``; returns the published revenue view.
+
+    Every step writes a part named after ``delivery`` or replaces a table as a whole, and the ledger knows the runs that it
+    has.  So a delivery that stopped anywhere, or is delivered twice, is simply run again.
+    """
+    storage.open_database(spark, database)
 
-    held = held_back_rows(t, findings, mode).persist()
-    held.write.partitionBy("table_name").parquet(f"{target}/quarantine_keys")
-    raw = {"positions": t.positions, "invoices": t.invoices, "customers": t.customers}
-    typers = {
-        "positions": typed.type_positions,
-        "invoices": typed.type_invoices,
-        "customers": typed.type_customers,
-    }
+    def stored(name: str, rows: DataFrame, part: str = delivery) -> DataFrame:
+        table = PartTable(spark, f"{database}.{name}", rows.schema)
+        table.write(part, rows)
+        return table.with_parts().where(F.col("part") == part).drop("part")
+
+    findings = stored("findings", validation.validation_findings(t.invoices, t.positions, t.customers))
+    report_findings(findings)
+    held = stored("held_back_keys", held_back_rows(t, findings, mode))
     loaded = {}
-    for table, rows in raw.items():
+    for table, to_typed in TYPERS.items():
+        rows = getattr(t, table)
         keys = held.where(F.col("table_name") == table).select("source_file", "row_index", "reasons")
-        rows.join(keys, ["source_file", "row_index"]).write.parquet(f"{target}/quarantine/{table}")
+        stored(f"quarantined_{table}", rows.join(keys, ["source_file", "row_index"]))
         accepted = rows.join(keys, ["source_file", "row_index"], "left_anti")
-        store = CommittedTable(spark, f"{target}/tables/{table}")
-        store.write_snapshot(typers[table](accepted, landing=()), "delivery")
-        loaded[table] = store.read()
-    held.unpersist()
+        loaded[table] = stored(table, to_typed(accepted, landing=()), part=WHOLE)
 
-    ledger = IssueLedger.start(spark, f"{target}/issue_ledger", ledger_paths)
-    report = ledger.append_run(issues.detect_issues(loaded["positions"], loaded["invoices"]), as_of)
+    ledger = IssueLedger.start(spark, f"{database}.issues", first_ledger)
+    report = ledger.append_run(issues.detect_issues(loaded["positions"], loaded["invoices"]), as_of, run_id=delivery)
     log.info("ledger run appended issues: %s", report.counts)
-    return publish_revenue_view(
-        loaded["positions"], loaded["invoices"], loaded["customers"], name="delivered_revenue_view"
-    )
+    return create_revenue_view(spark, database)

@@ -1,16 +1,15 @@
-"""The issue ledger as a committed table: runs, resumable runs and reconciliation.
+"""The issue ledger as a lasting table: runs, resumable runs and reconciliation.
 
 The ledger starts from an existing ledger (for example the delivered
 ``issue_log``) and grows by runs.  A run appends every detection of the three
-checks with new ids that continue the largest existing id without gaps, in a
-single write made visible by one commit, so readers never see part of a run.
-A run with a ``run_id`` is recorded in the commit; starting it again after it
-completed appends nothing, and starting it again after a stop redoes the
-uncommitted part only.
-
-Reconciliation instead writes a new snapshot: open issues no longer detected
-are closed, and only new problems get new rows.  The previous snapshot stays
-readable until the new one is committed.
+checks with new ids that continue the largest existing id without gaps.  Its
+rows are one part of the table, which appears whole, so readers never see part of
+a run; starting a completed run again appends nothing, and a stopped one is redone.
+
+Reconciliation closes open issues no longer detected and adds only new problems.
+It rewrites the parts in which an issue is closed; the starting ledger is cut into
+``SLICES`` parts by record, so a few closed issues do not rewrite all of it.  The
+old rows stay readable until the new ones are complete.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -31,7 +30,7 @@ from pyspark.sql.types import (
 from billing_audit.functions.times import moment
 from billing_audit.operators import ledger as issues
 from billing_audit.operators.ordinals import with_consecutive_ids
-from billing_audit.storage import CommittedTable
+from billing_audit.storage import PartTable, new_folder
 
 LEDGER_SCHEMA = StructType(
     [
@@ -44,30 +43,35 @@ LEDGER_SCHEMA = StructType(
         StructField("notes", StringType()),
     ]
 )
+SLICES = 16
+_STARTED = "started"
 
 
 @dataclass
 class RunReport:
-    """What one ledger run did: its id, whether it wrote, and issues per check."""
+    """What one ledger run did: its id, whether it wrote, and issues per check and in total."""
 
-    run_id: str | None
+    run_id: str
     appended: bool
     counts: dict
 
 
 class IssueLedger:
-    """An issue ledger stored as a ``CommittedTable``."""
+    """The issue ledger in the catalog table ``name``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.table = CommittedTable(spark, folder, LEDGER_SCHEMA)
+        self.table = PartTable(spark, name, LEDGER_SCHEMA)
 
     @classmethod
-    def start(cls, spark: SparkSession, folder: str, existing_paths: list[str]) -> "IssueLedger":
-        """A ledger whose first snapshot is existing Parquet data (read in place, not copied)."""
-        ledger = cls(spark, folder)
-        if not ledger.table.commits():
-            ledger.table.commit_snapshot(existing_paths, label="start")
+    def start(cls, spark: SparkSession, name: str, existing: DataFrame | None = None) -> "IssueLedger":
+        """The ledger ``name``; a new one begins with the ``existing`` issues."""
+        ledger = cls(spark, name)
+        if _STARTED not in ledger.table.parts():
+            if existing is not None:
+                part = F.format_string("start-%02d", F.pmod(F.xxhash64("record_id"), F.lit(SLICES)))
+                ledger.table.write_parts(existing.withColumn("part", part).hint("rebalance", "part"))
+            ledger.table.write(_STARTED, spark.createDataFrame([], LEDGER_SCHEMA))
         return ledger
 
     def read(self) -> DataFrame:
@@ -76,17 +80,16 @@ class IssueLedger:
     def max_issue_id(self) -> int:
         return self.read().agg(F.max("issue_id")).first()[0] or 0
 
-    def completed_runs(self) -> set:
-        return self.table.committed("run_id")
+    def completed_runs(self) -> set[str]:
+        return self.table.parts()
 
     def _numbered(self, detections: DataFrame, as_of, start: int) -> DataFrame:
-        # Numbering reads its input twice (count per partition, then rows), so
-        # the detections are first written to a staging table of this ledger:
-        # a stable input that also cuts the lineage back to the raw tables.
-        staged = self.table.data_folder("staged")
-        detections.select(*issues.ISSUE_COLUMNS).write.parquet(staged)
-        stable = self.spark.read.parquet(staged)
-        return with_consecutive_ids(stable, start, "issue_id").select(
+        # Numbering needs stored rows: files tell each row's place, and the rules do not run twice.
+        staged = new_folder(self.spark, "detections")
+        detections = detections.select(*issues.ISSUE_COLUMNS)
+        detections.write.parquet(staged)
+        stored = self.spark.read.schema(detections.schema).parquet(staged)
+        return with_consecutive_ids(stored, start, "issue_id").select(
             "issue_id",
             "table_name",
             "record_id",
@@ -96,44 +99,34 @@ class IssueLedger:
             "notes",
         )
 
-    def stage_run(self, detections: DataFrame, as_of, run_id: str | None = None):
-        """Write a run's rows to a fresh, uncommitted folder; returns (path, counts)."""
-        rows = self._numbered(detections, as_of, self.max_issue_id() + 1)
-        obs = Observation("issue_counts")
-        counted = rows.observe(
-            obs,
-            *[
-                F.count_if(F.col("issue_type") == t).alias(t)
-                for t in issues.CHECKS
-            ],
-            F.count(F.lit(1)).alias("total"),
-        )
-        path = self.table.data_folder(run_id or "run")
-        counted.write.parquet(path)
-        return path, dict(obs.get)
-
     def append_run(self, detections: DataFrame, as_of, run_id: str | None = None) -> RunReport:
-        """Append one run's detections in one write and one commit (exactly once per run id)."""
+        """Append one run's detections in one write, exactly once per run id."""
         if run_id is not None and run_id in self.completed_runs():
             return RunReport(run_id, False, {})
-        path, counts = self.stage_run(detections, as_of, run_id)
-        self.table.commit_append([path], run_id=run_id, counts=counts)
-        return RunReport(run_id, True, counts)
+        first = self.max_issue_id() + 1
+        run_id = run_id or f"run-{first}"
+        total = self.table.write(run_id, self._numbered(detections, as_of, first))
+        rows = self.table.with_parts().where(F.col("part") == run_id)
+        found = dict(rows.groupBy("issue_type").count().collect())
+        return RunReport(run_id, True, {t: found.get(t, 0) for t in issues.CHECKS} | {"total": total})
 
-    def reconcile(self, detected: DataFrame, as_of) -> dict:
-        """Close open issues no longer detected and add only new ones, as a new snapshot.
+    def reconcile(self, detected: DataFrame, as_of) -> None:
+        """Close open issues no longer detected and add only new ones; without any, nothing is written.
 
         The distinct detected triples serve both the closing and the new
         issues, so they are kept (memory, spilling to disk) rather than
         detected twice; a lost block is rebuilt from the lineage.
         """
-        current = self.read()
+        current = self.table.with_parts()
         triples = detected.select(*issues.TRIPLE).distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            existing, new = issues.reconcile(current, triples, as_of)
-            start = self.max_issue_id() + 1
-            numbered = self._numbered(new.select(*issues.ISSUE_COLUMNS), as_of, start)
-            snapshot = existing.unionByName(numbered)
-            return self.table.write_snapshot(snapshot, "reconciled", as_of=str(as_of))
+            _, new = issues.reconcile(current, triples, as_of)
+            first = self.max_issue_id() + 1
+            added = self._numbered(new, as_of, first).withColumn("part", F.lit(f"reconciled-{first}"))
+            outdated = current.where(F.col("resolved_date").isNull()).join(triples, list(issues.TRIPLE), "left_anti")
+            changed = [r["part"] for r in outdated.select("part").distinct().collect()]  # as many as parts at most
+            closed, _ = issues.reconcile(current.where(F.col("part").isin(changed)), triples, as_of)
+            rows = closed.unionByName(added) if changed else added
+            self.table.write_parts(rows.hint("rebalance", "part"))
         finally:
             triples.unpersist()

@@ -1,11 +1,9 @@
 """Lasting billing tables: kept in the session's catalog and brought up to date by every batch of exports.
 
-``refresh`` keeps ``<name>_positions``, ``<name>_invoices``, ``<name>_customers`` and ``<name>_issues`` as catalog tables
-and ``<name>_revenue_view`` as a catalog view, so any later session that shares the catalog can query them by name.
+``refresh`` keeps the tables ``positions``, ``invoices``, ``customers`` and ``issues`` and the view ``revenue_view`` in a
+catalog database, so any later session that shares the catalog can query them by name.
 
-Each run writes a table's new content to a fresh folder and then points the table there, so readers see the old content
-or the new, never a mixture, and a stopped run can simply be started again.  Replaced folders stay, because other
-sessions may still read them.
+A table's new content replaces the old one when it is complete, so a stopped run can simply be started again.
 
 Re-sent lines and invoices replace older versions, whatever the order in which exports are processed.  Rows with fields
 that the typed tables refuse are held back and written apart with their violations; they never replace good versions.
@@ -13,8 +11,6 @@ that the typed tables refuse are held back and written apart with their violatio
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,74 +18,55 @@ from billing_audit import storage
 from billing_audit.functions import joined_sorted_distinct
 from billing_audit.operators import constraints, validation
 from billing_audit.operators import ledger as issues
-from billing_audit.operators import typing as typed
 from billing_audit.operators.revenue import create_revenue_view
 from billing_audit.operators.versions import latest_by_key
 from billing_audit.plans.delivery import report_findings, stored_findings
 from billing_audit.plans.ledger import IssueLedger
+from billing_audit.plans.load import TYPERS
 from billing_audit.sources import BillingTables
 
-log = logging.getLogger(__name__)
-
 _RECORD = ["source_file", "row_index"]
-_TABLES = {
-    "positions": (typed.type_positions, "position_id"),
-    "invoices": (typed.type_invoices, "invoice_id"),
-    "customers": (typed.type_customers, "customer_row_id"),
-}
-
 
-def _location(spark: SparkSession, table: str) -> str:
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
-    return described.where("col_name = 'Location'").first()["data_type"]
 
+def merged(stored: DataFrame, rows: DataFrame, table: str) -> DataFrame:
+    """Stored and new rows together.
 
-def _point(spark: SparkSession, table: str, path: str, schema) -> DataFrame:
-    """Make ``path`` the whole content of a catalog table, which is created if need be."""
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
-    return spark.table(table)
+    Of lines and invoices the latest version of each key stays.  Publishers have no versions: the new rows of a key
+    replace the stored ones, and a key may have several rows.
+    """
+    key = constraints.TABLES[table][1]
+    if table == "customers":
+        return stored.join(rows.select(key).distinct(), key, "left_anti").unionByName(rows)
+    return latest_by_key(stored.unionByName(rows), key)
 
 
-def _merged(stored: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
-    """The latest version of each key among stored and new rows; publishers have no export moment, only a place."""
-    both = rows if stored is None else stored.unionByName(rows)
-    order = [c for c in ("exported_at", *_RECORD) if c in both.columns]
-    return latest_by_key(both, key, order).select(rows.columns)
+def hold_back(raw: DataFrame, table: str, held_back: str, part: str) -> DataFrame:
+    """Store the rows that the typed table refuses, with their violations, and return the others, typed."""
+    faults = constraints.table_violations(raw, table).where("violation <> 'duplicate_key'")
+    reason = F.concat_ws(":", "column_name", "violation")
+    rows = raw.join(faults.groupBy(*_RECORD).agg(joined_sorted_distinct(reason).alias("violations")), _RECORD)
+    stored = storage.PartTable(raw.sparkSession, held_back, rows.schema)
+    stored.write(part, rows)
+    held = stored.with_parts().where(F.col("part") == part).select(*_RECORD)
+    return TYPERS[table](raw.join(held, _RECORD, "left_anti"))
 
 
-def refresh(spark: SparkSession, exports: BillingTables, first_ledger: str, name: str, as_of) -> DataFrame:
-    """Merge exports into the tables called ``name``, reconcile their ledger and return the published view.
+def refresh(spark: SparkSession, exports: BillingTables, first_ledger: DataFrame, name: str, as_of) -> DataFrame:
+    """Merge exports into the tables of the database ``name``, reconcile their ledger and return the published view.
 
-    The ledger starts from the Parquet data at ``first_ledger`` when the tables do not exist yet.  Running again with the
-    same exports changes nothing.
+    A new ledger starts with the issues of ``first_ledger``.  Running again with the same exports changes nothing.
     """
-    run = storage.new_folder(spark, f"refresh-{name}")
+    storage.open_database(spark, name)
     findings = validation.validation_findings(exports.invoices, exports.positions, exports.customers)
-    report_findings(stored_findings(findings, f"{run}/findings"))
+    report_findings(stored_findings(findings, f"{storage.new_folder(spark, f'refresh-{name}')}/findings"))
 
     current = {}
-    for table, (to_typed, key) in _TABLES.items():
-        raw = getattr(exports, table)
-        faults = constraints.table_violations(raw, table).where("violation <> 'duplicate_key'")
-        reason = F.concat_ws(":", "column_name", "violation")
-        held = faults.groupBy(*_RECORD).agg(joined_sorted_distinct(reason).alias("violations"))
-        held_path = f"{run}/held_back/{table}"
-        raw.join(held, _RECORD).write.parquet(held_path)
-        held_rows = spark.read.schema(raw.join(held, _RECORD).schema).parquet(held_path)
-        good = to_typed(raw.join(held_rows.select(*_RECORD), _RECORD, "left_anti"))
-        catalog_name = f"{name}_{table}"
-        stored = spark.table(catalog_name) if spark.catalog.tableExists(catalog_name) else None
-        merged = _merged(stored, good, key)
-        merged.write.parquet(f"{run}/{table}")
-        current[table] = _point(spark, catalog_name, f"{run}/{table}", merged.schema)
-
-    issue_table = f"{name}_issues"
-    known = _location(spark, issue_table) if spark.catalog.tableExists(issue_table) else first_ledger
-    book = IssueLedger.start(spark, f"{run}/issues", [known])
+    for table in TYPERS:
+        good = hold_back(getattr(exports, table), table, f"{name}.held_back_{table}", storage.WHOLE)
+        stored = storage.PartTable(spark, f"{name}.{table}", good.schema)
+        stored.write(storage.WHOLE, merged(stored.read(), good, table))
+        current[table] = stored.read()
+
+    book = IssueLedger.start(spark, f"{name}.issues", first_ledger)
     book.reconcile(issues.detected_triples(current["positions"], current["invoices"]), as_of)
-    _point(spark, issue_table, book.table.current_paths()[-1], book.read().schema)
     return create_revenue_view(spark, name)

@@ -1,30 +1,34 @@
-"""Where jobs write, and how a write becomes visible all at once.
+"""Where jobs write, and tables whose parts are written whole or not at all.
 
 Jobs write under the session's shared checkpoint folder
 (``spark.checkpoint.dir``, else the table warehouse), never under a
 machine-local temporary folder, so any executor can read what another wrote
 and a lost executor loses nothing.
 
-A *table* here is a folder of Parquet data folders plus a commit log
-(``_commits``).  Each commit is one small JSON file, written whole beside the
-log and then renamed into it, so a stop never leaves half a commit.
-Readers only read data folders named by commits, so a write that stops
-half-way leaves an unreferenced folder and never a half-visible table, and a
-commit names the run or file it covers so a restart can tell what is done.
-The log assumes one writer per table at a time.
+Lasting tables live in databases of the session's catalog, so other sessions
+find them by name.  A table is partitioned by ``part``: a run, an export file, a
+batch or, where its content is replaced as a whole, a single part.  Spark swaps
+the partitions that a write brings rows for when all of them are complete.  A
+write that stops half-way therefore leaves the old rows, and starting it again
+replaces its own part instead of adding to it; the catalog's list of partitions is
+the record of what is done.  Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: The part of a table that is replaced as a whole.
+WHOLE = "all"
+
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables and commit logs.
+    """The shared folder for tables and intermediate results.
 
     ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set,
     else a folder under the session's table warehouse
@@ -44,138 +48,59 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/billing_audit/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """File names in ``folder`` (empty if it does not exist), sorted."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+def open_database(spark: SparkSession, name: str) -> str:
+    """The catalog database ``name``, created under the work root if need be."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{work_root(spark)}/billing_audit/{name}.db'")
+    return name
 
 
-def create_file(spark: SparkSession, path: str, text: str, fs=None) -> None:
-    """Create ``path`` holding ASCII ``text``, all at once; fails if it already exists."""
-    if fs is None:
-        fs, p = _fs(spark, path)
-    else:
-        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{uuid.uuid4().hex}")
-    out = fs.create(unfinished, False)
-    try:
-        out.writeBytes(text)
-    finally:
-        out.close()
-    if fs.exists(p) or not fs.rename(unfinished, p):
-        fs.delete(unfinished, False)
-        raise FileExistsError(path)
+def new_database(spark: SparkSession, label: str) -> str:
+    """A fresh database with a unique name."""
+    return open_database(spark, f"{label}_{uuid.uuid4().hex[:12]}")
 
 
-class CommittedTable:
-    """A Parquet table made of committed data folders.
+class PartTable:
+    """A catalog table ``<database>.<table>`` whose rows come in parts.
 
-    A ``snapshot`` commit replaces the table's content; an ``append`` commit
-    adds to it.  The content is the latest snapshot plus the appends after it.
+    ``schema`` creates the table if it does not exist.  With ``key`` its files are bucketed by that column, so that
+    joins by the key read the stored rows where they lie.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.schema = schema
-        self._next_seq: int | None = None
-        self._log_fs = None
-
-    @property
-    def log_folder(self) -> str:
-        return f"{self.folder}/_commits"
-
-    def commits(self) -> list[dict]:
-        """All commits in order; the log is read by one Spark scan, however long it is."""
-        if not any(n.endswith(".json") and not n.startswith(".") for n in list_names(self.spark, self.log_folder)):
-            return []
-        rows = self.spark.read.json(self.log_folder).orderBy("seq").collect()
-        return [{k: v for k, v in r.asDict(recursive=True).items() if v is not None} for r in rows]
-
-    def _commit(self, entry: dict) -> dict:
-        # The log is listed once per table object; later commits count on.
-        # Creating an existing commit file fails, so a second writer that
-        # raced for the same number is refused instead of overwriting.
-        if self._next_seq is None:
-            names = list_names(self.spark, self.log_folder)
-            self._next_seq = sum(n.endswith(".json") and not n.startswith(".") for n in names)
-        seq = self._next_seq
-        entry = {"seq": seq, **entry}
-        if self._log_fs is None:
-            self._log_fs = _fs(self.spark, self.log_folder)[0]
-        create_file(
-            self.spark, f"{self.log_folder}/{seq:010d}.json", json.dumps(entry), self._log_fs
-        )
-        self._next_seq = seq + 1
-        return entry
-
-    def data_folder(self, label: str) -> str:
-        """A fresh data folder; invisible until a commit names it."""
-        return f"{self.folder}/data/{label}-{uuid.uuid4().hex[:12]}"
-
-    def commit_snapshot(self, paths: list[str], **info) -> dict:
-        return self._commit({"kind": "snapshot", "paths": list(paths), **info})
-
-    def commit_append(self, paths: list[str], **info) -> dict:
-        return self._commit({"kind": "append", "paths": list(paths), **info})
-
-    def current_paths(self) -> list[str]:
-        paths: list[str] = []
-        for c in self.commits():
-            if c["kind"] == "snapshot":
-                paths = list(c["paths"])
-            else:
-                paths += c["paths"]
-        return paths
-
-    def committed(self, key: str) -> set:
-        """Values of ``key`` named by commits (run ids, file names)."""
-        out = set()
-        for c in self.commits():
-            v = c.get(key)
-            if isinstance(v, list):
-                out.update(v)
-            elif v is not None:
-                out.add(v)
-        return out
-
-    def read(self) -> DataFrame:
-        paths = self.current_paths()
-        if not paths:
-            if self.schema is None:
-                raise RuntimeError(f"table {self.folder} has no committed content")
-            return self.spark.createDataFrame([], self.schema)
-        # A folder without rows may hold no file to take the schema from.
-        schema = self.schema or self._written_schema()
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        # Each committed folder is its own partition root, so folders are
-        # scanned separately and unioned by column name.
-        frames = [reader.parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
-
-    def _written_schema(self) -> StructType | None:
-        schemas = [c["schema"] for c in self.commits() if c.get("schema")]
-        return StructType.fromJson(json.loads(schemas[-1])) if schemas else None
-
-    def write_snapshot(self, df: DataFrame, label: str, **info) -> dict:
-        """Write ``df`` to a fresh folder and make it the table's whole content."""
-        path = self.data_folder(label)
-        df.write.parquet(path)
-        return self.commit_snapshot([path], schema=df.schema.json(), **info)
-
-    def write_append(self, df: DataFrame, label: str, **info) -> dict:
-        """Write ``df`` to a fresh folder and add it to the table's content."""
-        path = self.data_folder(label)
-        df.write.parquet(path)
-        return self.commit_append([path], schema=df.schema.json(), **info)
+    def __init__(
+        self, spark: SparkSession, name: str, schema: StructType | None = None, key: str | None = None, buckets: int = 32
+    ):
+        self.spark, self.name = spark, name
+        if schema is not None and not spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name != "part")
+            bucketed = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS" if key else ""
+            spark.sql(
+                f"CREATE TABLE {name} ({columns}, part string) USING parquet"
+                f" OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY (part) {bucketed}"
+            )
+
+    def parts(self) -> set[str]:
+        """The names of all complete parts."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {unquote(r["partition"].removeprefix("part=")) for r in rows}
+
+    def with_parts(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def read(self, but: str | None = None) -> DataFrame:
+        """All rows, or those of every part ``but`` one."""
+        rows = self.with_parts()
+        return (rows if but is None else rows.where(F.col("part") != but)).drop("part")
+
+    def write_parts(self, rows: DataFrame) -> None:
+        """Replace each part that ``rows`` name in their column ``part``; other parts stay."""
+        rows.select(*self.with_parts().columns).write.mode("overwrite").insertInto(self.name)
+
+    def write(self, part: str, rows: DataFrame) -> int:
+        """Make ``rows`` the whole content of one part, also when there are none; returns their number."""
+        counted = Observation()
+        self.write_parts(rows.observe(counted, F.count(F.lit(1)).alias("rows")).withColumn("part", F.lit(part)))
+        name = part.replace("'", "\\'")
+        if not counted.get["rows"]:  # Spark replaces no partition without rows for it
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (part = '{name}')")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (part = '{name}')")
+        return counted.get["rows"]

@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from billing_audit.storage import CommittedTable
-
 
 def landed_files(
     spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = None
@@ -35,6 +33,6 @@ def run(
         query.awaitTermination()
 
 
-def once_per_batch(store: CommittedTable, batch_id: int) -> bool:
-    """True when ``batch_id`` still has to be applied to ``store``."""
-    return batch_id not in store.committed("batch_id")
+def batch_part(batch_id: int) -> str:
+    """The part of a table that holds one micro-batch; a batch that Spark runs again replaces its own part."""
+    return f"batch-{batch_id:010d}"

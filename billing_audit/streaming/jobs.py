@@ -11,8 +11,8 @@ from billing_audit.operators import typing as typed
 from billing_audit.operators import validation
 from billing_audit.operators.audit import MONEY_SUM, is_placeholder, lacks_payment, month_of
 from billing_audit.operators.versions import latest_by_key
-from billing_audit.storage import CommittedTable
-from billing_audit.streaming.common import landed_files, once_per_batch, run
+from billing_audit.storage import PartTable
+from billing_audit.streaming.common import batch_part, landed_files, run
 
 _KEY = ["source_file", "row_index"]
 
@@ -21,34 +21,27 @@ _KEY = ["source_file", "row_index"]
 
 
 def ingest_positions(
-    spark: SparkSession, landing: str, schema: StructType, store: CommittedTable, checkpoint: str,
+    spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None, until_idle: bool = True,
 ) -> None:
-    """Type arriving lines and store each (source_file, row_index) once.
+    """Type arriving lines and store each (source_file, row_index) once in the catalog table ``table``.
 
     Copies within a batch collapse; copies that arrive in later batches are
-    removed by an anti join against the stored rows of the same export days
-    only (the table is partitioned by export day, so the lookup is pruned).
+    removed by an anti join against the stored rows of the same export files
+    only.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not once_per_batch(store, batch_id):
-            return
-        rows = typed.type_positions(batch.dropDuplicates(_KEY)).withColumn(
-            "export_day", F.to_date("exported_at")
-        )
-        if store.commits():
-            days = [r[0] for r in rows.select("export_day").distinct().collect()]
-            stored = store.read().where(F.col("export_day").isin(days)).select(*_KEY)
-            rows = rows.join(stored, _KEY, "left_anti")
-        path = store.data_folder(f"batch-{batch_id}")
-        rows.write.partitionBy("export_day").parquet(path)
-        store.commit_append([path], schema=rows.schema.json(), batch_id=batch_id)
+        rows = typed.type_positions(batch.dropDuplicates(_KEY))
+        stored = PartTable(batch.sparkSession, table, rows.schema)
+        files = [r[0] for r in batch.select("source_file").distinct().collect()]
+        known = stored.read(but=batch_part(batch_id)).where(F.col("source_file").isin(files)).select(*_KEY)
+        stored.write(batch_part(batch_id), rows.join(known, _KEY, "left_anti"))
 
     run(landed_files(spark, landing, schema, max_files_per_trigger), handle, checkpoint, until_idle)
 
 
-def ingested_positions(store: CommittedTable) -> DataFrame:
-    return store.read().select(
+def ingested_positions(spark: SparkSession, table: str) -> DataFrame:
+    return PartTable(spark, table).read().select(
         "position_id", "invoice_id", "customer_id", "net_amount", "media_id", "publication_date",
         "source_file", "row_index", "exported_at",
     )
@@ -58,26 +51,26 @@ def ingested_positions(store: CommittedTable) -> DataFrame:
 
 
 def merge_invoices(
-    spark: SparkSession, landing: str, schema: StructType, store: CommittedTable, checkpoint: str,
+    spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None, until_idle: bool = True,
 ) -> None:
-    """Keep the current invoice table: per invoice_id the latest version seen.
+    """Keep the versions of invoices that are the latest of their batch.
 
-    A row replaces the stored one only if it is later by (exported_at,
-    source_file, row_index); the merge is a ``max_by`` over the stored row
-    and the batch's rows, so order, batching and replays do not matter.
+    :func:`current_invoices` is the current table: the latest of these, so order, batching and replays do not matter, and
+    a batch never rewrites what earlier ones brought.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not once_per_batch(store, batch_id):
-            return
-        arriving = typed.type_invoices(batch)
-        current = store.read() if store.commits() else arriving.limit(0)
-        merged = latest_by_key(current.unionByName(arriving), "invoice_id")
-        store.write_snapshot(merged, f"batch-{batch_id}", batch_id=batch_id)
+        latest = latest_by_key(typed.type_invoices(batch), "invoice_id")
+        PartTable(batch.sparkSession, table, latest.schema).write(batch_part(batch_id), latest)
 
     run(landed_files(spark, landing, schema, max_files_per_trigger), handle, checkpoint, until_idle)
 
 
+def current_invoices(spark: SparkSession, table: str) -> DataFrame:
+    """Per invoice_id the latest version by (exported_at, source_file, row_index)."""
+    return latest_by_key(PartTable(spark, table).read(), "invoice_id")
+
+
 # --- findings on arriving lines ------------------------------------------------------------
 
 
@@ -148,23 +141,19 @@ def _per_invoice(facts: DataFrame) -> DataFrame:
 
 def track_audit_figures(
     spark: SparkSession, line_landing: str, line_schema: StructType, invoice_landing: str,
-    invoice_schema: StructType, store: CommittedTable, checkpoint: str,
+    invoice_schema: StructType, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None, until_idle: bool = True,
 ) -> None:
     """Keep per-invoice partial counts current as lines and invoices arrive in any order."""
     lines = landed_files(spark, line_landing, line_schema, max_files_per_trigger)
     invoices = landed_files(spark, invoice_landing, invoice_schema, max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if once_per_batch(store, batch_id):
-            store.write_append(_per_invoice(batch), f"batch-{batch_id}", batch_id=batch_id)
-
-    run(_facts(lines, invoices), handle, checkpoint, until_idle)
+    _keep_partials(_facts(lines, invoices), _per_invoice, table, checkpoint, until_idle)
 
 
-def current_audit_figures(store: CommittedTable) -> DataFrame:
+def current_audit_figures(spark: SparkSession, table: str) -> DataFrame:
     """The three audit figures from the partial counts so far (one row)."""
-    per = _per_invoice(store.read())
+    per = _per_invoice(PartTable(spark, table).read())
     return per.agg(
         F.coalesce(
             F.sum(F.when(F.col("invoice_id").isNotNull(), F.col("lines") * F.col("unpaid_rows"))), F.lit(0)
@@ -176,111 +165,55 @@ def current_audit_figures(store: CommittedTable) -> DataFrame:
     )
 
 
-_EVENT_SCHEMA = (
-    "kind string, position_id bigint, invoice_id bigint, table_name string, record_id bigint, issue_type string"
-)
-
-
-def _events(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    tl = typed.type_positions(lines)
-    ti = typed.type_invoices(invoices)
-    none = F.lit(None)
-    line_events = tl.select(
-        F.when(is_placeholder(), "placeholder_line").otherwise("line").alias("kind"),
-        "position_id", "invoice_id",
-        none.cast("string").alias("table_name"), none.cast("bigint").alias("record_id"),
-        none.cast("string").alias("issue_type"),
-    )
-    invoice_events = ti.where(F.col("invoice_id").isNotNull()).select(
-        F.when(lacks_payment(), "unpaid_invoice").otherwise("invoice").alias("kind"),
-        none.cast("bigint").alias("position_id"), "invoice_id",
-        none.cast("string").alias("table_name"), none.cast("bigint").alias("record_id"),
-        none.cast("string").alias("issue_type"),
-    )
-    return line_events.unionByName(invoice_events)
-
-
-def _triple(df: DataFrame, table: str, record: str, issue: str) -> DataFrame:
-    return df.select(
-        F.lit("emitted").alias("kind"),
-        F.lit(None).cast("bigint").alias("position_id"),
-        F.lit(None).cast("bigint").alias("invoice_id"),
-        F.lit(table).alias("table_name"),
-        F.col(record).cast("bigint").alias("record_id"),
-        F.lit(issue).alias("issue_type"),
+def _issue(rows: DataFrame, table: str, record: str, issue: str) -> DataFrame:
+    return rows.select(
+        F.lit(table).alias("table_name"), F.col(record).cast("bigint").alias("record_id"), F.lit(issue).alias("issue_type")
     )
 
 
 def detect_issues_once(
     spark: SparkSession, line_landing: str, line_schema: StructType, invoice_landing: str,
-    invoice_schema: StructType, store: CommittedTable, checkpoint: str,
+    invoice_schema: StructType, output: str, checkpoint: str,
     max_files_per_trigger: int | None = None, until_idle: bool = True,
 ) -> None:
-    """Emit each missing-payment and placeholder issue once, as soon as it is detectable.
+    """Emit each missing-payment and placeholder issue once, as soon as it is detectable, to Parquet files in ``output``.
 
-    The store keeps what has arrived (line to invoice links, unpaid invoice
-    numbers) and what was emitted; each batch joins its arrivals against the
-    stored ones, emits only new triples, and commits arrivals and emissions
-    in one write.
+    Spark's own state, partitioned by invoice number and by issue, keeps the lines and unpaid invoices that still wait
+    for each other and the issues emitted; so a batch costs what it brings.
     """
-    lines = landed_files(spark, line_landing, line_schema, max_files_per_trigger)
-    invoices = landed_files(spark, invoice_landing, invoice_schema, max_files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not once_per_batch(store, batch_id):
-            return
-        seen = store.read() if store.commits() else spark.createDataFrame([], _EVENT_SCHEMA)
-        batch = batch.persist()
-        linked = F.col("invoice_id").isNotNull() & F.col("kind").isin("line", "placeholder_line")
-        new_lines = batch.where(linked).select("position_id", "invoice_id")
-        old_lines = seen.where(linked).select("position_id", "invoice_id")
-        new_unpaid = batch.where(F.col("kind") == "unpaid_invoice").select("invoice_id").distinct()
-        all_unpaid = new_unpaid.unionByName(
-            seen.where(F.col("kind") == "unpaid_invoice").select("invoice_id")
-        ).distinct()
-        missing = new_lines.join(all_unpaid, "invoice_id", "left_semi").unionByName(
-            old_lines.join(new_unpaid, "invoice_id", "left_semi")
-        ).select("position_id").distinct()
-        placeholder = batch.where(F.col("kind") == "placeholder_line").select("position_id").distinct()
-        emitted = seen.where(F.col("kind") == "emitted").select("table_name", "record_id", "issue_type")
-        found = _triple(missing, "positions", "position_id", "missing_payment").unionByName(
-            _triple(placeholder, "positions", "position_id", "placeholder_media")
-        )
-        fresh = found.join(emitted, ["table_name", "record_id", "issue_type"], "left_anti")
-        store.write_append(batch.unionByName(fresh), f"batch-{batch_id}", batch_id=batch_id)
-        batch.unpersist()
-
-    run(_events(lines, invoices), handle, checkpoint, until_idle)
-
-
-def finish_issue_detection(store: CommittedTable) -> None:
-    """After both streams end: emit invoices that no arrived line refers to."""
-    seen = store.read()
-    invoices = seen.where(F.col("kind").isin("invoice", "unpaid_invoice")).select("invoice_id").distinct()
-    referenced = seen.where(
-        F.col("kind").isin("line", "placeholder_line") & F.col("invoice_id").isNotNull()
-    ).select("invoice_id").distinct()
-    empty = invoices.join(referenced, "invoice_id", "left_anti")
-    emitted = seen.where(F.col("kind") == "emitted").select("table_name", "record_id", "issue_type")
-    fresh = _triple(empty, "invoices", "invoice_id", "empty_invoice").join(
-        emitted, ["table_name", "record_id", "issue_type"], "left_anti"
+    def lines() -> DataFrame:
+        return typed.type_positions(landed_files(spark, line_landing, line_schema, max_files_per_trigger))
+
+    invoices = typed.type_invoices(landed_files(spark, invoice_landing, invoice_schema, max_files_per_trigger))
+    unpaid = invoices.where(F.col("invoice_id").isNotNull() & lacks_payment()).select("invoice_id")
+    missing = lines().where(F.col("invoice_id").isNotNull()).select("position_id", "invoice_id").join(unpaid, "invoice_id")
+    found = _issue(missing, "positions", "position_id", "missing_payment").unionByName(
+        _issue(lines().where(is_placeholder()), "positions", "position_id", "placeholder_media")
     )
-    store.write_append(fresh, "finish", finished=True)
+    writer = found.dropDuplicates().writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start() if until_idle else writer.start()
+    if until_idle:
+        query.awaitTermination()
 
 
-def emitted_issues(store: CommittedTable) -> DataFrame:
-    return store.read().where(F.col("kind") == "emitted").select("table_name", "record_id", "issue_type")
+def issues_after_the_streams(
+    spark: SparkSession, line_landing: str, line_schema: StructType, invoice_landing: str, invoice_schema: StructType
+) -> DataFrame:
+    """Once both streams have ended: the invoices that no landed line refers to."""
+    lines = typed.type_positions(spark.read.schema(line_schema).parquet(line_landing))
+    invoices = typed.type_invoices(spark.read.schema(invoice_schema).parquet(invoice_landing))
+    numbers = invoices.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+    return _issue(numbers.join(lines.select("invoice_id"), "invoice_id", "left_anti"), "invoices", "invoice_id", "empty_invoice")
 
 
 # --- monitors -----------------------------------------------------------------------------
 
 
-def _partials_job(
-    spark: SparkSession, stream: DataFrame, partial, store: CommittedTable, checkpoint: str, until_idle: bool
-) -> None:
+def _keep_partials(stream: DataFrame, partial, table: str, checkpoint: str, until_idle: bool) -> None:
+    """Store ``partial`` counts of every batch; readers add them up."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if once_per_batch(store, batch_id):
-            store.write_append(partial(batch), f"batch-{batch_id}", batch_id=batch_id)
+        counts = partial(batch)
+        PartTable(batch.sparkSession, table, counts.schema).write(batch_part(batch_id), counts)
 
     run(stream, handle, checkpoint, until_idle)
 
@@ -297,16 +230,16 @@ def _late_partial(batch: DataFrame, late_after_days: int = 30) -> DataFrame:
 
 
 def monitor_late_lines(
-    spark: SparkSession, landing: str, schema: StructType, store: CommittedTable, checkpoint: str,
+    spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None, until_idle: bool = True,
 ) -> None:
     """Per publication month, lines on time and more than 30 days late, as partial counts per batch."""
     stream = landed_files(spark, landing, schema, max_files_per_trigger)
-    _partials_job(spark, stream, _late_partial, store, checkpoint, until_idle)
+    _keep_partials(stream, _late_partial, table, checkpoint, until_idle)
 
 
-def late_lines(store: CommittedTable) -> DataFrame:
-    return store.read().groupBy("month").agg(
+def late_lines(spark: SparkSession, table: str) -> DataFrame:
+    return PartTable(spark, table).read().groupBy("month").agg(
         F.sum("on_time_lines").cast("bigint").alias("on_time_lines"),
         F.sum("on_time_revenue").cast(MONEY_SUM).alias("on_time_revenue"),
         F.sum("late_lines").cast("bigint").alias("late_lines"),
@@ -336,17 +269,17 @@ def _volume_partial(batch: DataFrame) -> DataFrame:
 
 def monitor_export_volume(
     spark: SparkSession, line_landing: str, line_schema: StructType, invoice_landing: str,
-    invoice_schema: StructType, store: CommittedTable, checkpoint: str,
+    invoice_schema: StructType, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None, until_idle: bool = True,
 ) -> None:
     """Per export day and table, files, rows, re-sent rows and amount, as partials per batch."""
     lines = landed_files(spark, line_landing, line_schema, max_files_per_trigger)
     invoices = landed_files(spark, invoice_landing, invoice_schema, max_files_per_trigger)
-    _partials_job(spark, _volume_rows(lines, invoices), _volume_partial, store, checkpoint, until_idle)
+    _keep_partials(_volume_rows(lines, invoices), _volume_partial, table, checkpoint, until_idle)
 
 
-def export_volume(store: CommittedTable) -> DataFrame:
-    return store.read().groupBy("table_name", "day").agg(
+def export_volume(spark: SparkSession, table: str) -> DataFrame:
+    return PartTable(spark, table).read().groupBy("table_name", "day").agg(
         F.countDistinct("source_file").alias("files"),
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("resent_rows").cast("bigint").alias("resent_rows"),

@@ -14,7 +14,6 @@ from billing_audit.functions.times import days_between, moment
 from billing_audit.operators.constraints import constraint_violations
 from billing_audit.operators.validation import FINDING_COLUMNS, findings_review_sample
 from billing_audit.sources import BillingTables
-from billing_audit.storage import CommittedTable
 from billing_audit.streaming import jobs as streams
 
 
@@ -74,31 +73,16 @@ def test_a_landed_file_may_arrive_again(spark, sf001, scratch_dir):
     raw = BillingTables(spark, sf001).positions
     name = raw.agg(F.min("source_file")).first()[0]
     raw = raw.where(F.col("source_file") == name)
-    store = CommittedTable(spark, storage.new_folder(spark, "again"))
+    table = f"{storage.new_database(spark, 'again')}.lines"
     landing = os.path.join(scratch_dir, "landing")
     counts = []
     for _ in range(2):
         raw.coalesce(1).write.mode("append").parquet(landing)
-        streams.ingest_positions(spark, landing, raw.schema, store, os.path.join(scratch_dir, "progress"))
-        counts.append(streams.ingested_positions(store).count())
+        streams.ingest_positions(spark, landing, raw.schema, table, os.path.join(scratch_dir, "progress"))
+        counts.append(streams.ingested_positions(spark, table).count())
     assert counts[0] == counts[1] == raw.select("source_file", "row_index").distinct().count()
 
 
-def test_a_stop_during_the_first_commit_leaves_no_trace(spark):
-    store = CommittedTable(spark, storage.new_folder(spark, "stopped"))
-    rows = spark.range(3)
-    path = store.data_folder("x")
-    rows.write.parquet(path)
-    fs, _ = storage._fs(spark, store.log_folder)
-    # What a stop in the middle of a write leaves: an unfinished file beside the log's own.
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store.log_folder}/.unfinished"), False).close()
-    assert store.commits() == []
-    store.commit_append([path])
-    assert CommittedTable(spark, store.folder).read().count() == 3
-    with pytest.raises(FileExistsError):
-        storage.create_file(spark, f"{store.log_folder}/{0:010d}.json", "{}")
-
-
 def test_gate_without_invoices(spark, sf001, scratch_dir):
     t = BillingTables(spark, sf001)
     t.positions.write.parquet(f"{scratch_dir}/positions.parquet")

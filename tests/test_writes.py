@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from billing_audit import jobs, storage
 from billing_audit.operators import ledger as issues
+from billing_audit.operators.ordinals import with_consecutive_ids
 from billing_audit.operators.revenue import revenue_view
 from billing_audit.plans import delivery, load, refresh
 from billing_audit.plans.ledger import IssueLedger
 from billing_audit.sources import BillingTables
-from billing_audit.storage import CommittedTable
 
 AS_OF = dt.datetime(2025, 1, 15)
 
@@ -39,10 +39,18 @@ def test_ledger_run_appends_every_detection_with_gapless_ids(spark, sf001):
     assert out.where(F.col("issue_id") <= top).exceptAll(prior).count() == 0
 
 
-def test_second_run_appends_again(spark, sf001):
+def _book(spark, sf001, label):
+    issue_log = BillingTables(spark, sf001).issue_log
+    return IssueLedger.start(spark, f"{storage.new_database(spark, label)}.issues", issue_log)
+
+
+def _detections(spark, sf001):
     t = BillingTables(spark, sf001)
-    book = IssueLedger.start(spark, storage.new_folder(spark, "t"), [f"{sf001}/issue_log.parquet"])
-    d = issues.detect_issues(t.typed_positions, t.typed_invoices)
+    return issues.detect_issues(t.typed_positions, t.typed_invoices)
+
+
+def test_second_run_appends_again(spark, sf001):
+    book, d = _book(spark, sf001, "again"), _detections(spark, sf001)
     first = book.append_run(d, AS_OF)
     book.append_run(d, AS_OF)
     assert book.read().count() == 450 + 2 * first.counts["total"]
@@ -50,34 +58,59 @@ def test_second_run_appends_again(spark, sf001):
 
 
 def test_resumed_run_is_applied_exactly_once(spark, sf001):
-    t = BillingTables(spark, sf001)
-    folder = storage.new_folder(spark, "resume")
-    book = IssueLedger.start(spark, folder, [f"{sf001}/issue_log.parquet"])
-    d = issues.detect_issues(t.typed_positions, t.typed_invoices)
-    # A run that stopped after writing its rows but before committing them.
-    book.stage_run(d, AS_OF, "r-1")
-    assert book.read().count() == 450
-    out = jobs.resume_issue_logging(spark, sf001, run_id="r-1", ledger_folder=folder)
-    assert out.count() == 450 + _issue_total(spark, sf001)
-    again = jobs.resume_issue_logging(spark, sf001, run_id="r-1", ledger_folder=folder)
-    assert again.count() == out.count()
+    book = _book(spark, sf001, "resume")
+    # A run that stops while it writes leaves nothing behind.
+    broken = _detections(spark, sf001).withColumn("notes", F.expr("IF(record_id % 97 = 1, raise_error('stopped'), notes)"))
+    with pytest.raises(Exception, match="stopped"):
+        book.append_run(broken, AS_OF, "r-1")
+    assert book.read().count() == 450 and "r-1" not in book.completed_runs()
+    for _ in range(2):
+        out = jobs.resume_issue_logging(spark, sf001, run_id="r-1", name=book.table.name)
+        assert out.count() == 450 + _issue_total(spark, sf001)
+
+
+def test_a_run_without_issues_is_complete_too(spark, sf001):
+    book, d = _book(spark, sf001, "none"), _detections(spark, sf001)
+    assert book.append_run(d.limit(0), AS_OF, "r-1").counts["total"] == 0
+    assert not book.append_run(d, AS_OF, "r-1").appended and book.read().count() == 450
 
 
 def test_reconcile_is_idempotent(spark, sf001):
     t = BillingTables(spark, sf001)
-    book = IssueLedger.start(spark, storage.new_folder(spark, "rec"), [f"{sf001}/issue_log.parquet"])
+    book = _book(spark, sf001, "reconcile")
     detected = issues.detected_triples(t.typed_positions, t.typed_invoices)
     book.reconcile(detected, AS_OF)
     once = book.read()
     rows_once = sorted(once.collect())
+    files = set(once.inputFiles())
     book.reconcile(detected, AS_OF)
-    assert sorted(book.read().collect()) == rows_once
+    assert sorted(book.read().collect()) == rows_once and set(book.read().inputFiles()) == files
     # Every detected triple has an open row; no open row lacks a detection.
     open_triples = once.where(F.col("resolved_date").isNull()).select(*issues.TRIPLE).distinct()
     assert open_triples.exceptAll(detected.distinct()).count() == 0
     assert detected.distinct().exceptAll(open_triples).count() == 0
     prior = spark.read.parquet(f"{sf001}/issue_log.parquet")
     assert once.where(F.col("issue_id") <= 450).count() == prior.count()
+    # One more issue adds a file, and one that is gone rewrites its own part only.
+    one = spark.createDataFrame([("positions", -1, "placeholder_media")], list(issues.TRIPLE))
+    book.reconcile(detected.unionByName(one), AS_OF)
+    more = set(book.read().inputFiles())
+    assert files < more and book.read().count() == len(rows_once) + 1
+    book.reconcile(detected, AS_OF)
+    assert len(more - set(book.read().inputFiles())) == 1
+
+
+@pytest.mark.parametrize("piece", [2_000, 128 << 20])
+def test_ids_do_not_depend_on_how_files_are_cut(spark, scratch_dir, piece):
+    """The ids stay consecutive when the numbering's two scans cut the files differently."""
+    spark.range(5000).repartition(3).write.option("parquet.block.size", 4096).parquet(f"{scratch_dir}/rows")
+    numbered = with_consecutive_ids(spark.read.parquet(f"{scratch_dir}/rows"), 11, "issue_id")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(piece))
+    try:
+        rows = numbered.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r["issue_id"] for r in rows) == list(range(11, 5011)) and len({r["id"] for r in rows}) == 5000
 
 
 def test_replay_matches_a_day_by_day_loop(spark, sf001):
@@ -127,39 +160,59 @@ def test_load_refuses_first_table_with_violations_and_stops(spark, sf001):
     assert report["customers"]["status"] == "skipped"
 
 
-def test_load_replaces_clean_tables(spark, sf001):
+def clean_lines(rows):
+    return rows.dropDuplicates(["position_id"]).where(
+        F.col("invoice_ref").rlike(r"^\d+$") & F.col("customer_ref").rlike(r"^\d{5}$")
+        & F.col("net_amount").rlike(r"^-?\d+\.\d+$") & F.col("media_ref").rlike(r"^\d+$")
+        & F.col("published_at").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    )
+
+
+def test_load_replaces_clean_tables_and_a_refused_load_leaves_them(spark, sf001):
     t = BillingTables(spark, sf001)
-    clean = {
-        "positions": t.positions.dropDuplicates(["position_id"]).where("position_id % 7 = 0")
-        .where(F.col("invoice_ref").rlike(r"^\d+$") & F.col("customer_ref").rlike(r"^\d{5}$")
-               & F.col("net_amount").rlike(r"^-?\d+\.\d+$") & F.col("media_ref").rlike(r"^\d+$")
-               & F.col("published_at").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")),
-        "invoices": t.invoices.limit(0),
-        "customers": t.customers.limit(0),
-    }
-    warehouse = storage.new_folder(spark, "wh")
-    report = {r["table_name"]: r for r in load.load_tables(spark, clean, warehouse).collect()}
-    assert report["positions"]["status"] == "loaded"
-    assert report["positions"]["rows_loaded"] == clean["positions"].count()
-    assert report["customers"]["status"] == "loaded" and report["customers"]["rows_loaded"] == 0
-    stored = CommittedTable(spark, f"{warehouse}/positions").read()
+    clean = {"positions": clean_lines(t.positions).where("position_id % 7 = 0"), "invoices": t.invoices.limit(0), "customers": t.customers.limit(0)}
+    database = storage.new_database(spark, "load")
+    for part in (clean["positions"], clean["positions"].where("position_id % 2 = 0")):
+        report = {r["table_name"]: r for r in load.load_tables(spark, clean | {"positions": part}, database).collect()}
+        assert report["positions"]["status"] == "loaded"
+        assert report["positions"]["rows_loaded"] == part.count()
+        assert report["customers"]["status"] == "loaded" and report["customers"]["rows_loaded"] == 0
+    raw = {"positions": t.positions, "invoices": t.invoices, "customers": t.customers}
+    assert load.load_tables(spark, raw, database).first()["status"] == "refused"
+    stored = spark.newSession().table(f"{database}.positions")
     assert stored.count() == report["positions"]["rows_loaded"]
     assert "source_file" not in stored.columns
 
 
+def test_checked_batches(spark, sf001):
+    lines = clean_lines(BillingTables(spark, sf001).positions)
+    early, late = lines.where("position_id % 2 = 0"), lines.where("position_id % 2 = 1")
+    stored = load.keyed_table(spark, f"{storage.new_database(spark, 'batches')}.lines", lines)
+    for _ in range(2):  # also when it is started again
+        assert load.append_checked_batch(stored, early, "early")["accepted"]
+    assert stored.read().count() == early.count()
+    refused = load.append_checked_batch(stored, late.unionByName(early.limit(1)), "mixed")
+    assert refused == {"accepted": False, "reason": "batch reuses a stored position_id"}
+    assert load.append_checked_batch(stored, late, "late")["accepted"]
+    assert stored.read().count() == lines.count()
+    # Only the batch is shuffled to find reused keys: the stored side is read in its buckets.
+    batch = spark.range(10).select(F.col("id").alias("position_id"))
+    plan = load.reused_keys(batch, stored, "position_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
 def test_file_load_resumes_without_loss_or_repeats(spark, sf001):
     raw = BillingTables(spark, sf001).positions
-    store = CommittedTable(spark, storage.new_folder(spark, "files"))
+    database = storage.new_database(spark, "files")
     names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
-    first = load.load_files_in_order(spark, raw.where(F.col("source_file").isin(names[:7])), store, files_per_job=5)
-    assert first == 7
-    # A stop after writing but before committing: the data folder stays unreferenced.
-    raw.limit(3).write.parquet(store.data_folder("files"))
-    load.load_files_in_order(spark, raw, store, files_per_job=5)
-    out = load.read_loaded_files(store)
+    assert load.load_new_files(raw.where(F.col("source_file").isin(names[:7])), database) == 7
+    before = set(spark.table(f"{database}.lines_by_file").inputFiles())
+    assert load.load_new_files(raw, database) == len(names) - 7
+    out = spark.table(f"{database}.lines_by_file")
+    assert before < set(out.inputFiles())
     assert out.count() == raw.select("source_file", "row_index").distinct().count()
     assert out.select("source_file", "row_index").distinct().count() == out.count()
-    assert load.load_files_in_order(spark, raw, store) == 0
+    assert load.load_new_files(raw, database) == 0
 
 
 def test_gate_strict_partitions_the_rows(spark, sf001):
@@ -180,6 +233,27 @@ def test_delivery_publishes_view_over_loaded_rows(spark, sf001):
     assert 0 < n < full
 
 
+@pytest.mark.parametrize("step", ["held_back_rows", "create_revenue_view"])
+def test_a_stopped_delivery_is_simply_started_again(spark, sf001, monkeypatch, step):
+    t = BillingTables(spark, sf001)
+
+    def deliver(database):
+        view = delivery.run_delivery(spark, t, database, t.issue_log, AS_OF, "d-1")
+        return Counter(view.collect()), Counter(spark.table(f"{database}.issues").drop("issue_id").collect())
+
+    database = storage.new_database(spark, "stopped")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(delivery, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            deliver(database)
+    first = deliver(database)
+    assert deliver(database) == first == deliver(storage.new_database(spark, "whole"))
+
+
 def test_validation_run_reports_total_and_first_findings(spark, sf001):
     findings = jobs.validation_findings(spark, sf001)
     lines = delivery.report_findings(findings)
@@ -192,7 +266,7 @@ def test_validation_run_reports_total_and_first_findings(spark, sf001):
 def test_refresh_merges_parts_in_any_order_and_repeats_change_nothing(spark, data_dir):
     folder = f"{data_dir}/odd"
     whole = BillingTables(spark, folder)
-    ledger = f"{folder}/issue_log.parquet"
+    ledger = whole.issue_log
 
     def part(odd: bool) -> BillingTables:
         half = BillingTables(spark, folder)
@@ -204,13 +278,13 @@ def test_refresh_merges_parts_in_any_order_and_repeats_change_nothing(spark, dat
         return Counter(tuple(r) for r in spark.newSession().table(table).collect())
 
     refresh.refresh(spark, whole, ledger, "refresh_once", AS_OF)
-    first = {t: rows(f"refresh_once_{t}") for t in ("positions", "invoices", "customers", "issues", "revenue_view")}
+    first = {t: rows(f"refresh_once.{t}") for t in ("positions", "invoices", "customers", "issues", "revenue_view")}
     refresh.refresh(spark, whole, ledger, "refresh_once", AS_OF)
     for table, before in first.items():
-        assert before and rows(f"refresh_once_{table}") == before
+        assert before and rows(f"refresh_once.{table}") == before
     for odd in (True, False):
         refresh.refresh(spark, part(odd), ledger, "refresh_parts", AS_OF)
     for table in ("positions", "invoices", "customers", "revenue_view"):
-        assert rows(f"refresh_parts_{table}") == first[table]
-    stored = [spark.table(f"refresh_once_{t}") for t in ("positions", "invoices", "customers")]
+        assert rows(f"refresh_parts.{table}") == first[table]
+    stored = [spark.table(f"refresh_once.{t}") for t in ("positions", "invoices", "customers")]
     assert Counter(tuple(r) for r in revenue_view(*stored).collect()) == first["revenue_view"]

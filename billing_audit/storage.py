@@ -84,6 +84,7 @@ class PartTable:
         return {unquote(r["partition"].removeprefix("part=")) for r in rows}
 
     def with_parts(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)  # another session, such as a stream's, may have written
         return self.spark.table(self.name)
 
     def read(self, but: str | None = None) -> DataFrame:

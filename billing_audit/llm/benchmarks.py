@@ -9,12 +9,17 @@ shingles of the item.
 
 The items are compared in blocks of bounded size, each sent to all tasks; documents are not shuffled.
 
-Defined cases: an item with fewer than five words, or without text, is never found, for its words occur by chance; a
+An item with fewer than five words between blanks, such as one in Chinese, Japanese or Thai, is one piece: it is found
+where it stands whole, with a blank or the text's edge on both sides if it has blanks itself.
+
+Defined cases: such a short item with less than ``LEAST_BYTES`` of text is never found, for it occurs by chance; a
 document without text contains nothing; repeated rows are reported as often as they occur; other columns are ignored.
 """
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +34,19 @@ from billing_audit.llm.tokens import chunks
 #: Bytes of item text in a block, which every task holds.
 BLOCK_BYTES = 16_000_000
 
+#: Bytes of text that an item of fewer than five words needs to be searched.
+LEAST_BYTES = 20
+
 #: Bits of a shingle hash that the first, coarse look-up uses.
 _COARSE = np.uint64(64 - 22)
 
 
+def _plain(text: str | None) -> str:
+    """A-Z in lower case, and one blank for each run of white space."""
+    words = re.split(r"[\x20\x09-\x0D]+", (text or "").strip(" \t\n\x0b\f\r"))
+    return re.sub("[A-Z]+", lambda m: m.group().lower(), " ".join(words))
+
+
 class ItemIndex:
     """Sketches and shingle sets of one block of items."""
 
@@ -43,6 +57,8 @@ class ItemIndex:
         self.sizes = np.diff(bounds)
         words = np.array([len((t or "").split()) for t in texts.to_pylist()])
         self.sizes[words < SHINGLE] = 0
+        plain = [_plain(t) for t in texts.to_pylist()]
+        self.whole = [(i, t) for i, t in enumerate(plain) if words[i] < SHINGLE and len(t.encode()) >= LEAST_BYTES]
         self.needed = np.ceil(containment * self.sizes - 1e-9).astype(np.int64)
         owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
         known = self.sizes[owner] > 0
@@ -56,6 +72,33 @@ class ItemIndex:
         order = np.argsort(hashes[known], kind="stable")
         self.hashes, self.owners = hashes[known][order], owner[known][order]
 
+    @functools.cached_property
+    def whole_items(self):
+        """All short items in one automaton, which reads a text once."""
+        from ahocorasick import Automaton
+
+        automaton = Automaton()
+        numbers: dict[str, list[int]] = {}
+        for i, text in self.whole:
+            numbers.setdefault(f" {text} " if " " in text else text, []).append(i)
+        for text, items in numbers.items():
+            automaton.add_word(text, items)
+        automaton.make_automaton()
+        return automaton
+
+    def find_whole(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        """Items of fewer than five words, each of them one piece."""
+        pairs = []
+        for row, text in enumerate(chunk.column("text").to_pylist()):
+            items = {i for _, found in self.whole_items.iter(f" {_plain(text)} ") for i in found}
+            pairs += [(row, i) for i in sorted(items)]
+        docs, items = np.array(pairs, np.int64).reshape(-1, 2).T
+        return self._found(chunk, docs, items, np.ones(len(docs), np.int64), np.ones(len(docs)))
+
+    def _found(self, chunk: pa.RecordBatch, docs, items, shared, containment) -> pa.RecordBatch:
+        columns = [chunk.column("doc_id").take(pa.array(docs)), self.ids.take(pa.array(items)), pa.array(shared), pa.array(containment)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "n_shared", "containment"])
+
     def find(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         hashes, bounds = shingle_sets(chunk.column("text"))
         maybe = np.flatnonzero(self.coarse[hashes >> _COARSE])
@@ -71,15 +114,7 @@ class ItemIndex:
         docs, items = pairs // max(len(self.ids), 1), pairs % max(len(self.ids), 1)
         found = shared >= self.needed[items]
         docs, items, shared = docs[found], items[found], shared[found]
-        return pa.RecordBatch.from_arrays(
-            [
-                chunk.column("doc_id").take(pa.array(docs)),
-                self.ids.take(pa.array(items)),
-                pa.array(shared.astype(np.int64)),
-                pa.array(shared / self.sizes[items]),
-            ],
-            ["doc_id", "item_id", "n_shared", "containment"],
-        )
+        return self._found(chunk, docs, items, shared.astype(np.int64), shared / self.sizes[items])
 
 
 def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.75) -> DataFrame:
@@ -99,6 +134,8 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.75) -
         def search(batch: pa.RecordBatch, index=index) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batch):
                 yield index.value.find(chunk)
+                if index.value.whole:
+                    yield index.value.find_whole(chunk)
 
         kind = rows.schema["item_id"].dataType.simpleString()
         part = map_batches(docs, search, f"doc_id long, item_id {kind}, n_shared long, containment double")

@@ -39,6 +39,7 @@ _SCATTER = 0.9  # share of a language's documents that tell how far its texts sc
 _MARGIN = 8  # times that distance from the median is still accepted
 _CLASS = 50  # calibration documents in a class of similar length, at least
 _CLASSES = 8
+_FEW = 4  # fewer calibration documents set no limit of their own
 
 
 def _letters(words: pa.Array) -> pa.Array:
@@ -191,7 +192,7 @@ class LanguageModel:
         own = entropies[np.arange(len(truth)), truth]
         for i in range(len(self.languages)):
             mine = np.flatnonzero(truth == i)
-            if len(mine) < 20:
+            if len(mine) < _FEW:
                 continue
             mine = mine[np.argsort(letters[mine], kind="stable")]
             classes = np.array_split(mine, min(max(len(mine) // _CLASS, 1), _CLASSES))
@@ -200,6 +201,12 @@ class LanguageModel:
                 self.usual[i, k] = np.median(letters[some]), usual, _MARGIN * (high - usual)
                 if k < len(classes) - 1:
                     self.longest[i, k] = letters[some].max()
+        # Languages with too few documents of their own take the limits of the most lenient other one.
+        reach = self.usual[:, 0, 1] + self.usual[:, 0, 2]
+        known = np.isfinite(reach)
+        if known.any():
+            lenient = int(np.argmax(np.where(known, reach, -np.inf)))
+            self.longest[~known], self.usual[~known] = self.longest[lenient], self.usual[lenient]
 
     def accepts(self, entropies: np.ndarray, letters: np.ndarray) -> np.ndarray:
         """Whether each text is as likely as texts of its language and length are; shorter texts may scatter more."""

@@ -311,7 +311,8 @@ def scored(docs: DataFrame, model: MarkovModel, rare: DataFrame) -> DataFrame:
                 )
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, missing array<long>"
-    first = written(docs.mapInArrow(score, schema), "likelihoods")
+    # Ids may repeat or be null, so rows get a key of their own.
+    first = written(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "likelihoods")
     # Words taken as unknown so far that do have a count, if a small one.
     unknown = docs.sparkSession.createDataFrame(
         pa.table({"ending": np.arange(ENDINGS), "unknown": model.unknown(), "mass": model.mass})
@@ -322,12 +323,12 @@ def scored(docs: DataFrame, model: MarkovModel, rare: DataFrame) -> DataFrame:
         (F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("base_gain"),
     )
     found = (
-        first.select("doc_id", F.explode("missing").alias("word"))
+        first.select("row", F.explode("missing").alias("word"))
         .join(gains.hint("merge"), "word")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.count(F.lit(1)).alias("known"), F.sum("gain").alias("gain"), F.sum("base_gain").alias("base_gain"))
     )
-    return first.drop("missing").join(found, "doc_id", "left").select(
+    return first.drop("missing").join(found, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -52,8 +53,12 @@ HEADERS = {
     "refers_to": "WARC-Refers-To",
 }
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload_length long, payload binary"
-#: The committed archives of a folder.
-LISTING = "_archives.json"
+#: Columns whose values stand in angle brackets in an archive.
+IDENTIFIERS = ("record_id", "refers_to")
+#: What a revisit record says about itself: its payload is that of the record it refers to.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Each completed write lists its archives in a file of its own, whose name begins with this.
+LISTING = "_archives-"
 _MEMBER = b"\x1f\x8b\x08"
 _BATCH_BYTES = 16_000_000
 
@@ -72,7 +77,7 @@ def payload_digest(payload: Column) -> Column:
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))  # Arrow knows one name for what Spark calls s3a
 
 
 class WarcDataSource(DataSource):
@@ -128,12 +133,16 @@ class WarcReader(DataSourceReader):
         info = system.get_file_info(path)
         if info.type == fs.FileType.File:
             files = [info]
-        elif system.get_file_info(f"{path}/{LISTING}").type == fs.FileType.File:
-            with system.open_input_stream(f"{path}/{LISTING}") as listing:
-                files = system.get_file_info([f"{path}/{name}" for name in json.loads(listing.read())])
         else:
             found = system.get_file_info(fs.FileSelector(path, recursive=True))
             files = [f for f in found if f.path.endswith(".warc.gz")]
+            listings = [f.path for f in found if f.base_name.startswith(LISTING)]
+            if listings:  # of archives written here, only those of completed writes count
+                names = set()
+                for listing in listings:
+                    with system.open_input_stream(listing) as stream:
+                        names.update(json.loads(stream.read()))
+                files = [f for f in files if f.base_name in names]
         pieces = [
             Piece(f.path, at, min(at + self.split, f.size)) for f in files for at in range(0, f.size, self.split)
         ]
@@ -162,6 +171,8 @@ class WarcReader(DataSourceReader):
             member = Member(file, at)
             headers = _parse(member.until(b"\r\n\r\n"))
             row = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
+            for column in IDENTIFIERS:
+                row[column] = row[column] and row[column].strip("<>")
             row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
             if self._wanted(row):
                 length = int(headers.get("content-length", 0))
@@ -303,7 +314,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         system, folder = _open(self.path)
         system.create_dir(folder, recursive=True)
-        with system.open_output_stream(f"{folder}/{LISTING}") as listing:
+        with system.open_output_stream(f"{folder}/{LISTING}{uuid.uuid4().hex}.json") as listing:
             listing.write(json.dumps(sorted(m.name for m in messages if m and m.name)).encode())
 
 
@@ -317,7 +328,10 @@ def _record(row: dict) -> bytes:
         value = row.get(column)
         if value is not None:
             value = " ".join(value.split()) if column == "target_uri" else value
+            value = f"<{value}>" if column in IDENTIFIERS else value
             lines.append(f"{name}: {'sha1:' * (column == 'payload_digest')}{value}")
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {PROFILE}")
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + len(payload)}"]
     return b"".join(["\r\n".join(lines).encode(), b"\r\n\r\n", http, payload, b"\r\n\r\n"])
 

@@ -101,3 +101,17 @@ def test_empty_tables(spark):
 def test_every_document_has_one_row(spark, sf001, job):
     ids = [r.doc_id for r in job(spark, sf001).collect()]
     assert sorted(ids) == sorted(r.doc_id for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id").collect())
+
+
+def test_short_items_and_items_without_blanks(spark):
+    """Made-up items of fewer than five words: found whole, unless they are too short to mean anything."""
+    items = [("q1", "日本で一番高い山は何ですか"), ("q2", "the CAPITAL of\tFrance"), ("q3", "yes"), ("q4", "incomprehensibilities matter")]
+    texts = [
+        (1, "序文。日本で一番高い山は何ですか。答え"),
+        (2, "He said: name the  capital\nof France and more"),
+        (3, "yes it does, and incomprehensibilities matters"),
+        (4, None),
+        (5, "incomprehensibilities matter"),
+    ]
+    found = benchmarks.contaminated(documents(spark, texts), spark.createDataFrame(items, "item_id string, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, "q1"), (2, "q2"), (5, "q4")}

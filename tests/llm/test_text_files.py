@@ -157,3 +157,13 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf01):
 
 def test_every_page_has_one_record(spark, sf001):
     assert jobs.archived_pages(spark, sf001).count() == spark.read.parquet(f"{sf001}/pages.parquet").count()
+
+
+def test_later_writes_add_to_earlier_ones(spark, scratch_dir):
+    warc.register(spark)
+    pages = spark.createDataFrame([(1, "http://a", "x"), (2, "http://b", "y"), (3, "http://c", "x")], "page_id long, url string, html string")
+    for part in (pages.filter("page_id <> 2"), pages.filter("page_id = 2")):
+        warc.archived_pages(part, "2025-01-01T00:00:00Z").write.format("warc").mode("append").save(f"{scratch_dir}/parts")
+    read = spark.read.format("warc").load(f"{scratch_dir}/parts")
+    found = {(r.record_id, r.record_type, r.refers_to) for r in read.collect()}
+    assert found == {("urn:page:1", "revisit", "urn:page:3"), ("urn:page:2", "response", None), ("urn:page:3", "response", None)}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 
@@ -91,15 +93,41 @@ def test_states_help_on_unseen_documents(spark, sf01):
 
 
 def test_rare_words_count_the_same_wherever_they_are_looked_up(spark, monkeypatch):
-    docs = documents(spark, list(dict(odd_documents()).items()))
+    # Repeated and missing ids, too: made-up rows beside the odd ones.
+    docs = documents(spark, [*odd_documents(), (3, "one two three"), (None, "one two three four"), (None, "again one")])
     results = []
     for held in (1_000_000, 5):
         monkeypatch.setattr(markov, "LOOKED_UP", held)
         monkeypatch.setattr(markov, "FREQUENT", 3)
         rows = markov.scored(docs, *markov.learned_model(docs, passes=1)).collect()
-        results.append({r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows})
+        found = [(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 5), round(r.score, 5)) for r in rows]
+        results.append(sorted(found, key=str))
     assert results[0] == results[1]
-    assert results[0][6][0] == 1  # a null text is one end token
+    assert {r[1] for r in results[0] if r[0] == 6} == {1}  # a null text is one end token
+    # Plain counts: every document of the corpus was learned from.
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m.group().lower(), r.text or "")) for r in docs.collect()]
+    counts = Counter(w for t in tokens for w in [*t, None])
+    total, kinds = counts.total(), len(counts)
+    want = [(len(t) + 1, round(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in [*t, None]), 3)) for t in tokens]
+    assert sorted((r[1], round(r[3], 3)) for r in results[0]) == sorted(want)
+    assert all(r[1] == r[2] for r in results[0])
+
+
+def test_random_letters_are_rejected_beside_a_small_language(spark):
+    """Made-up languages of 400 and 40 documents, and one of 5."""
+    draw = random.Random(2)
+
+    def words(letters, n=60):
+        pool = ["".join(draw.choices(letters, k=5)) for _ in range(60)]
+        return lambda: " ".join(draw.choices(pool, k=n))
+
+    kinds = {"large": (words("abcdefgh"), 400), "small": (words("stuvwxyz"), 40), "tiny": (words("ijklmnop"), 5)}
+    rows = [(1000 * k + i, text(), lang) for k, (lang, (text, n)) in enumerate(kinds.items()) for i in range(n)]
+    model = language.learned_model(documents(spark, rows))
+    junk = [(i, " ".join("".join(draw.choices("qrstuvwxyzijkl", k=5)) for _ in range(60))) for i in range(50)]
+    assert sum(r.accepted for r in language.identified(documents(spark, junk), model).collect()) <= 2
+    own = [(i, kinds[lang][0]()) for lang in ("large", "small") for i in range(50)]
+    assert sum(r.accepted for r in language.identified(documents(spark, own), model).collect()) >= 95
 
 
 def test_toxic_documents_that_the_model_has_not_seen(spark, data_dir):

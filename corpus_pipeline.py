@@ -22,9 +22,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = similar.similar_groups(docs).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids may repeat or be missing, so documents are told apart by id and text.  Of rows equal in both, one stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("text", "doc_id"))
+    groups = similar.similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    ids = keyed.select("_key", "doc_id").groupBy("_key").agg(F.min("doc_id").alias("id"))
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(ids, "_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_key")).alias("first"))
+    kept = first.select("first._key")
+    return keyed.join(kept.hint("merge"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -56,7 +56,8 @@ def as_whole(c: Column | str) -> Column:
     d = as_number(c)
     # Many decimals would be rounded away by the number type, so plain text decides by its digits.
     whole = F.when(_plain(c), F.trim(present_text(c)).rlike(_PLAIN_WHOLE)).otherwise(d == F.floor(d))
-    return F.when(whole, d.try_cast("bigint"))
+    # Most fields are plain digits, which need none of this.
+    return F.coalesce(F.trim(present_text(c)).try_cast("bigint"), F.when(whole, d.try_cast("bigint")))
 
 
 def as_truncated(c: Column | str) -> Column:

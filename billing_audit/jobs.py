@@ -369,6 +369,19 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return settlement.revenue_restatements(t.typed_positions, t.typed_invoices)
 
 
+def recover_publisher_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per publisher, with lines that name no publisher under that of their invoice."""
+    lines, invoices = latest_positions(spark, folder), latest_invoices(spark, folder)
+    return settlement.recovered_revenue(lines, invoices, _t(spark, folder).typed_customers)
+
+
+def month_end_receivables(
+    spark: SparkSession, folder: str, first: str = "2022-01-01", last: str = "2024-12-01"
+) -> DataFrame:
+    """What each publisher owed at the end of every month, by age of the invoices."""
+    return settlement.month_end_receivables(latest_invoices(spark, folder), first, last)
+
+
 def ledger_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.snapshot_changes(_t(spark, folder).issue_log, read_table(spark, folder, "issue_log_later"))
 

@@ -3,7 +3,9 @@
 * ``revenue_bridge`` puts every exported line under exactly one outcome, from repeated rows to paid revenue of a real
   media item, so the steps add up to all that was billed;
 * ``allocated_payments`` spreads each invoice's payment over its lines, to the last fraction of a cent;
-* ``revenue_restatements`` shows how an invoice month's revenue changed as late and corrected exports came in.
+* ``revenue_restatements`` shows how an invoice month's revenue changed as late and corrected exports came in;
+* ``recovered_revenue`` puts every line under one publisher, if need be that of its invoice;
+* ``month_end_receivables`` shows what each publisher owed at every month end.
 
 Lines meet invoices after their versions are settled; running figures are windows that read their rows in order, one by
 one, so no task holds a whole group in memory.
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billing_audit.operators.audit import MONEY_SUM, is_placeholder, lacks_payment, month_of
+from billing_audit.operators.joins import join_spreading_nulls
 from billing_audit.operators.versions import VERSION_ORDER, latest_by_key
 
 #: Outcomes of an exported line in the order in which they are decided.
@@ -188,3 +191,61 @@ def revenue_restatements(positions: DataFrame, invoices: DataFrame) -> DataFrame
         F.sum("change").over(so_far).cast(MONEY_SUM).alias("revenue"),
         F.col("change").cast("decimal(30,4)").alias("change"),
     )
+
+
+def recovered_revenue(lines: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines and revenue per publisher number, with each line under one known number or none.
+
+    ``lines`` and ``invoices`` have each key once.  A line whose own number is missing or names no publisher goes to the
+    publisher of its invoice; ``recovered_lines`` and ``recovered_revenue`` tell how much a publisher gains that way.
+    """
+    known = customers.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("_known")).distinct()
+    own = lines.join(known, lines["customer_id"] == known["_known"], "left").select(
+        "position_id", "net_amount", "_known", F.when(F.col("_known").isNull(), F.col("invoice_id")).alias("_ask")
+    )
+    billed = invoices.join(known, invoices["customer_id"] == known["_known"]).select(
+        F.col("invoice_id").alias("_invoice"), F.col("_known").alias("_billed")
+    )
+    # Most lines need no invoice; they are spread instead of meeting under a null key.
+    found = join_spreading_nulls(own, billed, "_ask", "_invoice", "left", ("position_id",))
+    amount = F.coalesce("net_amount", F.lit(0))
+    recovered = F.col("_known").isNull() & F.col("_billed").isNotNull()
+    return found.groupBy(F.coalesce("_known", "_billed").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(amount).cast(MONEY_SUM).alias("revenue"),
+        F.count_if(recovered).alias("recovered_lines"),
+        F.sum(F.when(recovered, amount).otherwise(0)).cast(MONEY_SUM).alias("recovered_revenue"),
+    )
+
+
+def month_end_receivables(invoices: DataFrame, first: str, last: str) -> DataFrame:
+    """What each publisher owed at the end of every month from ``first`` to ``last`` (first days of months), by age.
+
+    An invoice is open from the month of its date until the month before its payment, so it unfolds into those months
+    only, and partial sums are formed before anything is shuffled.
+    """
+    billed, paid = F.col("invoice_date").cast("date"), F.col("payment_date").cast("date")
+    until = F.when(~lacks_payment(), F.add_months(F.trunc(paid, "month"), -1)).otherwise(F.lit(last).cast("date"))
+    open_months = invoices.where(billed.isNotNull()).select(
+        "customer_id",
+        billed.alias("_billed"),
+        F.coalesce("net_total", F.lit(0)).alias("_total"),
+        F.greatest(F.trunc(billed, "month"), F.lit(first).cast("date")).alias("_from"),
+        F.least(until, F.lit(last).cast("date")).alias("_until"),
+    )
+    months = F.explode(F.sequence("_from", "_until", F.expr("INTERVAL 1 MONTH")))
+    owed = open_months.where("_from <= _until").select("customer_id", "_billed", "_total", months.alias("_month"))
+    owed = owed.withColumn("month_end", F.last_day("_month"))
+    age = F.datediff("month_end", "_billed")
+
+    def total(oldest: int | None, youngest: int):
+        within = age >= youngest if oldest is None else age.between(youngest, oldest)
+        return F.sum(F.when(within, F.col("_total")).otherwise(0)).cast(MONEY_SUM)
+
+    return owed.groupBy("month_end", "customer_id").agg(
+        F.count(F.lit(1)).alias("open_invoices"),
+        total(30, 0).alias("up_to_30"),
+        total(60, 31).alias("up_to_60"),
+        total(90, 61).alias("up_to_90"),
+        total(None, 91).alias("over_90"),
+    )

@@ -753,3 +753,35 @@ SELECT * EXCLUDE (oid, nid, diff),
             WHEN diff = 'resolved_date' AND old_resolved_date IS NULL THEN 'closed' ELSE 'altered' END AS change,
        CASE WHEN oid IS NOT NULL AND nid IS NOT NULL THEN diff END AS changed_columns
 FROM d WHERE oid IS NULL OR nid IS NULL OR diff <> ''"""
+
+
+RECOVER_PUBLISHER_REVENUE = f"""
+WITH lines AS ({LATEST_POSITIONS}), bills AS ({LATEST_INVOICES}),
+known AS (SELECT DISTINCT customer_id AS k FROM ({TYPED_CUSTOMERS}) WHERE customer_id IS NOT NULL),
+found AS (
+  SELECT COALESCE(l.net_amount, 0) AS amount, own.k AS own, billed.k AS billed
+  FROM lines l LEFT JOIN known own ON l.customer_id = own.k
+  LEFT JOIN bills b ON l.invoice_id = b.invoice_id LEFT JOIN known billed ON b.customer_id = billed.k
+)
+SELECT COALESCE(own, billed) AS customer_id, count(*) AS lines, sum(amount) AS revenue,
+       count(*) FILTER (own IS NULL AND billed IS NOT NULL) AS recovered_lines,
+       COALESCE(sum(amount) FILTER (own IS NULL AND billed IS NOT NULL), 0) AS recovered_revenue
+FROM found GROUP BY 1
+"""
+
+MONTH_END_RECEIVABLES = f"""
+WITH bills AS ({LATEST_INVOICES}),
+ends AS (SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end
+         FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) t(m)),
+owed AS (
+  SELECT month_end, customer_id, COALESCE(net_total, 0) AS total, month_end - CAST(invoice_date AS DATE) AS age
+  FROM ends JOIN bills ON CAST(invoice_date AS DATE) <= month_end
+  WHERE payment_date IS NULL OR paid_gross IS NULL OR CAST(payment_date AS DATE) > month_end
+)
+SELECT month_end, customer_id, count(*) AS open_invoices,
+       sum(CASE WHEN age <= 30 THEN total ELSE 0 END) AS up_to_30,
+       sum(CASE WHEN age BETWEEN 31 AND 60 THEN total ELSE 0 END) AS up_to_60,
+       sum(CASE WHEN age BETWEEN 61 AND 90 THEN total ELSE 0 END) AS up_to_90,
+       sum(CASE WHEN age > 90 THEN total ELSE 0 END) AS over_90
+FROM owed GROUP BY month_end, customer_id
+"""

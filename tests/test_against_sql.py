@@ -49,6 +49,8 @@ CASES = {
     "duplicate_position_ids": expected.DUPLICATE_POSITION_IDS,
     "revenue_bridge": expected.REVENUE_BRIDGE,
     "revenue_restatements": expected.REVENUE_RESTATEMENTS,
+    "recover_publisher_revenue": expected.RECOVER_PUBLISHER_REVENUE,
+    "month_end_receivables": expected.MONTH_END_RECEIVABLES,
     "ledger_snapshot_diff": expected.LEDGER_SNAPSHOT_DIFF,
     "orphan_position_revenue": expected.ORPHAN_POSITION_REVENUE,
     "lines_for_media": expected.LINES_FOR_MEDIA,

@@ -102,9 +102,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return markov.scored(docs, model, rare).withColumn("held_out", _fold(5) == 1)
 
 
-def anonymous_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """All documents with personal data and secrets replaced by surrogates."""
-    return private.anonymised(read(spark, folder, "documents"), key)
+def anonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates; ``key`` defaults to ``SURROGATE_KEY``."""
+    return private.anonymised(read(spark, folder, "documents"), key or private.secret_key())
 
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:

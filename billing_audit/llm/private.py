@@ -1,11 +1,14 @@
 """Replacing personal data and secrets by surrogates that keep texts natural.
 
 Found are e-mail addresses, IPv4 addresses, payment card, phone, bank account (IBAN) and social security numbers, access
-keys, and names that follow a title.  Each entity gets a surrogate of its own type, drawn by a secret key:
+keys, and names that follow a title.  A name found once is replaced wherever it stands in its document as a capitalised
+word, with or without a title, even where the same word means something else.  Each entity gets a surrogate of its own
+type, drawn by a secret key:
 
 * numbers keep their punctuation, cards also their first digit and a valid check digit, phones their first digit;
 * letters stay letters and digits stay digits in addresses and keys; an e-mail address keeps its top-level domain;
 * given names keep the gender that the title tells, and names keep their script (Latin or Cyrillic); upper case stays.
+  "Dr. Ann Field" takes its gender from "Mrs. Ann Field" if the document has both, else it gets a neutral name.
 
 One entity has one surrogate in the whole corpus, however it is written ("Mr. Stone" and "Mr. Paul Stone" keep their
 surname in common), and two entities never share one: clashes, also with entities that occur themselves, are drawn again
@@ -18,6 +21,10 @@ are kept apart by their text; a null id is treated as one more id; further colum
 
 from __future__ import annotations
 
+import os
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +32,15 @@ from billing_audit.llm.frames import written
 
 _MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин", "Г-н")
 _FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Г-жа")
-_TITLE = rf"(?:{'|'.join(form for t in (*_MALE, *_FEMALE) for form in (t, t.upper()))})\.?"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+_NEUTRAL = ("Dr", "Prof", "Doctor", "Professor", "Доктор", "Профессор")
+_TITLE = rf"(?:{'|'.join(form for t in (*_MALE, *_FEMALE, *_NEUTRAL) for form in (t, t.upper()))})\.?"
+_NAME = r"\p{Lu}(?:(?!['’][sS](?!\p{L}))['’]?\p{L}|-\p{Lu})+"  # without the endings of "Stone's" and "Stone-built"
+_INITIALS = r"(?: \p{Lu}\.){0,3}"
+#: Parts of names that are also articles or prepositions, so they are replaced beside a title only.
+_PARTICLES = (
+    "al", "bin", "da", "das", "de", "del", "den", "der", "des", "di", "die", "do", "dos", "du", "el", "la", "las", "le", "les",
+    "los", "the", "van", "von",
+)
 
 #: Countries by the length of their bank account numbers (IBAN).
 _IBAN_LENGTHS = {
@@ -62,10 +76,12 @@ PATTERNS = {
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": _PHONE,
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<!\p{{L}}){_TITLE} {_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\p{{L}}){_TITLE}(?: {_TITLE})*{_INITIALS} {_NAME}(?:{_INITIALS} {_NAME}){{0,2}}",
 }
 #: All of them.  The look-ahead passes over the inside of words, where none can begin, without trying each in turn.
 _ANY = rf"(?=[\d+(]|(?<!\p{{L}})\S)(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
+#: In texts with a titled name, every capitalised word as well.
+_ANY_OR_WORD = rf"{_ANY}|(?<!\p{{L}}){_NAME}"
 _NUMBERS = ("iban", "card", "phone", "ssn")
 _DRAWS = 200
 
@@ -81,16 +97,21 @@ def _parts(value: Column) -> Column:
     """The separately replaced parts of a match: kind, text as written, and what its entity is known by."""
     kind = _kind(value)
     words = F.split(value, " ")
-    gender = F.when(F.lower(F.rtrim(words[0], F.lit("."))).isin(*map(str.lower, _FEMALE)), "f").otherwise("m")
+
+    def titled(titles: tuple[str, ...]) -> Column:
+        return F.exists(words, lambda word: F.lower(F.rtrim(word, F.lit("."))).isin(*map(str.lower, titles)))
+
+    gender = F.when(titled(_FEMALE), "f").when(titled(_MALE), "m").otherwise("n")
 
     def name_part(word: Column, i: Column) -> Column:
         script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
         role = F.when(i == F.size(words) - 1, "surname").otherwise(F.concat(F.lit("given-"), gender))
-        known_as = F.when(i > 0, F.lower(word))  # the title stays
+        known_as = F.when(~word.rlike(rf"^(?:{_TITLE}|\p{{Lu}}\.)$"), F.lower(word))  # titles and initials stay
         return F.struct(F.concat_ws("-", role, script).alias("kind"), word.alias("written"), known_as.alias("entity"))
 
     plain = F.when(kind.isin(*_NUMBERS), F.regexp_replace(F.lower(value), r"[^\p{L}\d]", "")).otherwise(F.lower(value))
-    one = F.array(F.struct(kind.alias("kind"), value.alias("written"), plain.alias("entity")))
+    some = F.coalesce(kind, F.lit("word"))
+    one = F.array(F.struct(some.alias("kind"), value.alias("written"), plain.alias("entity")))
     return F.when(kind == "name", F.transform(words, name_part)).otherwise(one)
 
 
@@ -134,7 +155,7 @@ def _surrogate(kind: Column, entity: Column, key: str, draw: Column) -> Column:
     octets = [F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int") for i in range(4)]
     sounds = [F.translate(F.substring(digest, 1 + i, 1), "0123456789abcdef", "bdfgklmnprstvzhj") for i in (0, 2, 4)]
     vowels = [F.translate(F.substring(digest, 1 + i, 1), "0123456789abcdef", "aeiouaeiouaeioua") for i in (1, 3, 5)]
-    ending = F.when(kind.startswith("given-f"), "a").when(kind.startswith("given-m"), "o").otherwise("er")
+    ending = F.when(kind.startswith("given-f"), "a").when(kind.startswith("given-m"), "o").when(kind.startswith("given-n"), "i").otherwise("er")
     syllables = F.transform(
         _characters(F.substring(digest, F.lit(7), more)),
         lambda c: F.concat(F.translate(c, "0123456789abcdef", "bdfgklmnprstvzhj"), F.translate(c, "0123456789abcdef", "aeiouaeiouaeioua")),
@@ -196,36 +217,69 @@ def _as_written(kind: Column, text: Column, surrogate: Column) -> Column:
     return F.when(shouted, F.upper(filled)).when(kind.rlike("latin|cyrillic"), F.initcap(filled)).otherwise(filled)
 
 
+def secret_key() -> str:
+    """The secret in ``SURROGATE_KEY``; without it a new one for each run, so that nobody can recompute surrogates."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def _with_names_carried(found: DataFrame) -> DataFrame:
+    """``found`` with capitalised words as what a title elsewhere in their document shows them to be.
+
+    Words that no title tells about lose their entity, so they stay as they are.
+    """
+    name, word = F.col("kind").rlike("^(?:given|surname)-"), F.col("kind") == "word"
+    known = (
+        found.filter(name & ~F.col("entity").isin(*_PARTICLES))
+        .groupBy("_row", "entity")
+        .agg(F.min("kind").alias("known"))  # a gender before none, a given name before a surname
+    )
+    unsure = word | (F.col("kind").startswith("given-n") & F.col("entity").isNotNull())
+    told = found.filter(unsure).join(known, ["_row", "entity"], "left")
+    told = told.withColumn("entity", F.when(~word | F.col("known").isNotNull(), F.col("entity")))
+    told = told.withColumn("kind", F.coalesce("known", "kind")).select(found.columns)
+    return found.filter(~unsure).unionByName(told)
+
+
 def anonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``; all columns stay.
 
-    The same ``key`` gives the same surrogates, so keep it as secret as the texts.
+    The same ``key`` and documents give the same surrogates, so keep it as secret as the texts.  In other documents an entity
+    can get another one, if its first surrogate clashes there.
     """
     row = F.xxhash64("doc_id", "text")
     part = F.col("part")
+
+    def by_pattern(cut: Callable[[Column], Column]) -> Column:
+        return F.when(F.col("text").rlike(PATTERNS["name"]), cut(F.lit(_ANY_OR_WORD))).otherwise(cut(F.lit(_ANY)))
+
+    matches = by_pattern(lambda pattern: F.regexp_extract_all("text", pattern, F.lit(0)))
     found = (
-        docs.select(row.alias("_row"), F.posexplode(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))).alias("at", "match"))
+        docs.select(row.alias("_row"), F.posexplode(matches).alias("at", "match"))
         .distinct()
         .select("_row", "at", F.posexplode(_parts(F.col("match"))).alias("word", "part"))
         .select("_row", "at", "word", part["kind"].alias("kind"), part["written"].alias("written"), part["entity"].alias("entity"))
     )
-    found = written(found, "matches")
-    chosen = surrogates(found.filter("entity IS NOT NULL").select("kind", "entity"), key)
+    found = _with_names_carried(written(found, "matches"))
+    entities, others = found.filter("entity IS NOT NULL"), found.filter("entity IS NULL")
+    chosen = surrogates(entities.select("kind", "entity"), key)
     new = F.coalesce(_as_written(F.col("kind"), F.col("written"), F.col("surrogate")), F.col("written"))
-    pieces = F.sort_array(F.collect_list(F.struct("at", "word", "new")))
+
+    def in_order(place: str) -> Column:
+        return F.transform(F.sort_array(F.collect_list(F.struct(place, "new"))), lambda x: x["new"])
+
     replaced = (
-        found.join(chosen, ["kind", "entity"], "left")
+        entities.join(chosen, ["kind", "entity"], "left")
         .select("_row", "at", "word", new.alias("new"))
+        .unionByName(others.select("_row", "at", "word", F.col("written").alias("new")))
+        .repartition("_row")
+        .groupBy("_row", "at")
+        .agg(F.array_join(in_order("word"), " ").alias("new"))
         .groupBy("_row")
-        .agg(pieces.alias("_new"))
+        .agg(in_order("at").alias("_new"))
     )
-    between = F.split("text", _ANY, -1)
-
-    def filled(text: Column, i: Column) -> Column:
-        here = F.transform(F.filter("_new", lambda x: x["at"] == i), lambda x: x["new"])
-        return F.concat(text, F.array_join(here, " "))
-
-    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(F.transform(between, filled), ""))
+    between = by_pattern(lambda pattern: F.split("text", pattern, -1))
+    filled = F.zip_with(between, "_new", lambda text, match: F.concat(text, F.coalesce(match, F.lit(""))))
+    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(filled, ""))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row.alias("_row"), "text")
     both = whole.join(replaced.hint("merge"), "_row", "left").select("doc", text.alias("text"))
     return both.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -78,6 +78,30 @@ def test_surrogates(spark):
     assert private.anonymised(spark.createDataFrame([], SCHEMA), "k").count() == 0
 
 
+def test_names_are_replaced_wherever_their_document_has_them(spark):
+    # The people are made up for the test.
+    texts = [
+        "Mr. Paul Stone arrived. Later Stone said that Paul Stone was ill; STONE'S house, Stone-built, Stones.",
+        "Prof. Dr. Ann B. Field wrote to Mrs. Ann Field. Ann's letter: a@b.co",
+        "Dr. Kim Park left. Monsieur Le Brun: Le jour de Brun.",
+        "Paul Stone and Ann Field have no title here.",
+        "Mr. Juan Luis Ortega, Ortega",
+    ]
+    rows = [*enumerate(texts), (5, None), (0, texts[0]), (6, " ".join(["Mr. Paul Stone.", *["Other Stone Word"] * 20_000]))]
+    found = private.anonymised(documents(spark, rows), "k").collect()
+    new = {r.doc_id: r.text for r in found}
+    assert len(found) == len(rows) and new[3] == texts[3] and new[5] is None
+    name = r"([A-Z][a-z]+)"
+    first = re.fullmatch(rf"Mr\. {name} {name} arrived\. Later {name} said that {name} {name} was ill; (\w+)'S house, {name}-built, Stones\.", new[0])
+    assert first and first[1] == first[4] != "Paul" and {first[2], first[3], first[5], first[7]} == {first[6].capitalize()} != {"Stone"}
+    second = re.fullmatch(rf"Prof\. Dr\. {name} B\. {name} wrote to Mrs\. {name} {name}\. {name}'s letter: \w@\w\.co", new[1])
+    assert second and second[1] == second[3] == second[5] and second[1][-1] == "a" and second[2] == second[4] != "Field"
+    third = re.fullmatch(rf"Dr\. (\w+i) (\w+er) left\. Monsieur {name} {name}: Le jour de {name}\.", new[2])
+    assert third and third[4] == third[5] != "Brun"
+    assert not {"Juan", "Luis", "Ortega"} & set(re.findall(r"\w+", new[4]))
+    assert new[6].count(first[2]) == 20_001 and "Stone" not in new[6] and new[6].count("Other") == 20_000
+
+
 def test_common_forms_of_numbers_are_replaced(spark):
     # Made-up and specimen numbers.
     numbers = [

@@ -42,8 +42,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data and secrets; set SURROGATE_KEY to a secret of your own."""
-    anonymous = private.anonymised(docs, os.environ.get("SURROGATE_KEY", "corpus"))
+    """Replace personal data and secrets; set SURROGATE_KEY to a secret of your own to keep surrogates between runs."""
+    anonymous = private.anonymised(docs, private.secret_key())
     return anonymous.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else anonymous
 
 

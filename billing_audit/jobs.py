@@ -21,6 +21,7 @@ from billing_audit import storage
 from billing_audit.operators import (
     audit,
     constraints,
+    history,
     ledger,
     models,
     replay,
@@ -35,6 +36,7 @@ from billing_audit.plans.ledger import IssueLedger
 from billing_audit.operators.typing import CUSTOMER_FIELDS, INVOICE_FIELDS, POSITION_FIELDS
 from billing_audit.sources import BillingTables
 from billing_audit.sources.tables import read_table
+from billing_audit.storage import PartTable
 
 # Moment at which the ledger jobs stamp and age issues unless told otherwise.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 15, 0, 0, 0)
@@ -386,6 +388,12 @@ def ledger_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.snapshot_changes(_t(spark, folder).issue_log, read_table(spark, folder, "issue_log_later"))
 
 
+def verify_issue_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Was each issue true when it was logged, when it was closed, and after all exports?"""
+    t = _t(spark, folder)
+    return history.verified_issues(t.issue_log, t.typed_positions, t.typed_invoices)
+
+
 # --- jobs that write (under the session's shared checkpoint folder) -------------------
 
 
@@ -445,6 +453,19 @@ def incremental_position_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{database}.lines_by_file").drop("part")
 
 
+def revenue_change_feed(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Rows added to, changed in or removed from published revenue, month by month.
+
+    They are stored in the catalog table ``name`` (by default in a fresh database) with one part per month, such as
+    ``2024-03-01``, so that a dashboard reads only the months it lacks.
+    """
+    t = _t(spark, folder)
+    changes = history.revenue_changes(t.typed_positions, t.typed_invoices)
+    feed = PartTable(spark, name or f"{storage.new_database(spark, 'feed')}.revenue_changes", changes.schema)
+    feed.write_parts(changes.withColumn("part", F.col("month").cast("string")).hint("rebalance", "part"))
+    return feed.read()
+
+
 def _gate(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     t = _t(spark, folder)
     out = storage.new_folder(spark, f"gate-{mode}")

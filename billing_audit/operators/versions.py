@@ -35,6 +35,17 @@ def latest_by_key(rows: DataFrame, key: str, version_order: Sequence[str] = VERS
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def version_spans(rows: DataFrame, key: str) -> DataFrame:
+    """Each version with ``until``, the moment at which a later one replaced it (null: never).
+
+    A version was the latest at every moment from its ``exported_at`` until just before ``until``.  Versions that others of
+    the same moment replaced never were, and are left out, as are rows without the key.
+    """
+    until = F.lead("exported_at").over(Window.partitionBy(key).orderBy(*VERSION_ORDER))
+    spans = rows.where(F.col(key).isNotNull()).withColumn("until", until)
+    return spans.where(F.col("until").isNull() | (F.col("until") > F.col("exported_at")))
+
+
 def state_as_of(invoices: DataFrame, as_of) -> DataFrame:
     """Each invoice as exported by ``as_of``: its latest version then, with payment status."""
     ts = moment(as_of)

@@ -785,3 +785,58 @@ SELECT month_end, customer_id, count(*) AS open_invoices,
        sum(CASE WHEN age > 90 THEN total ELSE 0 END) AS over_90
 FROM owed GROUP BY month_end, customer_id
 """
+
+# Each issue's record is looked up among all rows exported by each of its three moments.
+VERIFY_ISSUE_LEDGER = TYPED_TABLES + f"""
+, q AS (
+  SELECT issue_id, table_name, record_id, issue_type, 'logged' AS w, issue_date AS t FROM issue_log
+  UNION ALL SELECT issue_id, table_name, record_id, issue_type, 'closed', resolved_date FROM issue_log
+  UNION ALL SELECT issue_id, table_name, record_id, issue_type, 'now', TIMESTAMP '9999-01-01' FROM issue_log
+), line AS (
+  SELECT issue_id, w, t, issue_type,
+         arg_max({{'i': invoice_id, 'm': media_id}}, (exported_at, source_file, row_index)) AS v
+  FROM q JOIN tp ON record_id = position_id AND exported_at <= t WHERE table_name = 'positions' GROUP BY ALL
+), bill AS (
+  SELECT line.issue_id, w, arg_max(payment_date IS NULL OR paid_gross IS NULL, (exported_at, source_file, row_index)) AS unpaid
+  FROM line JOIN ti ON v.i = invoice_id AND exported_at <= t GROUP BY ALL
+), lineless AS (
+  SELECT issue_id, w, issue_type = 'empty_invoice' AND NOT EXISTS (
+           SELECT 1 FROM tp p WHERE p.invoice_id = q.record_id AND p.exported_at <= q.t
+             AND NOT EXISTS (SELECT 1 FROM tp n WHERE n.position_id = p.position_id AND n.exported_at <= q.t
+               AND (n.exported_at, n.source_file, n.row_index) > (p.exported_at, p.source_file, p.row_index))) AS holds
+  FROM q WHERE table_name = 'invoices' AND EXISTS (SELECT 1 FROM ti WHERE invoice_id = record_id AND exported_at <= t)
+), a AS (
+  SELECT issue_id, w, CASE issue_type WHEN 'placeholder_media' THEN COALESCE(v.m = {P}, false)
+                                      WHEN 'missing_payment' THEN COALESCE(unpaid, false) ELSE false END AS holds
+  FROM line LEFT JOIN bill USING (issue_id, w)
+  UNION ALL SELECT * FROM lineless)
+SELECT issue_id, bool_or(holds) FILTER (w = 'logged') AS true_when_logged,
+       bool_or(holds) FILTER (w = 'closed') AS true_when_closed, bool_or(holds) FILTER (w = 'now') AS true_now
+FROM issue_log LEFT JOIN a USING (issue_id) GROUP BY issue_id"""
+
+# Every month's published lines are worked out on their own and compared with those of the month before.
+REVENUE_CHANGE_FEED = TYPED_TABLES + f"""
+, months AS (
+  SELECT CAST(UNNEST(generate_series(date_trunc('month', MIN(e)), date_trunc('month', MAX(e)), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM (SELECT exported_at AS e FROM tp UNION ALL SELECT exported_at FROM ti)
+), ps AS (
+  SELECT m, position_id, arg_max({{'i': invoice_id, 'c': customer_id, 'a': net_amount, 'd': media_id, 'p': publication_date}},
+                                 (exported_at, source_file, row_index)) AS v
+  FROM tp JOIN months ON exported_at < m + INTERVAL 1 MONTH GROUP BY ALL
+), ins AS (
+  SELECT m, invoice_id, arg_max({{'d': invoice_date, 'p': payment_date}}, (exported_at, source_file, row_index)) AS b
+  FROM ti JOIN months ON exported_at < m + INTERVAL 1 MONTH WHERE invoice_id IS NOT NULL GROUP BY ALL
+), state AS (
+  SELECT ps.m, position_id, {{
+    'invoice_id': v.i, 'customer_id': v.c, 'net_amount': v.a, 'media_id': v.d, 'publication_date': v.p, 'invoice_date': b.d,
+    'payment_date': b.p, 'payment_status': CASE WHEN b.p IS NULL THEN 'Pending' ELSE 'Paid' END,
+    'media_type': CASE WHEN v.d = {P} THEN 'Placeholder' ELSE 'Actual' END}} AS s
+  FROM ps JOIN ins ON ps.m = ins.m AND v.i = ins.invoice_id
+), moves AS (
+  SELECT CAST(COALESCE(n.m, o.m + INTERVAL 1 MONTH) AS DATE) AS month, COALESCE(n.position_id, o.position_id) AS position_id, n.s AS s,
+         CASE WHEN o.m IS NULL THEN 'added' WHEN n.m IS NULL THEN 'removed' ELSE 'changed' END AS change
+  FROM state n FULL JOIN state o ON n.position_id = o.position_id AND n.m = o.m + INTERVAL 1 MONTH
+  WHERE n.m IS NULL OR o.m IS NULL OR n.s IS DISTINCT FROM o.s)
+SELECT month, position_id, change, s.invoice_id, s.customer_id, s.net_amount, s.media_id, s.publication_date,
+       s.invoice_date, s.payment_date, s.payment_status, s.media_type
+FROM moves WHERE month <= (SELECT MAX(m) FROM months)"""

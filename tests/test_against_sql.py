@@ -51,6 +51,8 @@ CASES = {
     "revenue_restatements": expected.REVENUE_RESTATEMENTS,
     "recover_publisher_revenue": expected.RECOVER_PUBLISHER_REVENUE,
     "month_end_receivables": expected.MONTH_END_RECEIVABLES,
+    "verify_issue_ledger": expected.VERIFY_ISSUE_LEDGER,
+    "revenue_change_feed": expected.REVENUE_CHANGE_FEED,
     "ledger_snapshot_diff": expected.LEDGER_SNAPSHOT_DIFF,
     "orphan_position_revenue": expected.ORPHAN_POSITION_REVENUE,
     "lines_for_media": expected.LINES_FOR_MEDIA,

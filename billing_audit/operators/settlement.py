@@ -80,62 +80,76 @@ def revenue_bridge(positions: DataFrame, invoices: DataFrame) -> DataFrame:
     return steps.select(F.inline("steps"))
 
 
+#: Lines of one invoice are summed in this many blocks, so that an invoice with very many lines spreads over tasks.
+_BLOCKS = 64
+
+
+def _share(paid: Column, upto: Column, total: Column) -> Column:
+    """``paid * upto / total`` cut down to a whole number, for whole decimals.
+
+    A long division that takes seven digits of ``paid`` at a time, so that no product outgrows 38 digits.
+    """
+    turn = (F.signum(total.cast("double")) * F.signum(paid.cast("double"))).cast("int")
+    part, size = (upto * turn).cast("decimal(29,0)"), F.abs(total).cast("decimal(29,0)")
+    digits = F.lpad(F.abs(paid).cast("string"), 21, "0")
+    ten_million = F.lit(10_000_000).cast("decimal(8,0)")
+    share, rest = F.lit(0).cast("decimal(30,0)"), F.lit(0).cast("decimal(29,0)")
+    for start in (1, 8, 15):
+        next_digits = F.substring(digits, start, 7).cast("decimal(7,0)")
+        value = (rest * ten_million + next_digits * part).cast("decimal(38,0)")
+        rest = F.pmod(value, size).cast("decimal(29,0)")
+        share = (share * ten_million + ((value - rest).cast("decimal(38,0)") / size).cast("decimal(32,0)")).cast("decimal(30,0)")
+    return share
+
+
 def allocated_payments(positions: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each latest line of a known invoice with its share of the payment, in proportion to its net amount.
 
     A line gets the difference of two running shares, each cut down to 0.0001, so shares are exact to 0.0001 and add up
-    to the payment.  A payment without lines, or whose lines add up to 0, stays whole in a row of its own.
+    to the payment.  A payment without lines, or whose lines add up to 0, stays whole in a row of its own.  Amounts run up
+    within blocks of an invoice's lines, which start from the sums of the blocks before them.
     """
+
+    def units(amount: Column) -> Column:
+        return (amount * 10000).cast("decimal(29,0)")
+
     lines = (
         latest_by_key(positions, "position_id")
         .where(F.col("invoice_id").isNotNull())
         .select("invoice_id", "position_id", "customer_id", "media_id", "net_amount")
+        .withColumn("_block", F.pmod(F.xxhash64("position_id"), F.lit(_BLOCKS)))
+        .withColumn("_amount", units(F.coalesce("net_amount", F.lit(0).cast("decimal(19,4)"))))
     )
     paid = latest_by_key(invoices, "invoice_id").select("invoice_id", "paid_gross")
     invoice = Window.partitionBy("invoice_id")
-    in_order = invoice.orderBy("position_id")
-
-    def units(amount: Column) -> Column:
-        return (amount * 10000).cast("decimal(29,0)")
-
-    amount = units(F.coalesce("net_amount", F.lit(0).cast("decimal(19,4)")))
-    rows = (
-        paid.join(lines, "invoice_id", "left")
-        .withColumn("_amount", amount)
-        .withColumn("_first", F.row_number().over(in_order) == 1)
-        .withColumn("_upto", F.sum("_amount").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_all", F.sum("_amount").over(invoice))
+    sums = lines.groupBy("invoice_id", "_block").agg(F.sum("_amount").cast("decimal(29,0)").alias("_sum"))
+    blocks = (
+        paid.join(sums, "invoice_id", "left")
+        .withColumn("_upto_block", F.sum("_sum").over(invoice.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_all", F.coalesce(F.sum("_sum").over(invoice), F.lit(0)))
+        .withColumn("_first", F.row_number().over(invoice.orderBy("_block")) == 1)
     )
-    sign = F.signum(F.col("_all").cast("double")).cast("int")
-
-    def share(upto: Column) -> Column:
-        """The payment's share of the lines so far, in whole units of 0.0001, cut down."""
-        product = (units(F.col("paid_gross")).cast("decimal(19,0)") * (upto * sign).cast("decimal(18,0)")).cast("decimal(38,0)")
-        size = F.abs("_all").cast("decimal(18,0)")
-        return ((product - F.pmod(product, size)).cast("decimal(38,0)") / size).cast("decimal(33,0)")
-
-    def unit_money(whole: Column) -> Column:
-        return (whole * F.lit("0.0001").cast("decimal(4,4)")).cast("decimal(38,4)")
-
-    nothing = F.lit(0).cast("decimal(38,4)")
-    received = F.when(F.col("paid_gross").isNull(), None).when(F.col("_all") == 0, nothing).otherwise(
-        unit_money(share(F.col("_upto")) - share(F.col("_upto") - F.col("_amount")))
+    in_block = Window.partitionBy("invoice_id", "_block").orderBy("position_id").rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.col("_upto_block") - F.col("_sum") + F.col("_run")
+    gross = units(F.col("paid_gross"))
+    share = _share(gross, upto, F.col("_all")) - _share(gross, upto - F.col("_amount"), F.col("_all"))
+    received = (
+        F.when(F.col("paid_gross").isNull(), None)
+        .when(F.col("_all") == 0, F.lit(0).cast("decimal(38,4)"))
+        .otherwise((share * F.lit("0.0001").cast("decimal(4,4)")).cast("decimal(38,4)"))
+    )
+    columns = ("position_id", "invoice_id", "customer_id", "media_id", "net_amount")
+    spread = (
+        lines.join(blocks, ["invoice_id", "_block"])
+        .withColumn("_run", F.sum("_amount").over(in_block))
+        .select(*columns, received.alias("received_gross"))
     )
-    columns = ("position_id", "customer_id", "media_id", "net_amount")
     types = dict(lines.dtypes)
-    line = F.struct(*[F.col(c) for c in columns], received.alias("received_gross"))
-    whole = F.struct(
-        *[F.lit(None).cast(types[c]).alias(c) for c in columns],
+    whole = blocks.where(F.col("_first") & (F.col("_all") == 0) & F.col("paid_gross").isNotNull()).select(
+        *[F.col(c) if c == "invoice_id" else F.lit(None).cast(types[c]).alias(c) for c in columns],
         F.col("paid_gross").cast("decimal(38,4)").alias("received_gross"),
     )
-    has_line = F.col("position_id").isNotNull()
-    unspread = F.col("_first") & (F.col("_all") == 0) & F.col("paid_gross").isNotNull()
-    return rows.select(
-        "invoice_id",
-        F.inline(
-            F.when(has_line & unspread, F.array(line, whole)).when(has_line, F.array(line)).when(unspread, F.array(whole))
-        ),
-    ).select("position_id", "invoice_id", "customer_id", "media_id", "net_amount", "received_gross")
+    return spread.unionByName(whole)
 
 
 def _spans(rows: DataFrame, key: str) -> DataFrame:

@@ -31,7 +31,7 @@ from billing_audit.operators import (
     validation,
     versions,
 )
-from billing_audit.plans import delivery, load, refresh
+from billing_audit.plans import delivery, load, refresh, repair
 from billing_audit.plans.ledger import IssueLedger
 from billing_audit.operators.typing import CUSTOMER_FIELDS, INVOICE_FIELDS, POSITION_FIELDS
 from billing_audit.sources import BillingTables
@@ -453,6 +453,13 @@ def incremental_position_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{database}.lines_by_file").drop("part")
 
 
+def repair_billing_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend the exports so that they load, load them into a fresh database, and report every repair."""
+    t = _t(spark, folder)
+    raw = {"positions": t.positions, "invoices": t.invoices, "customers": t.customers}
+    return repair.repair_exports(spark, raw, storage.new_folder(spark, "repair"), storage.new_database(spark, "repaired"))
+
+
 def revenue_change_feed(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Rows added to, changed in or removed from published revenue, month by month.
 

@@ -4,8 +4,10 @@ from billing_audit.sources.delimited import (
     export_records,
     read_customer_export,
     read_export,
+    read_invoice_export,
     read_numbered_export,
     read_position_export,
+    write_export,
 )
 from billing_audit.sources.tables import BillingTables, read_table
 
@@ -14,7 +16,9 @@ __all__ = [
     "export_records",
     "read_customer_export",
     "read_export",
+    "read_invoice_export",
     "read_numbered_export",
     "read_position_export",
     "read_table",
+    "write_export",
 ]

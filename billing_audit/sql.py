@@ -814,6 +814,28 @@ SELECT issue_id, bool_or(holds) FILTER (w = 'logged') AS true_when_logged,
        bool_or(holds) FILTER (w = 'closed') AS true_when_closed, bool_or(holds) FILTER (w = 'now') AS true_now
 FROM issue_log LEFT JOIN a USING (issue_id) GROUP BY issue_id"""
 
+REPAIR_BILLING_EXPORTS = f"""
+WITH bad AS (SELECT DISTINCT * FROM ({CONSTRAINT_VIOLATIONS}) WHERE violation <> 'duplicate_key'),
+fixed AS (
+  SELECT *, CASE
+    WHEN column_name IN ('net_amount', 'net_total', 'paid_gross', 'extra_costs') AND regexp_full_match(raw_value, '-?[0-9]+,[0-9]+')
+         AND TRY_CAST(replace(raw_value, ',', '.') AS DECIMAL(19,4)) IS NOT NULL THEN replace(raw_value, ',', '.')
+    WHEN column_name IN ('publication_date', 'invoice_date', 'payment_date')
+         AND regexp_full_match(raw_value, '[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}')
+    THEN strftime(try_strptime(raw_value, '%d.%m.%Y'), '%Y-%m-%d 00:00:00') END AS repaired_value
+  FROM bad
+), held AS (SELECT DISTINCT table_name, source_file, row_index FROM fixed WHERE repaired_value IS NULL
+), r AS (
+  SELECT 'positions' AS table_name, position_id AS k, source_file, row_index, exported_at FROM positions
+  UNION ALL SELECT 'invoices', {_whole('invoice_no')}, source_file, row_index, exported_at FROM invoices
+  UNION ALL SELECT 'customers', row_id, source_file, row_index, TIMESTAMP '2000-01-01' FROM customers
+), kept AS (
+  SELECT table_name, arg_max({{'f': source_file, 'i': row_index}}, (exported_at, source_file, row_index)) AS v
+  FROM r ANTI JOIN held USING (table_name, source_file, row_index) GROUP BY table_name, k)
+SELECT table_name, source_file, row_index, column_name, violation, raw_value, repaired_value,
+       EXISTS (SELECT 1 FROM kept k WHERE k.table_name = f.table_name AND k.v.f = f.source_file AND k.v.i = f.row_index) AS exported
+FROM fixed f"""
+
 # Every month's published lines are worked out on their own and compared with those of the month before.
 REVENUE_CHANGE_FEED = TYPED_TABLES + f"""
 , months AS (

@@ -52,6 +52,7 @@ CASES = {
     "recover_publisher_revenue": expected.RECOVER_PUBLISHER_REVENUE,
     "month_end_receivables": expected.MONTH_END_RECEIVABLES,
     "verify_issue_ledger": expected.VERIFY_ISSUE_LEDGER,
+    "repair_billing_exports": expected.REPAIR_BILLING_EXPORTS,
     "revenue_change_feed": expected.REVENUE_CHANGE_FEED,
     "ledger_snapshot_diff": expected.LEDGER_SNAPSHOT_DIFF,
     "orphan_position_revenue": expected.ORPHAN_POSITION_REVENUE,

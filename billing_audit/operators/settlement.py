@@ -83,23 +83,40 @@ def revenue_bridge(positions: DataFrame, invoices: DataFrame) -> DataFrame:
 #: Lines of one invoice are summed in this many blocks, so that an invoice with very many lines spreads over tasks.
 _BLOCKS = 64
 
+#: Whole numbers below this fit a long integer, also when they were compared as doubles.
+_LONG = 9e18
+
 
 def _share(paid: Column, upto: Column, total: Column) -> Column:
     """``paid * upto / total`` cut down to a whole number, for whole decimals.
 
-    A long division that takes seven digits of ``paid`` at a time, so that no product outgrows 38 digits.
+    Where the product fits a long integer, as nearly always, longs are divided.  Otherwise a long division takes seven
+    digits of ``paid`` at a time, so that no product outgrows 38 digits; it is a loop over an array, which keeps the
+    generated code small enough to be compiled.
     """
     turn = (F.signum(total.cast("double")) * F.signum(paid.cast("double"))).cast("int")
-    part, size = (upto * turn).cast("decimal(29,0)"), F.abs(total).cast("decimal(29,0)")
-    digits = F.lpad(F.abs(paid).cast("string"), 21, "0")
+    part, size, whole_paid = (upto * turn).cast("decimal(29,0)"), F.abs(total).cast("decimal(29,0)"), F.abs(paid)
+
+    def at_least_1(amount: Column) -> Column:
+        return F.greatest(F.abs(amount.cast("double")), F.lit(1.0))
+
+    fits = (at_least_1(paid) * at_least_1(upto) < _LONG) & (at_least_1(total) < _LONG)
+    product, divisor = whole_paid.cast("bigint") * part.cast("bigint"), size.cast("bigint")
+    short = F.call_function("div", product - F.pmod(product, divisor), divisor)
+
     ten_million = F.lit(10_000_000).cast("decimal(8,0)")
-    share, rest = F.lit(0).cast("decimal(30,0)"), F.lit(0).cast("decimal(29,0)")
-    for start in (1, 8, 15):
-        next_digits = F.substring(digits, start, 7).cast("decimal(7,0)")
-        value = (rest * ten_million + next_digits * part).cast("decimal(38,0)")
+    digits = F.lpad(whole_paid.cast("string"), 21, "0")
+
+    def next_digits(done: Column, seven: Column) -> Column:
+        value = (done["rest"] * ten_million + seven * part).cast("decimal(38,0)")
         rest = F.pmod(value, size).cast("decimal(29,0)")
-        share = (share * ten_million + ((value - rest).cast("decimal(38,0)") / size).cast("decimal(32,0)")).cast("decimal(30,0)")
-    return share
+        quotient = ((value - rest).cast("decimal(38,0)") / size).cast("decimal(32,0)")
+        return F.struct((done["share"] * ten_million + quotient).cast("decimal(30,0)").alias("share"), rest.alias("rest"))
+
+    nothing = F.struct(F.lit(0).cast("decimal(30,0)").alias("share"), F.lit(0).cast("decimal(29,0)").alias("rest"))
+    sevens = F.array(*[F.substring(digits, start, 7).cast("decimal(7,0)") for start in (1, 8, 15)])
+    long = F.aggregate(sevens, nothing, next_digits)["share"]
+    return F.when(fits, short.cast("decimal(30,0)")).otherwise(long)
 
 
 def allocated_payments(positions: DataFrame, invoices: DataFrame) -> DataFrame:

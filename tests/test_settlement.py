@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
@@ -60,3 +61,14 @@ def test_payments_of_the_largest_amounts_and_of_many_lines_add_up(spark):
         assert sum(r["received_gross"] for r in shares) == gross
         total = sum(map(Fraction, amounts[invoice]))
         assert all(abs(Fraction(r["received_gross"]) - Fraction(gross) * Fraction(r["net_amount"]) / total) <= Fraction(1, 10000) for r in shares)
+
+
+def test_payments_are_spread_by_code_small_enough_to_be_compiled(spark, data_dir, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        jobs.allocate_payments_to_lines(spark, f"{data_dir}/sf0.001").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets methods of more than 8000 bytes for ever, which made each line take a hundred times as long.
+    assert sizes and max(sizes) < 8000

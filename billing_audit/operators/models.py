@@ -125,6 +125,10 @@ def _with_publisher_stats(rows: DataFrame, train: DataFrame, label: str, name: s
     The mean is shrunk toward the overall training mean by ``_SHRINK_ROWS``
     pseudo-rows; publishers unseen in training get the overall mean.  With
     ``own``, the rows are the training rows, and each leaves itself out.
+
+    The means are broadcast: customer numbers have five digits, so there are few
+    of them, while a single publisher may have a tenth of all rows, which a
+    shuffle by customer number would send to one task.
     """
     overall = train.agg(F.avg(label)).scalar()
     per = (
@@ -137,8 +141,8 @@ def _with_publisher_stats(rows: DataFrame, train: DataFrame, label: str, name: s
     shrunk = (total + overall * _SHRINK_ROWS) / (others + _SHRINK_ROWS)
     return (
         join_spreading_nulls(
-            rows, per.withColumnRenamed("customer_id", "_stat_customer_id"), "customer_id", "_stat_customer_id",
-            "left", ("invoice_id",),
+            rows, F.broadcast(per.withColumnRenamed("customer_id", "_stat_customer_id")), "customer_id",
+            "_stat_customer_id", "left", ("invoice_id",),
         )
         .drop("_stat_customer_id")
         .withColumn(name, F.coalesce(shrunk, overall))

@@ -241,3 +241,16 @@ def test_placeholder_media_suggestion_recovers_held_out_media(spark):
     out = models.placeholder_media_suggestion(spark.createDataFrame(rows, POSITIONS), _customers(spark)).collect()
     hits = sum(1 for r in out if held.get(r["position_id"]) == r["suggested_media_id"])
     assert hits / len(held) > 0.95
+
+
+def test_rows_of_a_large_publisher_stay_spread_when_they_meet_its_mean(spark, capsys):
+    rows = spark.range(1000).selectExpr("id AS invoice_id", "IF(id < 900, 7L, id) AS customer_id", "CAST(id % 10 AS double) AS label")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        got = models._with_publisher_stats(rows, rows, "label", "mean")
+        got.explain()
+        assert got.where("abs(mean - 4.5) < 1e-9 AND mean_n = 900").count() == 900
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -5,7 +5,7 @@ number) and corrected versions (a later file with other content).  The
 latest version of a key is the one with the greatest
 (``exported_at``, ``source_file``, ``row_index``).
 
-"Keep the latest per key" is a grouped ``max_by`` rather than a ranking
+"Keep the latest per key" is a grouped maximum rather than a ranking
 window: the aggregation has a map-side partial step, so repeated copies
 collapse before the shuffle.
 """
@@ -26,11 +26,12 @@ VERSION_ORDER = ("exported_at", "source_file", "row_index")
 def latest_by_key(rows: DataFrame, key: str, version_order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """One row per non-null ``key``: the row with the greatest version order."""
     others = [c for c in rows.columns if c != key]
-    order = F.struct(*[F.col(c) for c in version_order])
+    # The version order comes first, so it decides the maximum, and no column is moved twice.
+    version = F.struct(*version_order, *[c for c in others if c not in version_order])
     latest = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_row"))
+        .agg(F.max(version).alias("_row"))
     )
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 

@@ -42,7 +42,7 @@ def merged(stored: DataFrame, rows: DataFrame, table: str) -> DataFrame:
 
 def hold_back(raw: DataFrame, table: str, held_back: str, part: str) -> DataFrame:
     """Store the rows that the typed table refuses, with their violations, and return the others, typed."""
-    faults = constraints.table_violations(raw, table).where("violation <> 'duplicate_key'")
+    faults = constraints.field_violations(raw, table)
     reason = F.concat_ws(":", "column_name", "violation")
     rows = raw.join(faults.groupBy(*_RECORD).agg(joined_sorted_distinct(reason).alias("violations")), _RECORD)
     stored = storage.PartTable(raw.sparkSession, held_back, rows.schema)

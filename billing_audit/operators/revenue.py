@@ -12,6 +12,8 @@ is ``Paid`` here and still counts as missing payment in the audit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,9 @@ def media_type(media_id: str = "media_id"):
     return F.when(is_placeholder(media_id), "Placeholder").otherwise("Actual")
 
 
-def revenue_view(positions: DataFrame, invoices: DataFrame, customers: DataFrame) -> DataFrame:
+def revenue_view(
+    positions: DataFrame, invoices: DataFrame, customers: DataFrame, more: Sequence[str] = ()
+) -> DataFrame:
     """Lines joined to invoices (inner) and to the line's publisher (left).
 
     The publisher table is small and does not grow with deliveries, so
@@ -53,9 +57,10 @@ def revenue_view(positions: DataFrame, invoices: DataFrame, customers: DataFrame
     sort-merge join on ``invoice_id`` (an invoice with very many lines is
     split by the adaptive planner's skew handling).  Lines without a
     customer number are spread over the partitions of the publisher join.
+    ``more`` names further columns of the lines to keep.
     """
     lines = positions.select(
-        "position_id", "invoice_id", "customer_id", "net_amount", "media_id", "publication_date"
+        "position_id", "invoice_id", "customer_id", "net_amount", "media_id", "publication_date", *more
     )
     inv = invoices.select(
         F.col("invoice_id").alias("inv_invoice_id"), "invoice_date", "payment_date"
@@ -86,6 +91,7 @@ def revenue_view(positions: DataFrame, invoices: DataFrame, customers: DataFrame
         media_type().alias("media_type"),
         "customer_name",
         "customer_region",
+        *more,
     )
 
 
@@ -154,8 +160,13 @@ def revenue_by_month(view: DataFrame) -> DataFrame:
     )
 
 
-def revenue_with_open_issues(view: DataFrame, ledger: DataFrame) -> DataFrame:
-    """View rows with the count and kinds of their line's open ledger issues."""
+def revenue_with_open_issues(
+    positions: DataFrame, invoices: DataFrame, customers: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """View rows with the count and kinds of their line's open ledger issues.
+
+    Lines meet their issues before the view adds dates, labels and names, so less is moved.
+    """
     open_issues = (
         ledger.where((F.col("table_name") == "positions") & F.col("resolved_date").isNull())
         .groupBy(F.col("record_id").alias("issue_position_id"))
@@ -164,8 +175,8 @@ def revenue_with_open_issues(view: DataFrame, ledger: DataFrame) -> DataFrame:
             joined_sorted_distinct("issue_type").alias("open_issue_types"),
         )
     )
-    joined = view.join(open_issues, view.position_id == open_issues.issue_position_id, "left")
-    return joined.select(
+    lines = positions.join(open_issues, positions.position_id == open_issues.issue_position_id, "left")
+    return revenue_view(lines, invoices, customers, more=("open_issues", "open_issue_types")).select(
         *VIEW_COLUMNS,
         F.coalesce(F.col("open_issues"), F.lit(0)).cast("bigint").alias("open_issues"),
         "open_issue_types",

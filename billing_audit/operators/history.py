@@ -17,10 +17,9 @@ from billing_audit.operators.versions import VERSION_ORDER, version_spans
 #: Later than any export.
 _END = "9999-12-31 00:00:00"
 
-#: What a published line shows, in the order of the feed's columns.
+#: What a published line shows, in the order of the feed's columns; its two labels follow from these.
 PUBLISHED = (
     "invoice_id", "customer_id", "net_amount", "media_id", "publication_date", "invoice_date", "payment_date",
-    "payment_status", "media_type",
 )
 
 
@@ -125,8 +124,6 @@ def revenue_changes(positions: DataFrame, invoices: DataFrame) -> DataFrame:
     begin, end = F.greatest("since", "bill_since"), F.least("until", "bill_until")  # nulls are left out
     published = (
         lines.join(bills, "invoice_id")
-        .withColumn("payment_status", payment_status())
-        .withColumn("media_type", media_type())
         .select("position_id", begin.alias("begin"), end.alias("end"), F.struct(*PUBLISHED).alias("new"))
         .where(F.col("end").isNull() | (F.col("begin") < F.col("end")))
     )
@@ -151,4 +148,7 @@ def revenue_changes(positions: DataFrame, invoices: DataFrame) -> DataFrame:
             )
         ),
     ).where(F.col("month").isNotNull() & F.col("change").isNotNull())
-    return changes.select("month", "position_id", "change", *[F.col("new")[c].alias(c) for c in PUBLISHED])
+    there = F.col("change") != "removed"
+    return changes.select("month", "position_id", "change", *[F.col("new")[c].alias(c) for c in PUBLISHED]).select(
+        "*", F.when(there, payment_status()).alias("payment_status"), F.when(there, media_type()).alias("media_type")
+    )

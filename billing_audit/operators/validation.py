@@ -327,23 +327,22 @@ def flags_per_row(findings: DataFrame) -> DataFrame:
 def findings_by_file(invoices_raw: DataFrame, positions_raw: DataFrame, findings: DataFrame) -> DataFrame:
     """Per export file: rows, rows with errors, rows with warnings, findings and error share."""
     record = ["table_name", "source_file", "row_index"]
-    # Copies of a record share its flags, whose number of findings covers all copies.
-    records = raw_rows(invoices_raw, positions_raw).groupBy(*record).agg(F.count(F.lit(1)).alias("copies"))
-    joined = records.join(flags_per_row(findings), record, "left")
-
-    def rows_with(flag: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col(flag), F.col("copies"))), F.lit(0)).cast("bigint")
-
-    return (
-        joined.groupBy("table_name", "source_file")
-        .agg(
-            F.sum("copies").alias("rows"),
-            rows_with("has_error").alias("error_rows"),
-            rows_with("has_warning").alias("warning_rows"),
-            F.coalesce(F.sum("findings"), F.lit(0)).cast("bigint").alias("findings"),
-        )
-        .withColumn("error_share", (F.col("error_rows") / F.col("rows")).cast("double"))
+    file = record[:2]
+    rows = raw_rows(invoices_raw, positions_raw)
+    # Every copy of a flagged record counts; rows without findings are only counted per file.
+    flagged = rows.join(flags_per_row(findings).select(*record, "has_error", "has_warning"), record)
+    flagged = flagged.groupBy(*file).agg(
+        F.count_if("has_error").alias("error_rows"), F.count_if("has_warning").alias("warning_rows")
+    )
+    found = findings.where(F.col("row_index").isNotNull()).groupBy(*file).agg(F.count(F.lit(1)).alias("findings"))
+    per_file = (
+        rows.groupBy(*file)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .join(flagged, file, "left")
+        .join(found, file, "left")
+        .fillna(0, ["error_rows", "warning_rows", "findings"])
     )
+    return per_file.withColumn("error_share", (F.col("error_rows") / F.col("rows")).cast("double"))
 
 
 def findings_review_sample(findings: DataFrame, per_rule: int = 100, seed: int = 17) -> DataFrame:

@@ -54,8 +54,9 @@ def revenue_view(
 
     The publisher table is small and does not grow with deliveries, so
     Spark's size estimate lets it broadcast; the two fact tables meet in a
-    sort-merge join on ``invoice_id`` (an invoice with very many lines is
-    split by the adaptive planner's skew handling).  Lines without a
+    shuffled hash join on ``invoice_id``, which holds a partition's invoices
+    and streams its lines (an invoice with very many lines is split by the
+    adaptive planner's skew handling).  Lines without a
     customer number are spread over the partitions of the publisher join.
     ``more`` names further columns of the lines to keep.
     """
@@ -71,7 +72,7 @@ def revenue_view(
         F.col("region").alias("customer_region"),
     )
     joined = join_spreading_nulls(
-        lines.join(inv, lines.invoice_id == inv.inv_invoice_id, "inner"),
+        lines.join(inv.hint("shuffle_hash"), lines.invoice_id == inv.inv_invoice_id, "inner"),
         pubs,
         "customer_id",
         "pub_customer_id",

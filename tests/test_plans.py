@@ -30,3 +30,10 @@ def test_labels_of_changed_lines_are_added_last(spark, sf001, capsys):
     t = BillingTables(spark, sf001)
     plan = _plan(history.revenue_changes(t.typed_positions, t.typed_invoices), capsys)
     assert plan.index("Pending") < plan.index("Window")
+
+
+def test_lines_meet_invoices_unsorted(spark, sf001, capsys):
+    t = BillingTables(spark, sf001)
+    view = revenue.revenue_view(t.typed_positions, t.typed_invoices, t.typed_customers)
+    plan = _plan(revenue.revenue_breakdown(view), capsys)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")

@@ -78,7 +78,7 @@ def placeholder_media_issues(positions: DataFrame) -> DataFrame:
 def empty_invoice_issues(positions: DataFrame, invoices: DataFrame) -> DataFrame:
     """One issue per invoice row with a non-null id that no line refers to."""
     inv = invoices.where(F.col("invoice_id").isNotNull()).select("invoice_id")
-    return inv.join(referenced_invoice_ids(positions), "invoice_id", "left_anti").select(
+    return inv.join(referenced_invoice_ids(positions).hint("shuffle_hash"), "invoice_id", "left_anti").select(
         *_issue("invoice_id", "empty_invoice")
     )
 

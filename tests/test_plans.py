@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from billing_audit.operators import constraints, history, revenue
+from billing_audit.operators import constraints, history, ledger, revenue
 from billing_audit.sources import BillingTables
 
 
@@ -37,3 +37,9 @@ def test_lines_meet_invoices_unsorted(spark, sf001, capsys):
     view = revenue.revenue_view(t.typed_positions, t.typed_invoices, t.typed_customers)
     plan = _plan(revenue.revenue_breakdown(view), capsys)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
+
+
+def test_invoices_meet_the_numbers_of_lines_unsorted(spark, sf001, capsys):
+    t = BillingTables(spark, sf001)
+    plan = _plan(ledger.empty_invoice_issues(t.typed_positions, t.typed_invoices), capsys)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

@@ -61,12 +61,15 @@ def _issue(record_id: str, issue_type: str):
 
 
 def missing_payment_issues(positions: DataFrame, invoices: DataFrame) -> DataFrame:
-    """One issue per (line, unpaid invoice row) pair."""
+    """One issue per (line, unpaid invoice row) pair.
+
+    The unpaid invoices of a partition are few beside its lines, so they are hashed and the lines are not sorted.
+    """
     unpaid = invoices.where(F.col("invoice_id").isNotNull() & lacks_payment()).select(
         F.col("invoice_id").alias("unpaid_invoice_id")
     )
     lines = positions.where(F.col("invoice_id").isNotNull()).select("position_id", "invoice_id")
-    pairs = lines.join(unpaid, lines.invoice_id == unpaid.unpaid_invoice_id)
+    pairs = lines.join(unpaid.hint("shuffle_hash"), lines.invoice_id == unpaid.unpaid_invoice_id)
     return pairs.select(*_issue("position_id", "missing_payment"))
 
 

@@ -43,3 +43,9 @@ def test_invoices_meet_the_numbers_of_lines_unsorted(spark, sf001, capsys):
     t = BillingTables(spark, sf001)
     plan = _plan(ledger.empty_invoice_issues(t.typed_positions, t.typed_invoices), capsys)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_lines_meet_unpaid_invoices_unsorted(spark, sf001, capsys):
+    t = BillingTables(spark, sf001)
+    plan = _plan(ledger.missing_payment_issues(t.typed_positions, t.typed_invoices), capsys)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

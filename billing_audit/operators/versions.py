@@ -36,6 +36,18 @@ def latest_by_key(rows: DataFrame, key: str, version_order: Sequence[str] = VERS
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def one_copy_each(rows: DataFrame, *dealt_by: str) -> DataFrame:
+    """Every record of every export file once: rows with the same file and record number are copies.
+
+    Rows go by the columns ``dealt_by`` (equal for copies) to the partitions, where a single sort brings copies together and
+    leaves the rows in that order.  So unlike with ``dropDuplicates``, all that follows by these columns moves and sorts
+    nothing again.
+    """
+    record = dict.fromkeys([*dealt_by, "source_file", "row_index"])
+    copy = F.row_number().over(Window.partitionBy(*record).orderBy("exported_at"))
+    return rows.repartition(*dealt_by).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def version_spans(rows: DataFrame, key: str) -> DataFrame:
     """Each version with ``until``, the moment at which a later one replaced it (null: never).
 

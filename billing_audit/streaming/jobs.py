@@ -10,7 +10,7 @@ from billing_audit.functions import as_money
 from billing_audit.operators import typing as typed
 from billing_audit.operators import validation
 from billing_audit.operators.audit import MONEY_SUM, is_placeholder, lacks_payment, month_of
-from billing_audit.operators.versions import latest_by_key
+from billing_audit.operators.versions import latest_by_key, one_copy_each
 from billing_audit.storage import PartTable
 from billing_audit.streaming.common import batch_part, landed_files, run
 
@@ -31,7 +31,7 @@ def ingest_positions(
     only.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = typed.type_positions(batch.dropDuplicates(_KEY))
+        rows = one_copy_each(typed.type_positions(batch), *_KEY)
         stored = PartTable(batch.sparkSession, table, rows.schema)
         files = [r[0] for r in batch.select("source_file").distinct().collect()]
         known = stored.read(but=batch_part(batch_id)).where(F.col("source_file").isin(files)).select(*_KEY)

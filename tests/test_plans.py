@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from billing_audit import storage
 from billing_audit.operators import constraints, history, ledger, revenue
 from billing_audit.sources import BillingTables
+from billing_audit.streaming import jobs as streams
 
 
 def _plan(rows, capsys) -> str:
@@ -49,3 +51,13 @@ def test_lines_meet_unpaid_invoices_unsorted(spark, sf001, capsys):
     t = BillingTables(spark, sf001)
     plan = _plan(ledger.missing_payment_issues(t.typed_positions, t.typed_invoices), capsys)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_arriving_lines_are_sorted_once(spark, sf001, capsys, monkeypatch, scratch_dir):
+    monkeypatch.setattr(storage.PartTable, "write", lambda table, part, rows: rows.explain())
+    raw = BillingTables(spark, sf001).positions
+    raw.write.parquet(f"{scratch_dir}/landing")
+    table = f"{storage.new_database(spark, 'plans')}.kept"
+    streams.ingest_positions(spark, f"{scratch_dir}/landing", raw.schema, table, f"{scratch_dir}/progress")
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Aggregate" not in plan

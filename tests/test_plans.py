@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from billing_audit import storage
 from billing_audit.operators import constraints, history, ledger, revenue
+from billing_audit.plans import load
 from billing_audit.sources import BillingTables
 from billing_audit.streaming import jobs as streams
 
@@ -53,6 +54,14 @@ def test_lines_meet_unpaid_invoices_unsorted(spark, sf001, capsys):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_loaded_files_are_moved_and_sorted_once(spark, sf001, capsys, monkeypatch):
+    written = []
+    monkeypatch.setattr(storage.PartTable, "write_parts", lambda table, rows: written.append(rows))
+    load.load_new_files(BillingTables(spark, sf001).positions, storage.new_database(spark, "plans"))
+    plan = _plan(written[0], capsys)
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1 and "Aggregate" not in plan
+
+
 def test_arriving_lines_are_sorted_once(spark, sf001, capsys, monkeypatch, scratch_dir):
     monkeypatch.setattr(storage.PartTable, "write", lambda table, part, rows: rows.explain())
     raw = BillingTables(spark, sf001).positions

@@ -41,10 +41,16 @@ def merged(stored: DataFrame, rows: DataFrame, table: str) -> DataFrame:
 
 
 def hold_back(raw: DataFrame, table: str, held_back: str, part: str) -> DataFrame:
-    """Store the rows that the typed table refuses, with their violations, and return the others, typed."""
-    faults = constraints.field_violations(raw, table)
+    """Store the rows that the typed table refuses, with their violations, and return the others, typed.
+
+    Violations bring their whole rows along, so the exports are not read again to look these up.  Copies of a record are
+    told apart by ``_copy`` and all stored.  Rows that lack their file or record number are never held back.
+    """
+    others = [c for c in raw.columns if c not in _RECORD]
+    numbered = raw.dropna(subset=_RECORD).withColumn("_copy", F.monotonically_increasing_id())
+    faults = constraints.field_violations(numbered, table, more=[*others, "_copy"])
     reason = F.concat_ws(":", "column_name", "violation")
-    rows = raw.join(faults.groupBy(*_RECORD).agg(joined_sorted_distinct(reason).alias("violations")), _RECORD)
+    rows = faults.groupBy(*_RECORD, *others, "_copy").agg(joined_sorted_distinct(reason).alias("violations")).drop("_copy")
     stored = storage.PartTable(raw.sparkSession, held_back, rows.schema)
     stored.write(part, rows)
     held = stored.with_parts().where(F.col("part") == part).select(*_RECORD)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from billing_audit import storage
 from billing_audit.operators import constraints, history, ledger, revenue
-from billing_audit.plans import load
+from billing_audit.plans import load, refresh
 from billing_audit.sources import BillingTables
 from billing_audit.streaming import jobs as streams
 
@@ -22,6 +22,15 @@ def test_violations_of_single_fields_need_no_shuffle(spark, sf001, capsys):
     assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
 
 
+def test_refused_rows_are_found_in_one_pass_over_the_exports(spark, sf001, capsys, monkeypatch):
+    written = []
+    monkeypatch.setattr(storage.PartTable, "write", lambda table, part, rows: written.append(rows))
+    database = storage.new_database(spark, "plans")
+    refresh.hold_back(BillingTables(spark, sf001).positions, "positions", f"{database}.held_back", storage.WHOLE)
+    plan = _plan(written[0], capsys)
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_lines_meet_their_issues_before_names_are_added(spark, sf001, capsys):
     t = BillingTables(spark, sf001)
     rows = revenue.revenue_with_open_issues(t.typed_positions, t.typed_invoices, t.typed_customers, t.issue_log)

@@ -263,6 +263,25 @@ def test_validation_run_reports_total_and_first_findings(spark, sf001):
     assert all(f"{r['source_file']}, row {r['row_index']})" in line for line, r in zip(lines[1:], top, strict=True))
 
 
+def test_refused_rows_are_held_back_with_all_their_copies(spark):
+    # Made-up customers: the name of Long has too many characters, and Odd also has an unreadable number.
+    names = {"Good": "1", "Long" * 30: "2", "Odd" * 40: "x"}
+    sent = [("Good", 0), ("Long" * 30, 1), ("Long" * 30, 1), ("Odd" * 40, 2), ("Odd" * 40, None)]
+    rows = [(place, names[name], name, None, "f", place) for name, place in sent]
+    raw = spark.createDataFrame(
+        rows, "row_id bigint, customer_no string, publisher_name string, region string, source_file string, row_index bigint"
+    )
+    table = f"{storage.new_database(spark, 'held')}.customers"
+    good = refresh.hold_back(raw, "customers", table, storage.WHOLE)
+    held = spark.table(table).select("row_index", "publisher_name", "violations").collect()
+    long, odd = "customer_name:length", "customer_id:type,customer_name:length"
+    assert Counter(map(tuple, held)) == {(1, "Long" * 30, long): 2, (2, "Odd" * 40, odd): 1}
+    # A row without a record number can't be named in a report, so it stays.
+    assert Counter(r["customer_name"] for r in good.collect()) == {"Good": 1, "Odd" * 40: 1}
+    assert refresh.hold_back(raw.limit(0), "customers", table, storage.WHOLE).count() == 0
+    assert spark.table(table).count() == 0
+
+
 def test_refresh_merges_parts_in_any_order_and_repeats_change_nothing(spark, data_dir):
     folder = f"{data_dir}/odd"
     whole = BillingTables(spark, folder)

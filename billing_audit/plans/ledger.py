@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -105,10 +105,10 @@ class IssueLedger:
             return RunReport(run_id, False, {})
         first = self.max_issue_id() + 1
         run_id = run_id or f"run-{first}"
-        total = self.table.write(run_id, self._numbered(detections, as_of, first))
-        rows = self.table.with_parts().where(F.col("part") == run_id)
-        found = dict(rows.groupBy("issue_type").count().collect())
-        return RunReport(run_id, True, {t: found.get(t, 0) for t in issues.CHECKS} | {"total": total})
+        counted = Observation()
+        per_check = [F.count_if(F.col("issue_type") == t).alias(t) for t in issues.CHECKS]
+        total = self.table.write(run_id, self._numbered(detections, as_of, first).observe(counted, *per_check))
+        return RunReport(run_id, True, counted.get | {"total": total})
 
     def reconcile(self, detected: DataFrame, as_of) -> None:
         """Close open issues no longer detected and add only new ones; without any, nothing is written.

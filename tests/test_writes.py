@@ -49,6 +49,20 @@ def _detections(spark, sf001):
     return issues.detect_issues(t.typed_positions, t.typed_invoices)
 
 
+def test_a_run_counts_its_issues_while_it_writes_them(spark, sf001, monkeypatch):
+    book, d = _book(spark, sf001, "counted"), _detections(spark, sf001)
+    want = {r["issue_type"]: r["issues"] for r in jobs.issue_counts(spark, sf001).collect()}
+    write = storage.PartTable.write
+
+    def last(table, part, rows):
+        total = write(table, part, rows)
+        monkeypatch.setattr(storage.PartTable, "with_parts", lambda _: pytest.fail("the run was read again"))
+        return total
+
+    monkeypatch.setattr(storage.PartTable, "write", last)
+    assert book.append_run(d, AS_OF).counts == want
+
+
 def test_second_run_appends_again(spark, sf001):
     book, d = _book(spark, sf001, "again"), _detections(spark, sf001)
     first = book.append_run(d, AS_OF)
